@@ -1,0 +1,25 @@
+"""Size-checked handling of small dimension tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The measure catalog is a handful of codes; anything near this bound is not a catalog.
+CATALOG_ROW_LIMIT = 10_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = CATALOG_ROW_LIMIT) -> DataFrame:
+    """Broadcast ``df`` only after checking that it has at most ``max_rows`` rows;
+    otherwise leave the join strategy to the optimizer."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
+def collect_small(df: DataFrame, max_rows: int = CATALOG_ROW_LIMIT) -> list:
+    """Rows of a table that must be small (a catalog), refusing one that is not."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"expected at most {max_rows} rows, found more")
+    return rows
