@@ -7,9 +7,16 @@ from pyspark.sql import functions as F
 
 from meteolake import settings
 
-# Unicode white space at either end (spaces, tabs, U+3000 and the like); Spark's trim()
-# removes only ASCII spaces.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Unicode white space: the characters Python's str.isspace() accepts (tab, line feed,
+# vertical tab, form feed, carriage return, the four information separators, space,
+# next line, no-break space, Ogham space mark, en quad to hair space, line separator,
+# paragraph separator, narrow no-break space, medium mathematical space, ideographic
+# space). Spark's one-argument trim() removes only ASCII spaces.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 # An optionally signed decimal with optional fraction and optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # An optionally signed run of digits.
@@ -18,7 +25,7 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 def strip(col: Column) -> Column:
     """Remove Unicode white space at both ends; NULL stays NULL."""
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    return F.trim(col, F.lit(WHITESPACE))
 
 
 def is_blank(col: Column) -> Column:

@@ -85,13 +85,34 @@ def reject_reason() -> Column:
 
 def clean_landed(landed: DataFrame) -> DataFrame:
     """Landed rows with measure, rank, cleaned fields and ``reject_reason``."""
-    return cleaned_fields(with_measure(landed)).withColumn("reject_reason", reject_reason())
+    return cleaned_fields(with_measure(spread(landed))).withColumn("reject_reason", reject_reason())
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy cleaning at least one task per core.
+
+    A landed input stored as a few large row groups yields fewer scan tasks than the
+    cluster has cores; only then are its rows dealt round-robin across the cores. A
+    large input already scans in many splits and passes through unchanged.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def as_facts(cleaned: DataFrame, *extra: str) -> DataFrame:
-    """Project the valid cleaned rows onto the fact and station columns."""
-    return cleaned.where(F.col("reject_reason").isNull()).select(
+    """Project cleaned rows onto the fact and station columns, with ``ok`` marking valid rows.
+
+    Rejected rows are kept but masked (``ok`` false) rather than filtered here: the
+    keyed aggregations that follow ignore them, and a filter at this point would be
+    pushed into the scan with every cleaning expression inlined a second time.
+    """
+    return cleaned.select(
         *extra,
+        F.col("reject_reason").isNull().alias("ok"),
         F.col("c_site_id").alias("site_id"),
         F.col("c_site_name").alias("site_name"),
         F.col("c_latitude").alias("latitude"),

@@ -17,9 +17,16 @@ ELEMENT_KEY = ("poll_id", "requested", "seq")
 
 
 def _pick(df: DataFrame, keys, ordering: Column, columns) -> DataFrame:
-    """One row per key: the row with the greatest ``ordering`` (ties are exact copies)."""
+    """One row per key: the row with the greatest ``ordering`` (ties are exact copies).
+
+    Rows whose ``ok`` column is false (rejected elements) never win; a key with no
+    valid row produces no output.
+    """
+    if "ok" in df.columns:
+        ordering = F.when(F.col("ok"), ordering)
     winner = F.max_by(F.struct(*[F.col(c) for c in columns]), ordering).alias("w")
-    return df.groupBy(*keys).agg(winner).select(*keys, *[F.col(f"w.{c}").alias(c) for c in columns])
+    return (df.groupBy(*keys).agg(winner).where(F.col("w").isNotNull())
+            .select(*keys, *[F.col(f"w.{c}").alias(c) for c in columns]))
 
 
 def first_poll_last_element(facts: DataFrame, keys=FACT_KEY, columns=("value", "unit")) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meteolake.functions.text import is_blank
+
 ENVELOPE_REASONS = ("empty", "not_json", "not_object", "not_success", "no_data", "data_not_list")
 READING_FIELDS = ("site_id", "site_name", "lat", "lon", "parameter", "readable_unit", "observed_at", "value")
 
@@ -37,7 +39,7 @@ def check_envelopes(envelopes: DataFrame) -> DataFrame:
     success = _field(F.col("doc"), "success")
     data = _field(F.col("doc"), "data")
     reason = (
-        F.when(body.isNull() | (F.regexp_replace(body, r"(?U)\s", "") == ""), F.lit("empty"))
+        F.when(is_blank(body), F.lit("empty"))
         .when(F.col("doc").isNull(), F.lit("not_json"))
         .when(~_kind(F.col("doc")).startswith("OBJECT"), F.lit("not_object"))
         .when(success.isNull() | _falsy(success), F.lit("not_success"))
