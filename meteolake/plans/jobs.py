@@ -386,3 +386,183 @@ def retention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     as_of = _setup(spark)
     t = _stored(spark, data_dir, "fact_telemetry", "agg_hourly", "agg_daily")
     return retention.retention_counts(t["fact_telemetry"], t["agg_hourly"], t["agg_daily"], as_of)
+
+
+# -- jobs that write: each works on a fresh warehouse seeded from the snapshot ---------
+
+def _run_warehouse(spark: SparkSession, data_dir: str, name: str, *tables: str):
+    from meteolake.session import new_run_dir
+    from meteolake.sources.warehouse import Warehouse
+    return Warehouse(spark, new_run_dir(spark, name)).import_snapshot(data_dir, tables)
+
+
+def seed_parameters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seed the measure dimension and return it as rewritten."""
+    from meteolake.plans import maintenance
+    _setup(spark)
+    wh = _run_warehouse(spark, data_dir, "parameter_seed", "dim_parameter")
+    return maintenance.seed_measures(wh)
+
+
+def upsert_stations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the batch's stations into the station dimension and return it."""
+    from meteolake.plans import maintenance
+    as_of = _setup(spark)
+    wh = _run_warehouse(spark, data_dir, "station_upsert", "dim_station")
+    stations = transform_readings(read_snapshot(spark, data_dir, "raw_reading"), as_of).stations
+    maintenance.merge_stations(wh, stations, as_of)
+    return wh.read("dim_station")
+
+
+def append_facts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the batch's new facts to the stored readings; returns the appended rows."""
+    from meteolake.plans import maintenance
+    as_of = _setup(spark)
+    wh = _run_warehouse(spark, data_dir, "fact_append_new", "fact_telemetry")
+    facts = transform_readings(read_snapshot(spark, data_dir, "raw_reading"), as_of).facts
+    return maintenance.append_facts(wh, facts).select("site_id", "observed_at", "parameter", "value", "unit",
+                                                      "ingested_at")
+
+
+def refresh_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the stored latest-reading snapshot and return it."""
+    from meteolake.plans import maintenance
+    as_of = _setup(spark, snapshot=True)
+    wh = _run_warehouse(spark, data_dir, "latest_upsert", "fact_telemetry", "fact_latest")
+    return maintenance.refresh_snapshot(wh, as_of)
+
+
+def refresh_hourly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge recomputed hours into the stored hourly rollup and return it."""
+    from meteolake.plans import maintenance
+    as_of = _setup(spark)
+    wh = _run_warehouse(spark, data_dir, "hourly_upsert", "fact_telemetry", "agg_hourly")
+    maintenance.refresh_hourly(wh, as_of)
+    return wh.read("agg_hourly").withColumn("sample_count", F.col("sample_count").cast("bigint"))
+
+
+def refresh_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge recomputed station days into the stored daily rollup and return it."""
+    from meteolake.plans import maintenance
+    as_of = _setup(spark)
+    wh = _run_warehouse(spark, data_dir, "daily_upsert", "fact_telemetry", "agg_daily")
+    maintenance.refresh_daily(wh, as_of)
+    return wh.read("agg_daily").withColumn("sample_count", F.col("sample_count").cast("bigint"))
+
+
+def expire_raw_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expire old raw readings in place and return the survivors."""
+    from meteolake.plans import maintenance
+    as_of = _setup(spark)
+    wh = _run_warehouse(spark, data_dir, "retain_raw", "fact_telemetry")
+    maintenance.expire_raw(wh, as_of)
+    return wh.read("fact_telemetry")
+
+
+def expire_hourly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expire old hourly buckets in place and return the survivors."""
+    from meteolake.plans import maintenance
+    as_of = _setup(spark)
+    wh = _run_warehouse(spark, data_dir, "retain_hourly", "agg_hourly")
+    maintenance.expire_hourly(wh, as_of)
+    return wh.read("agg_hourly")
+
+
+def expire_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expire old daily buckets in place and return the survivors."""
+    from meteolake.plans import maintenance
+    as_of = _setup(spark)
+    wh = _run_warehouse(spark, data_dir, "retain_daily", "agg_daily")
+    maintenance.expire_daily(wh, as_of)
+    return wh.read("agg_daily")
+
+
+def retention_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all three retention rules in place; one row of deletion counts."""
+    from meteolake.plans import maintenance
+    as_of = _setup(spark)
+    wh = _run_warehouse(spark, data_dir, "retention_sweep", "fact_telemetry", "agg_hourly", "agg_daily")
+    e = maintenance.expire(wh, as_of)
+    return spark.createDataFrame([(e.deleted_raw, e.deleted_hourly, e.deleted_daily, e.notes)],
+                                 "deleted_raw bigint, deleted_hourly bigint, deleted_daily bigint, notes string")
+
+
+def load_cycle_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One incremental load of all landed readings; returns the audit row."""
+    from meteolake.plans.load import load_cycle
+    as_of = _setup(spark)
+    wh = _run_warehouse(spark, data_dir, "load_cycle", *WAREHOUSE_TABLES)
+    audit = load_cycle(wh, read_snapshot(spark, data_dir, "raw_reading"), as_of)
+    return audit.select("run_id", "started_at", "finished_at", "status",
+                        *[F.col(c).cast("bigint").alias(c) for c in ("rows_extracted", "rows_inserted",
+                                                                     "stations_upserted")], "notes")
+
+
+def envelope_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable or rejected, with the first failing reason, for every landed response file."""
+    from meteolake.sources.envelopes import check_envelopes
+    _setup(spark)
+    return check_envelopes(read_snapshot(spark, data_dir, "raw_envelope")).select("envelope_id", "ok", "reason")
+
+
+def envelope_elements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per element of the data array of every accepted response file."""
+    from meteolake.operators.cleaning import spread
+    from meteolake.sources.envelopes import READING_FIELDS, check_envelopes, explode_envelopes
+    _setup(spark)
+    elements = explode_envelopes(check_envelopes(spread(read_snapshot(spark, data_dir, "raw_envelope"))))
+    return elements.select("envelope_id", "poll_id", "requested", "pos", "is_object", *READING_FIELDS,
+                           "has_value", "has_unit")
+
+
+def envelope_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all landed response files; returns the facts appended."""
+    from meteolake.plans.envelope_load import load_envelopes
+    as_of = _setup(spark)
+    wh = _run_warehouse(spark, data_dir, "envelope_load", "fact_telemetry", "dim_station")
+    appended = load_envelopes(wh, read_snapshot(spark, data_dir, "raw_envelope"), as_of)
+    return appended.select("site_id", "observed_at", "parameter", "value", "unit", "ingested_at")
+
+
+def warehouse_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persist the seven tables in the warehouse layout and compare the read-back."""
+    from meteolake.plans.persistence import roundtrip
+    from meteolake.session import new_run_dir
+    from meteolake.sources.warehouse import Warehouse
+    _setup(spark)
+    wh = Warehouse(spark, new_run_dir(spark, "warehouse_write"))
+    return roundtrip(wh, {n: read_snapshot(spark, data_dir, n) for n in WAREHOUSE_TABLES})
+
+
+def footprint_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and stored bytes per table, flagged when the store passes its budget."""
+    from meteolake.plans.health import table_footprint
+    _setup(spark)
+    return table_footprint({n: read_snapshot(spark, data_dir, n) for n in WAREHOUSE_TABLES})
+
+
+def _write_extract(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    from meteolake.session import new_run_dir
+    path = new_run_dir(spark, name) + "/extract"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def latest_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the typed latest-view extract for the dashboard and return it."""
+    return _write_extract(spark, latest_extract(spark, data_dir), "latest_extract")
+
+
+def hourly_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the typed hourly-view extract for the dashboard and return it."""
+    return _write_extract(spark, hourly_extract(spark, data_dir), "hourly_extract")
+
+
+def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the latest extract, then compute the six headline measures from it."""
+    extract = latest_extract_job(spark, data_dir)
+    return kpis.dashboard_measures(extract)
+
+
+WAREHOUSE_TABLES = ("dim_station", "dim_parameter", "fact_telemetry", "fact_latest", "agg_hourly", "agg_daily",
+                    "etl_run")
