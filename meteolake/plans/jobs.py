@@ -566,3 +566,68 @@ def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WAREHOUSE_TABLES = ("dim_station", "dim_parameter", "fact_telemetry", "fact_latest", "agg_hourly", "agg_daily",
                     "etl_run")
+
+
+# -- streaming: each drains the landed table as a stream into a fresh run folder ------
+
+ROLLUP_COLUMNS = ("avg_value", "min_value", "max_value")
+
+
+def _reading_stream_tables(spark: SparkSession, data_dir: str, name: str):
+    from meteolake.session import new_run_dir
+    from meteolake.streaming.common import snapshot_stream
+    from meteolake.streaming.readings import run_reading_stream
+    _setup(spark)
+    return run_reading_stream(spark, snapshot_stream(spark, data_dir, "raw_reading"), new_run_dir(spark, name))
+
+
+def stream_dedupe_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings deduplicated as they stream in: the earliest poll of each key wins."""
+    tables = _reading_stream_tables(spark, data_dir, "stream_dedupe")
+    return tables.kept.read().select(*FACT_KEY, "value", "unit", "poll_id")
+
+
+def stream_hourly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly rollup maintained over the deduplicated reading stream."""
+    tables = _reading_stream_tables(spark, data_dir, "stream_hourly")
+    return tables.hourly.read().select("site_id", "parameter", "hour_start", *ROLLUP_COLUMNS, "sample_count")
+
+
+def stream_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-day rollup maintained over the deduplicated reading stream."""
+    tables = _reading_stream_tables(spark, data_dir, "stream_daily")
+    return tables.daily.read().select("site_id", "parameter", "day_local", *ROLLUP_COLUMNS, "sample_count")
+
+
+def stream_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming snapshot of the newest reading per station and measure."""
+    from meteolake.session import new_run_dir
+    from meteolake.streaming.common import snapshot_stream
+    from meteolake.streaming.readings import run_snapshot_stream
+    _setup(spark)
+    path = run_snapshot_stream(spark, snapshot_stream(spark, data_dir, "raw_reading"),
+                               new_run_dir(spark, "stream_latest"))
+    return spark.read.parquet(path).select("site_id", "parameter", "observed_at", "value", "unit")
+
+
+def stream_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected response files and elements, quarantined as the files stream in."""
+    from meteolake.session import new_run_dir
+    from meteolake.streaming.common import snapshot_stream
+    from meteolake.streaming.envelopes import run_quarantine_stream
+    _setup(spark)
+    path = run_quarantine_stream(spark, snapshot_stream(spark, data_dir, "raw_envelope"),
+                                 new_run_dir(spark, "stream_quarantine"))
+    return spark.read.parquet(path).select("envelope_id", "pos", "reason")
+
+
+def stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continuous warehouse loads of landed response files; returns every fact appended."""
+    from meteolake.session import new_run_dir
+    from meteolake.streaming.common import snapshot_stream
+    from meteolake.streaming.envelopes import run_ingest_stream
+    as_of = _setup(spark)
+    wh = _run_warehouse(spark, data_dir, "stream_ingest", *WAREHOUSE_TABLES)
+    root = new_run_dir(spark, "stream_ingest")
+    appended = run_ingest_stream(spark, snapshot_stream(spark, data_dir, "raw_envelope"), wh, root, as_of)
+    return spark.read.parquet(appended).select(*FACT_KEY, "value", "unit", "ingested_at")

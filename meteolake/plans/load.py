@@ -45,7 +45,7 @@ def load_batch(wh: Warehouse, batch: CleanBatch, as_of: datetime, run_id: int |
         if blocked or rejected:
             raise LoadAborted(f"run {run_id}: {blocked} blocked poll(s), rejected rows present: {bool(rejected)}")
     quarantine(wh, run_id, batch.rejects.select(
-        *[c for c in ("poll_id", "requested", "seq", "envelope_id", "pos") if c in cleaned.columns],
+        *[c for c in ("envelope_id", "poll_id", "requested", "seq", "pos") if c in cleaned.columns],
         "reject_reason"))
     facts = materialize(batch.facts)
     extracted = facts.count()

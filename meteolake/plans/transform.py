@@ -21,8 +21,9 @@ class CleanBatch:
     """One batch of landed readings after validation and cleaning.
 
     ``cleaned`` keeps every landed element with its ``reject_reason``; ``valid`` holds
-    the valid elements projected onto fact and station columns with ``poll_id`` and
-    ``arrival``; ``facts`` and ``stations`` are deduplicated and ready to load.
+    all elements projected onto fact and station columns with ``poll_id``, ``arrival``
+    and ``ok`` (false for rejects); ``facts`` and ``stations`` are deduplicated from
+    the valid elements and ready to load.
     """
 
     cleaned: DataFrame
@@ -33,9 +34,8 @@ class CleanBatch:
     @property
     def rejects(self) -> DataFrame:
         """Rejected elements with their reason, one row per element."""
-        return distinct_elements(
-            self.cleaned.where(F.col("reject_reason").isNotNull())
-        )
+        key = ("envelope_id", "pos") if "envelope_id" in self.cleaned.columns else ("poll_id", "requested", "seq")
+        return distinct_elements(self.cleaned.where(F.col("reject_reason").isNotNull()), key)
 
 
 def clean_raw_readings(raw: DataFrame) -> DataFrame:
