@@ -45,7 +45,7 @@ class Warehouse:
 
     def exists(self, name: str) -> bool:
         jvm, fs = self._fs()
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(name) + "/_SUCCESS"))
+        return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(name)))
 
     # -- reads ----------------------------------------------------------------
     @staticmethod

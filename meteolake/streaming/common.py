@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meteolake import schemas
+from meteolake.session import path_exists
 
 
 def landed_stream(spark: SparkSession, folder: str, table: str, pattern: str | None = None,
@@ -49,10 +50,8 @@ class KeyedTable:
         self.schema = None
 
     def exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(
-            jvm.org.apache.hadoop.fs.Path(self.path + "/_SUCCESS"))
+        # Dynamic partition overwrites leave no _SUCCESS marker at the table root.
+        return path_exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
