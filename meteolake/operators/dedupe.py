@@ -52,27 +52,33 @@ def distinct_elements(df: DataFrame, key=ELEMENT_KEY) -> DataFrame:
     return df.dropDuplicates(list(key))
 
 
-def positions_in_group(df: DataFrame, group: str, block_order, fine: str, block_bits: int = 16) -> DataFrame:
+def positions_in_group(df: DataFrame, group: str, block_order, fine: str, keep: str | None = None,
+                       block_bits: int = 16) -> DataFrame:
     """Add ``arrival``: the 1-based position of each row inside its ``group``, ordered by
     ``block_order`` columns (few distinct values per group) and then by ``fine``.
 
     A single window over a whole group would put a huge group into one task. Instead,
     rows are cut into blocks of 2^block_bits consecutive ``fine`` values: block sizes
     are counted and turned into offsets on a small table, and rows are numbered only
-    within their block.
+    within their block. With ``keep`` (a boolean column) only rows where it is true are
+    numbered and returned; the others are masked, not filtered, until the end.
     """
-    block = (F.col(fine) / F.lit(1 << block_bits)).cast("bigint")
-    blocked = df.withColumn("_block", block)
+    counted = F.col(keep).cast("int") if keep else F.lit(1)
+    blocked = df.withColumn("_block", (F.col(fine) / F.lit(1 << block_bits)).cast("bigint")) \
+        .withColumn("_one", counted)
     order = [*block_order, "_block"]
-    sizes = blocked.groupBy(group, *order).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = blocked.groupBy(group, *order).agg(F.sum("_one").alias("_n"))
     offsets = sizes.withColumn(
         "_offset",
         F.sum("_n").over(Window.partitionBy(group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)),
     ).select(group, *order, F.coalesce("_offset", F.lit(0)).alias("_offset"))
-    within = F.row_number().over(Window.partitionBy(group, *order).orderBy(fine))
-    return (
-        blocked.withColumn("_within", within)
+    running = F.sum("_one").over(Window.partitionBy(group, *order).orderBy(fine)
+                                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    out = (
+        blocked.withColumn("_within", running)
         .join(offsets, [group, *order])
         .withColumn("arrival", (F.col("_offset") + F.col("_within")).cast("bigint"))
-        .drop("_block", "_within", "_offset")
     )
+    if keep:
+        out = out.where(F.col(keep))
+    return out.drop("_block", "_within", "_offset", "_one")

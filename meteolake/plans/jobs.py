@@ -161,9 +161,10 @@ def facts_per_poll(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """1-based arrival position of each valid reading inside its poll."""
     _setup(spark)
-    valid = distinct_elements(_cleaned(spark, data_dir).where(F.col("reject_reason").isNull())
-                              .select(*ELEMENT_KEY, "rank"))
-    return positions_in_group(valid, "poll_id", ["rank", "requested"], "seq").select(*ELEMENT_KEY, "arrival")
+    elements = distinct_elements(_cleaned(spark, data_dir).select(
+        *ELEMENT_KEY, "rank", F.col("reject_reason").isNull().alias("ok")))
+    return positions_in_group(elements, "poll_id", ["rank", "requested"], "seq", keep="ok").select(
+        *ELEMENT_KEY, "arrival")
 
 
 def batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
