@@ -574,12 +574,13 @@ WAREHOUSE_TABLES = ("dim_station", "dim_parameter", "fact_telemetry", "fact_late
 ROLLUP_COLUMNS = ("avg_value", "min_value", "max_value")
 
 
-def _reading_stream_tables(spark: SparkSession, data_dir: str, name: str):
+def _reading_stream_tables(spark: SparkSession, data_dir: str, name: str, rollups=()):
     from meteolake.session import new_run_dir
     from meteolake.streaming.common import snapshot_stream
     from meteolake.streaming.readings import run_reading_stream
     _setup(spark)
-    return run_reading_stream(spark, snapshot_stream(spark, data_dir, "raw_reading"), new_run_dir(spark, name))
+    return run_reading_stream(spark, snapshot_stream(spark, data_dir, "raw_reading"), new_run_dir(spark, name),
+                              rollups)
 
 
 def stream_dedupe_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -590,13 +591,13 @@ def stream_dedupe_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly rollup maintained over the deduplicated reading stream."""
-    tables = _reading_stream_tables(spark, data_dir, "stream_hourly")
+    tables = _reading_stream_tables(spark, data_dir, "stream_hourly", ("hourly",))
     return tables.hourly.read().select("site_id", "parameter", "hour_start", *ROLLUP_COLUMNS, "sample_count")
 
 
 def stream_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station-day rollup maintained over the deduplicated reading stream."""
-    tables = _reading_stream_tables(spark, data_dir, "stream_daily")
+    tables = _reading_stream_tables(spark, data_dir, "stream_daily", ("daily",))
     return tables.daily.read().select("site_id", "parameter", "day_local", *ROLLUP_COLUMNS, "sample_count")
 
 

@@ -9,7 +9,7 @@ partitions of the time tables, or appended readings.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,13 +45,14 @@ def merge_stations(wh: Warehouse, stations: DataFrame, as_of: datetime) -> int:
 def append_facts(wh: Warehouse, facts: DataFrame) -> DataFrame:
     """Append the facts whose key is not stored yet, with new surrogate reading ids.
 
-    The anti-join also matches on the observation date, the partition column of the
-    stored table, so only the dates the batch touches are scanned (dynamic partition
-    pruning). Ids continue above the largest stored id and grow with ingestion.
+    Only the stored partitions of the observation dates in the batch are read for the
+    anti-join; the batch's distinct dates are a short list. Ids continue above the
+    largest stored id and grow with ingestion.
     """
-    stored = wh.read("fact_telemetry").withColumn("_d", utc_date(F.col("observed_at")))
-    incoming = facts.withColumn("_d", utc_date(F.col("observed_at")))
-    new = merges.new_facts(stored, incoming, ("site_id", "observed_at", "parameter", "_d")).drop("_d")
+    facts = materialize(facts)
+    dates = [r[0].isoformat() for r in facts.select(utc_date(F.col("observed_at"))).distinct().collect()]
+    stored = wh.read_partitions("fact_telemetry", dates)
+    new = merges.new_facts(stored, facts)
     top = wh.read("fact_telemetry").agg(F.max("reading_id")).first()[0] or 0
     new = materialize(new.withColumn("reading_id", F.lit(top + 1) + F.monotonically_increasing_id()))
     wh.append("fact_telemetry", new)
@@ -69,12 +70,12 @@ def refresh_snapshot(wh: Warehouse, as_of: datetime, monotonic: bool = False) ->
 
 
 def _refresh_buckets(wh: Warehouse, table: str, candidates: DataFrame, upsert, date_of, as_of, seal) -> DataFrame:
-    """Merge recomputed buckets, rewriting only the date partitions they fall in."""
+    """Merge recomputed buckets, reading and rewriting only the date partitions they fall in."""
     candidates = materialize(candidates.withColumn("_d", date_of))
-    # The recompute window spans at most a few dozen dates, so the date list is small.
-    dates = F.broadcast(candidates.select("_d").distinct())
-    touched = wh.read(table).withColumn("_d", date_of).join(dates, "_d", "left_semi")
-    nxt = materialize(upsert(touched.drop("_d"), candidates.drop("_d"), as_of, seal=seal))
+    # The recompute window spans at most a few dozen dates.
+    dates = [r[0] for r in candidates.select("_d").distinct().collect()]
+    touched = wh.read_partitions(table, [d.isoformat() for d in dates])
+    nxt = materialize(upsert(touched, candidates.drop("_d"), as_of, seal=seal))
     wh.replace_partitions(table, nxt)
     return nxt
 
@@ -107,43 +108,45 @@ class Expired:
                 f"deleted_daily={self.deleted_daily}")
 
 
-def _expire(wh: Warehouse, table: str, keep: DataFrame, date_col, cutoff_date) -> int:
+def _expire(wh: Warehouse, table: str, survives, cutoff_date) -> int:
     """Drop whole partitions dated before the cutoff date and rewrite the boundary one.
 
-    Only the partition of the cutoff date can hold both expired and surviving rows.
+    Only the partition of the cutoff date can hold both expired and surviving rows, so
+    only expired partitions are counted and only the boundary partition is rewritten.
     """
-    expired = wh.read(table).count() - keep.count()
-    if expired == 0:
-        return 0
     cutoff = cutoff_date.isoformat()
     present = wh.partitions(table)
-    to_drop = [v for v in present if v < cutoff]
+    old = [v for v in present if v < cutoff]
+    expired = wh.read_partitions(table, old).count() if old else 0
     if cutoff in present:
-        boundary = materialize(keep.where(date_col == F.lit(cutoff_date)))
-        if boundary.count() > 0:
-            wh.replace_partitions(table, boundary)
-        else:
-            to_drop.append(cutoff)
-    wh.drop_partitions(table, to_drop)
+        boundary = wh.read_partitions(table, [cutoff])
+        counts = boundary.agg(F.count(F.lit(1)).alias("n"), F.count_if(survives).alias("k")).first()
+        if counts.k < counts.n:
+            expired += counts.n - counts.k
+            if counts.k:
+                wh.replace_partitions(table, materialize(boundary.where(survives)))
+            else:
+                old.append(cutoff)
+    wh.drop_partitions(table, old)
     return expired
 
 
 def expire_raw(wh: Warehouse, as_of: datetime) -> int:
     """Delete readings observed before ``as_of - 48 hours``; returns how many."""
-    return _expire(wh, "fact_telemetry", retention.retain_raw(wh.read("fact_telemetry"), as_of),
-                   utc_date(F.col("observed_at")), (as_of - settings.RAW_RETENTION).date())
+    return _expire(wh, "fact_telemetry", F.col("observed_at") >= retention.raw_cutoff(as_of),
+                   (as_of - settings.RAW_RETENTION).astimezone(timezone.utc).date())
 
 
 def expire_hourly(wh: Warehouse, as_of: datetime) -> int:
     """Delete hourly buckets starting before ``as_of - 30 days``; returns how many."""
-    return _expire(wh, "agg_hourly", retention.retain_hourly(wh.read("agg_hourly"), as_of),
-                   utc_date(F.col("hour_start")), (as_of - settings.HOURLY_RETENTION).date())
+    return _expire(wh, "agg_hourly", F.col("hour_start") >= retention.hourly_cutoff(as_of),
+                   (as_of - settings.HOURLY_RETENTION).astimezone(timezone.utc).date())
 
 
 def expire_daily(wh: Warehouse, as_of: datetime) -> int:
     """Delete daily buckets before ``as_of``'s date minus 365 days; returns how many."""
-    return _expire(wh, "agg_daily", retention.retain_daily(wh.read("agg_daily"), as_of),
-                   F.col("day_local"), as_of.date() - timedelta(days=settings.DAILY_RETENTION_DAYS))
+    return _expire(wh, "agg_daily", F.col("day_local") >= retention.daily_cutoff(as_of),
+                   as_of.astimezone(timezone.utc).date() - timedelta(days=settings.DAILY_RETENTION_DAYS))
 
 
 def expire(wh: Warehouse, as_of: datetime) -> Expired:

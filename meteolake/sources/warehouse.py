@@ -61,6 +61,19 @@ class Warehouse:
         df = self.spark.read.schema(self._storage_schema(name)).parquet(self.path(name))
         return df.select(*schema.fieldNames())
 
+    def read_partitions(self, name: str, values) -> DataFrame:
+        """Only the given date partitions of a table (those that exist), read by path so
+        that neither listing nor scanning touches the other partitions."""
+        part = self.partition_column(name)
+        present = set(self.partitions(name))
+        paths = [f"{self.path(name)}/{part}={v}" for v in sorted({str(v) for v in values}) if str(v) in present]
+        schema = schemas.WAREHOUSE[name][0]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        df = (self.spark.read.schema(self._storage_schema(name)).option("basePath", self.path(name))
+              .parquet(*paths))
+        return df.select(*schema.fieldNames())
+
     def read_since(self, name: str, column: str, start) -> DataFrame:
         """Rows with ``column >= start``, pruning whole date partitions before the scan."""
         schema, _, part = schemas.WAREHOUSE[name]

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteolake.operators.cleaning import spread
 from meteolake.plans import maintenance
 from meteolake.plans.envelope_load import EnvelopeBatch, clean_elements
 from meteolake.plans.load import load_batch
@@ -19,13 +20,18 @@ from meteolake.streaming.common import run_to_end
 
 def quarantine_rows(envelopes: DataFrame) -> DataFrame:
     """Rejected files (pos NULL, the envelope reason) and rejected elements of accepted
-    files (their position and reason). Stateless, so it runs on a stream as is."""
-    checked = check_envelopes(envelopes)
+    files (their position and reason). Stateless, so it runs on a stream as is.
+
+    Each element's verdict is emitted through a one-row generator before it is
+    filtered: a filter on a generated column stays above the generator, so the
+    validation expressions are evaluated once instead of being inlined into the filter.
+    """
+    checked = check_envelopes(spread(envelopes))
     bad_files = checked.where(~F.col("ok")).select("envelope_id", F.lit(None).cast("int").alias("pos"), "reason")
     elements = clean_elements(explode_envelopes(checked))
-    bad_elements = elements.where(F.col("reject_reason").isNotNull()).select(
-        "envelope_id", "pos", F.col("reject_reason").alias("reason"))
-    return bad_files.unionByName(bad_elements)
+    verdicts = elements.select(F.inline(F.array(F.struct(
+        "envelope_id", "pos", F.col("reject_reason").alias("reason")))))
+    return bad_files.unionByName(verdicts.where(F.col("reason").isNotNull()))
 
 
 def run_quarantine_stream(spark: SparkSession, source: DataFrame, root: str) -> str:
@@ -68,7 +74,7 @@ class StreamLoader:
         spark = envelopes.sparkSession
         if path_exists(spark, f"{self.root}/_batches/{batch_id}"):
             return
-        checked = maintenance.materialize(check_envelopes(envelopes).drop("body"))
+        checked = maintenance.materialize(check_envelopes(spread(envelopes)).drop("body"))
         cleaned = maintenance.materialize(clean_elements(explode_envelopes(checked)))
         batch = EnvelopeBatch(checked.select("envelope_id", "ok", "reason"), batch_from_cleaned(cleaned, self.as_of))
         folder = f"{self.appended}/batch={batch_id}"

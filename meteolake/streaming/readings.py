@@ -31,16 +31,28 @@ TOUCHED_BROADCAST_ROWS = 1_000_000
 
 
 def valid_readings(raw_stream: DataFrame) -> DataFrame:
-    """Cleaned valid readings with ``poll_id`` and ``arrival`` from a landed stream."""
-    return as_facts(clean_raw_readings(raw_stream), "poll_id", "arrival").where("ok").drop("ok")
+    """Cleaned readings with ``poll_id``, ``arrival`` and ``ok`` from a landed stream.
+
+    Rejected rows stay in the stream but with a NULL observation time, so they neither
+    advance the event-time watermark nor win a key; filtering them here would push the
+    whole cleaning into the scan a second time.
+    """
+    facts = as_facts(clean_raw_readings(raw_stream), "poll_id", "arrival")
+    return facts.withColumn("observed_at", F.when(F.col("ok"), F.col("observed_at")))
+
+
+def _winner(columns, order):
+    return F.max_by(F.struct(*columns), F.when(F.col("ok"), order)).alias("w")
 
 
 def first_poll_per_key(readings: DataFrame, watermark: str = DEDUPE_WATERMARK) -> DataFrame:
-    """Streaming: one row per key from the earliest poll, last element within it."""
+    """Streaming: one row per key from the earliest poll, last element within it.
+    Keys whose rows were all rejected come out with a NULL ``poll_id`` and are skipped
+    by the sink."""
     order = F.struct((-F.col("poll_id")).alias("p"), F.col("arrival").alias("a"))
     return (readings.withWatermark("observed_at", watermark)
             .groupBy(*FACT_KEY)
-            .agg(F.max_by(F.struct("value", "unit", "poll_id"), order).alias("w"))
+            .agg(_winner(("value", "unit", "poll_id"), order))
             .select(*FACT_KEY, "w.value", "w.unit", "w.poll_id"))
 
 
@@ -50,14 +62,16 @@ def newest_per_station(readings: DataFrame) -> DataFrame:
     rows never move it back."""
     order = F.struct(F.col("observed_at").alias("o"), (-F.col("poll_id")).alias("p"), F.col("arrival").alias("a"))
     return (readings.groupBy("site_id", "parameter")
-            .agg(F.max_by(F.struct("observed_at", "value", "unit"), order).alias("w"))
+            .agg(_winner(("observed_at", "value", "unit"), order))
             .select("site_id", "parameter", "w.observed_at", "w.value", "w.unit"))
 
 
 class ReadingTables:
-    """The three keyed tables maintained by the dedupe stream under one folder."""
+    """The keyed tables maintained by the dedupe stream under one folder: the kept
+    readings and, when ``rollups`` names them, the ``hourly`` and ``daily`` rollups."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, rollups=("hourly", "daily")):
+        self.rollups = tuple(rollups)
         self.kept = KeyedTable(spark, f"{root}/kept", FACT_KEY, "observed_date", utc_date(F.col("observed_at")))
         self.hourly = KeyedTable(spark, f"{root}/hourly", ["site_id", "parameter", "hour_start"], "hour_date",
                                  utc_date(F.col("hour_start")))
@@ -66,26 +80,30 @@ class ReadingTables:
 
     def apply(self, updates: DataFrame, batch_id: int) -> None:
         """Upsert one micro-batch of key updates, then recompute the buckets it touches."""
-        updates = updates.checkpoint(eager=True)
+        updates = updates.where(F.col("poll_id").isNotNull()).checkpoint(eager=True)
         if updates.isEmpty():
             return
         self.kept.upsert(updates)
+        if not self.rollups:
+            return
         # Station days straddle two UTC dates, so read the touched dates and their neighbours.
         days = [r[0] for r in updates.select(utc_date(F.col("observed_at"))).distinct().collect()]
         nearby = sorted({d + timedelta(days=k) for d in days for k in (-1, 0, 1)})
         kept = self.kept.read().where(F.col("observed_date").isin(nearby))
-        for table, bucket, bucket_of in ((self.hourly, "hour_start", hour_start(F.col("observed_at"))),
-                                         (self.daily, "day_local", station_day(F.col("observed_at")))):
+        wanted = {"hourly": (self.hourly, "hour_start", hour_start(F.col("observed_at"))),
+                  "daily": (self.daily, "day_local", station_day(F.col("observed_at")))}
+        for table, bucket, bucket_of in (wanted[name] for name in self.rollups):
             touched = broadcast_if_small(
                 updates.select("site_id", "parameter", bucket_of.alias(bucket)).distinct(), TOUCHED_BROADCAST_ROWS)
             rows = kept.withColumn(bucket, bucket_of).join(touched, ["site_id", "parameter", bucket], "left_semi")
             table.upsert(bucket_stats(rows, bucket))
 
 
-def run_reading_stream(spark: SparkSession, source: DataFrame, root: str) -> ReadingTables:
-    """Drain a landed reading stream into deduplicated, hourly and daily tables."""
+def run_reading_stream(spark: SparkSession, source: DataFrame, root: str,
+                       rollups=("hourly", "daily")) -> ReadingTables:
+    """Drain a landed reading stream into the deduplicated table and the named rollups."""
     shared_dir(spark)
-    tables = ReadingTables(spark, root)
+    tables = ReadingTables(spark, root, rollups)
     query = (first_poll_per_key(valid_readings(source)).writeStream
              .outputMode("update")
              .foreachBatch(tables.apply)
@@ -102,7 +120,7 @@ def run_snapshot_stream(spark: SparkSession, source: DataFrame, root: str) -> st
     snapshot = KeyedTable(spark, f"{root}/latest", ["site_id", "parameter"], "_all", F.lit(0))
 
     def apply(updates: DataFrame, batch_id: int) -> None:
-        snapshot.upsert(updates.checkpoint(eager=True))
+        snapshot.upsert(updates.where(F.col("observed_at").isNotNull()).checkpoint(eager=True))
 
     query = (newest_per_station(valid_readings(source)).writeStream
              .outputMode("update")
