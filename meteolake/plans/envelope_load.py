@@ -72,7 +72,7 @@ def load_envelopes(wh: Warehouse, envelopes: DataFrame, as_of: datetime) -> Data
     Returns the appended facts. Envelopes are read once and checkpointed, so the
     verdicts, the quarantine and the facts come from one parse of the bodies.
     """
-    checked = materialize(check_envelopes(spread(envelopes)).drop("body"))
+    checked = materialize(check_envelopes(spread(envelopes)))
     cleaned = materialize(clean_elements(explode_envelopes(checked)))
     eb = EnvelopeBatch(verdicts=checked.select("envelope_id", "ok", "reason"),
                        batch=batch_from_cleaned(cleaned, as_of))

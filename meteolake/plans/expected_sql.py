@@ -17,12 +17,8 @@ _WALL = r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}"
 AS_OF = "TIMESTAMP '2026-04-15 00:00:00'"
 SNAPSHOT_AS_OF = "TIMESTAMP '2026-04-14 12:30:00'"
 
-CLEANED_READINGS_SQL = f"""
-WITH src AS (
-  SELECT DISTINCT poll_id, requested, seq, site_id, site_name, lat, lon, parameter, readable_unit,
-         observed_at, value
-  FROM raw_reading
-), t AS (
+_CLEANED_TEMPLATE = f"""
+WITH src AS ({{source}}), t AS (
   SELECT *,
     trim(site_id, {_WS}) AS t_site, trim(site_name, {_WS}) AS t_name,
     trim(lat, {_WS}) AS t_lat, trim(lon, {_WS}) AS t_lon, trim(value, {_WS}) AS t_value,
@@ -86,6 +82,11 @@ SELECT *,
 FROM q
 """
 
+CLEANED_READINGS_SQL = _CLEANED_TEMPLATE.replace("{source}", """
+  SELECT DISTINCT poll_id, requested, seq, site_id, site_name, lat, lon, parameter, readable_unit,
+         observed_at, value
+  FROM raw_reading""")
+
 CANONICAL_PARAMETERS_SQL = f"""
 SELECT poll_id, requested, seq, measure AS parameter FROM ({CLEANED_READINGS_SQL})
 """
@@ -376,3 +377,176 @@ SELECT (SELECT count(*) FROM dim_station) AS station_count,
        (SELECT max(observed_at) FROM fact_telemetry) AS max_observed_at,
        (SELECT max(finished_at) FROM etl_run WHERE status = 'success') AS last_success_at
 """
+
+LATEST_EXTRACT_SQL = f"""
+SELECT site_id, site_name, latitude, longitude, region, parameter, parameter_name, observed_at, observed_at_manila,
+       CAST(value AS DOUBLE) AS value, unit, station_status, ingested_at
+FROM ({LATEST_VIEW_SQL})
+"""
+
+HOURLY_EXTRACT_SQL = f"""
+SELECT site_id, site_name, latitude, longitude, parameter, parameter_name, hour_start, hour_start_manila,
+       CAST(avg_value AS DOUBLE) AS avg_value, CAST(min_value AS DOUBLE) AS min_value,
+       CAST(max_value AS DOUBLE) AS max_value, CAST(sample_count AS BIGINT) AS sample_count, unit
+FROM ({HOURLY_VIEW_SQL})
+"""
+
+_ORPHANS = """
+SELECT '{child}' AS child, 'station' AS kind,
+       count(*) FILTER (WHERE site_id NOT IN (SELECT site_id FROM dim_station)) AS orphan_rows FROM {source}
+UNION ALL
+SELECT '{child}', 'parameter',
+       count(*) FILTER (WHERE parameter NOT IN (SELECT parameter_code FROM dim_parameter)) FROM {source}
+"""
+
+ORPHAN_REPORT_SQL = " UNION ALL ".join(
+    _ORPHANS.format(child=child, source=source) for child, source in (
+        ("batch", f"({CLEAN_FACTS_SQL})"), ("fact_telemetry", "fact_telemetry"), ("fact_latest", "fact_latest"),
+        ("agg_hourly", "agg_hourly"), ("agg_daily", "agg_daily")))
+
+_DUPLICATES = "SELECT '{t}' AS table_name, 'key_unique' AS rule, " \
+              "coalesce(sum(n - 1), 0) AS violations FROM (SELECT count(*) AS n FROM {t} GROUP BY {keys})"
+_NOT_NULL = "SELECT '{t}', 'not_null', count(*) FILTER (WHERE {cond}) FROM {t}"
+_VALUE_RANGE = "SELECT '{t}', 'value_range', count(*) FILTER (WHERE {cond}) FROM {t}"
+
+CONSTRAINT_REPORT_SQL = " UNION ALL ".join([
+    _DUPLICATES.format(t="dim_station", keys="site_id"),
+    _DUPLICATES.format(t="dim_parameter", keys="parameter_code"),
+    _DUPLICATES.format(t="fact_telemetry", keys="site_id, observed_at, parameter"),
+    _DUPLICATES.format(t="fact_latest", keys="site_id, parameter"),
+    _DUPLICATES.format(t="agg_hourly", keys="site_id, parameter, hour_start"),
+    _DUPLICATES.format(t="agg_daily", keys="site_id, parameter, day_local"),
+    _NOT_NULL.format(t="dim_station", cond="site_id IS NULL OR site_name IS NULL OR latitude IS NULL OR "
+                                           "longitude IS NULL OR region IS NULL OR updated_at IS NULL"),
+    _NOT_NULL.format(t="dim_parameter", cond="parameter_code IS NULL OR display_name IS NULL OR "
+                                             "default_unit IS NULL OR zero_is_fault IS NULL"),
+    _NOT_NULL.format(t="fact_telemetry", cond="reading_id IS NULL OR site_id IS NULL OR observed_at IS NULL OR "
+                                              "parameter IS NULL OR unit IS NULL OR ingested_at IS NULL"),
+    _NOT_NULL.format(t="fact_latest", cond="site_id IS NULL OR parameter IS NULL OR observed_at IS NULL OR "
+                                           "unit IS NULL OR ingested_at IS NULL"),
+    _NOT_NULL.format(t="agg_hourly", cond="site_id IS NULL OR parameter IS NULL OR hour_start IS NULL OR "
+                                          "sample_count IS NULL"),
+    _NOT_NULL.format(t="agg_daily", cond="site_id IS NULL OR parameter IS NULL OR day_local IS NULL OR "
+                                         "sample_count IS NULL"),
+    "SELECT 'dim_station', 'lat_range', count(*) FILTER (WHERE latitude < -90 OR latitude > 90) FROM dim_station",
+    "SELECT 'dim_station', 'lon_range', count(*) FILTER (WHERE longitude < -180 OR longitude > 180) FROM dim_station",
+    "SELECT 'dim_station', 'name_length', count(*) FILTER (WHERE length(site_name) > 255) FROM dim_station",
+    _VALUE_RANGE.format(t="fact_telemetry", cond="abs(value) >= 10000000"),
+    _VALUE_RANGE.format(t="fact_latest", cond="abs(value) >= 10000000"),
+    _VALUE_RANGE.format(t="agg_hourly", cond="abs(avg_value) >= 10000000 OR abs(min_value) >= 10000000 OR "
+                                             "abs(max_value) >= 10000000"),
+    _VALUE_RANGE.format(t="agg_daily", cond="abs(avg_value) >= 10000000 OR abs(min_value) >= 10000000 OR "
+                                            "abs(max_value) >= 10000000"),
+    "SELECT 'agg_hourly', 'count_range', count(*) FILTER (WHERE sample_count < 0) FROM agg_hourly",
+    "SELECT 'agg_daily', 'count_range', count(*) FILTER (WHERE sample_count < 0) FROM agg_daily",
+])
+
+STREAM_KEPT_SQL = f"""
+SELECT site_id, observed_at, parameter, value, unit, poll_id FROM (
+  SELECT c_site_id AS site_id, c_observed_at AS observed_at, measure AS parameter, value_dec AS value,
+         c_unit AS unit, poll_id,
+         row_number() OVER (PARTITION BY c_site_id, c_observed_at, measure
+                            ORDER BY poll_id ASC, rank DESC, requested DESC, seq DESC) AS rn
+  FROM ({CLEANED_READINGS_SQL}) WHERE reject_reason IS NULL
+) WHERE rn = 1
+"""
+
+STREAM_LATEST_SQL = f"""
+SELECT site_id, parameter, observed_at, value, unit FROM (
+  SELECT *, row_number() OVER (PARTITION BY site_id, parameter ORDER BY observed_at DESC) AS rn
+  FROM ({CLEAN_FACTS_SQL})
+) WHERE rn = 1
+"""
+
+STREAM_HOURLY_SQL = f"""
+SELECT site_id, parameter, date_trunc('hour', observed_at) AS hour_start,
+       {_MEAN} AS avg_value, min(value) AS min_value, max(value) AS max_value, count(value) AS sample_count
+FROM ({CLEAN_FACTS_SQL}) GROUP BY ALL
+"""
+
+STREAM_DAILY_SQL = f"""
+SELECT site_id, parameter, CAST(CAST(observed_at AS TIMESTAMP) + INTERVAL 8 HOUR AS DATE) AS day_local,
+       {_MEAN} AS avg_value, min(value) AS min_value, max(value) AS max_value, count(value) AS sample_count
+FROM ({CLEAN_FACTS_SQL}) GROUP BY ALL
+"""
+
+LOAD_AUDIT_SQL = f"""
+WITH batch AS ({CLEAN_FACTS_SQL}),
+new AS ({FACTS_TO_APPEND_SQL}),
+facts AS (SELECT observed_at FROM fact_telemetry UNION ALL SELECT observed_at FROM new)
+SELECT (SELECT max(run_id) + 1 FROM etl_run) AS run_id, {AS_OF} AS started_at, {AS_OF} AS finished_at,
+       'success' AS status,
+       (SELECT count(*) FROM batch) AS rows_extracted,
+       (SELECT count(*) FROM new) AS rows_inserted,
+       (SELECT count(*) FROM ({CLEAN_STATIONS_SQL})) AS stations_upserted,
+       'deleted_raw=' || (SELECT count(*) FROM facts WHERE observed_at < {AS_OF} - INTERVAL 48 HOUR)
+         || ' deleted_hourly=' || (SELECT count(*) FROM agg_hourly WHERE hour_start < {AS_OF} - INTERVAL 30 DAY)
+         || ' deleted_daily=' || (SELECT count(*) FROM agg_daily WHERE day_local < DATE '2025-04-15') AS notes
+"""
+
+_FALSY = ("json_extract(j, '$.success')::VARCHAR IN ('false', 'null', '\"\"', '[]', '{}') "
+          "OR try_cast(json_extract(j, '$.success')::VARCHAR AS DOUBLE) = 0")
+
+ENVELOPE_VERDICTS_SQL = f"""
+SELECT envelope_id, reason IS NULL AS ok, reason FROM (
+  SELECT envelope_id,
+    CASE WHEN body IS NULL OR trim(body, {_WS}) = '' THEN 'empty'
+         WHEN j IS NULL THEN 'not_json'
+         WHEN json_type(j) <> 'OBJECT' THEN 'not_object'
+         WHEN json_extract(j, '$.success') IS NULL OR {_FALSY} THEN 'not_success'
+         WHEN json_extract(j, '$.data') IS NULL THEN 'no_data'
+         WHEN json_type(j, '$.data') <> 'ARRAY' THEN 'data_not_list' END AS reason
+  FROM (SELECT envelope_id, body,
+               CASE WHEN trim(coalesce(body, ''), {_WS}) <> '' AND json_valid(body) THEN body END AS j
+        FROM raw_envelope)
+)
+"""
+
+_FIELD = ("CASE WHEN json_type(e, '$.{k}') IS NULL OR json_type(e, '$.{k}') = 'NULL' THEN NULL "
+          "WHEN json_type(e, '$.{k}') = 'VARCHAR' THEN json_extract_string(e, '$.{k}') "
+          "ELSE json_extract(e, '$.{k}')::VARCHAR END AS {k}")
+
+ENVELOPE_ELEMENTS_SQL = f"""
+WITH ok AS (
+  SELECT r.* FROM raw_envelope r JOIN ({ENVELOPE_VERDICTS_SQL}) v USING (envelope_id) WHERE v.ok
+), el AS (
+  SELECT envelope_id, poll_id, requested, CAST(i AS INTEGER) AS pos,
+         json_extract(body, '$.data[' || i || ']') AS e
+  FROM ok, range(CAST(json_array_length(body, '$.data') AS BIGINT)) AS t(i)
+)
+SELECT envelope_id, poll_id, requested, pos, json_type(e) = 'OBJECT' AS is_object,
+       {", ".join(_FIELD.format(k=k) for k in ("site_id", "site_name", "lat", "lon", "parameter",
+                                                 "readable_unit", "observed_at", "value"))},
+       json_type(e) = 'OBJECT' AND json_type(e, '$.value') IS NOT NULL AS has_value,
+       json_type(e) = 'OBJECT' AND json_type(e, '$.readable_unit') IS NOT NULL AS has_unit
+FROM el
+"""
+
+CLEANED_ELEMENTS_SQL = f"""
+SELECT *, CASE WHEN NOT is_object THEN 'not_object' WHEN NOT has_value THEN 'missing_value'
+               ELSE reject_reason END AS element_reason
+FROM ({_CLEANED_TEMPLATE.replace('{source}', f'''
+  SELECT envelope_id, poll_id, requested, pos AS seq, is_object, has_value, site_id, site_name, lat, lon,
+         parameter, CASE WHEN has_unit THEN readable_unit ELSE '' END AS readable_unit, observed_at, value
+  FROM ({ENVELOPE_ELEMENTS_SQL})''')})
+"""
+
+ENVELOPE_LOAD_SQL = f"""
+SELECT b.* FROM (
+  SELECT site_id, observed_at, parameter, value, unit, {AS_OF} AS ingested_at FROM (
+    SELECT c_site_id AS site_id, c_observed_at AS observed_at, measure AS parameter, value_dec AS value,
+           c_unit AS unit,
+           row_number() OVER (PARTITION BY c_site_id, c_observed_at, measure
+                              ORDER BY poll_id ASC, rank DESC, envelope_id DESC, seq DESC) AS rn
+    FROM ({CLEANED_ELEMENTS_SQL}) WHERE element_reason IS NULL
+  ) WHERE rn = 1
+) b
+WHERE NOT EXISTS (SELECT 1 FROM fact_telemetry s
+                  WHERE s.site_id = b.site_id AND s.observed_at = b.observed_at AND s.parameter = b.parameter)
+"""
+
+QUARANTINE_SQL = f"""
+SELECT envelope_id, CAST(NULL AS INTEGER) AS pos, reason FROM ({ENVELOPE_VERDICTS_SQL}) WHERE NOT ok
+UNION ALL
+SELECT envelope_id, seq AS pos, element_reason AS reason FROM ({CLEANED_ELEMENTS_SQL}) WHERE element_reason IS NOT NULL
+"""

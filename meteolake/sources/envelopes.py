@@ -51,29 +51,32 @@ def check_envelopes(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def _text(variant: Column) -> Column:
-    """A field as text: string content unchanged, numbers and booleans as literals."""
-    return F.when(~F.is_variant_null(variant), F.try_variant_get(variant, "$", "string"))
+_FIELDS_SCHEMA = "struct<" + ",".join(f"{name}:string" for name in READING_FIELDS) + ">"
 
 
 def explode_envelopes(checked: DataFrame) -> DataFrame:
     """One row per element of ``data`` of accepted envelopes, with its 0-based position.
 
-    Field columns hold each key's value as text, NULL when absent or JSON null;
-    ``has_value``/``has_unit`` tell whether those keys are present at all.
+    Field columns hold each key's value as text: string content unchanged, numbers as
+    their JSON number text, true/false as words, NULL when absent or JSON null.
+    ``has_value``/``has_unit`` tell whether those keys are present at all (the parsed
+    variant keeps that distinction; the text comes from a string-typed JSON read).
     """
+    variants = F.try_variant_get(F.col("doc"), "$.data", "array<variant>")
+    texts = F.from_json(F.col("body"), "struct<data:array<string>>").getField("data")
+    pairs = F.zip_with(variants, texts, lambda v, t: F.struct(v.alias("v"), t.alias("t")))
     elements = checked.where("ok").select(
         "envelope_id", "poll_id", "requested", "landed_at",
-        F.posexplode(F.try_variant_get(F.col("doc"), "$.data", "array<variant>")).alias("pos", "element"),
+        F.posexplode(pairs).alias("pos", "element"),
     )
-    element = F.col("element")
+    element = F.col("element.v")
     is_object = _kind(element).startswith("OBJECT")
-    fields = {name: F.when(is_object, _text(_field(element, name))) for name in READING_FIELDS}
+    fields = F.from_json(F.col("element.t"), _FIELDS_SCHEMA)
     return elements.select(
         "envelope_id", "poll_id", "requested", "landed_at",
         F.col("pos").cast("int").alias("pos"),
         is_object.alias("is_object"),
-        *[col.alias(name) for name, col in fields.items()],
+        *[F.when(is_object, fields.getField(name)).alias(name) for name in READING_FIELDS],
         (is_object & _field(element, "value").isNotNull()).alias("has_value"),
         (is_object & _field(element, "readable_unit").isNotNull()).alias("has_unit"),
     )

@@ -74,7 +74,7 @@ class StreamLoader:
         spark = envelopes.sparkSession
         if path_exists(spark, f"{self.root}/_batches/{batch_id}"):
             return
-        checked = maintenance.materialize(check_envelopes(spread(envelopes)).drop("body"))
+        checked = maintenance.materialize(check_envelopes(spread(envelopes)))
         cleaned = maintenance.materialize(clean_elements(explode_envelopes(checked)))
         batch = EnvelopeBatch(checked.select("envelope_id", "ok", "reason"), batch_from_cleaned(cleaned, self.as_of))
         folder = f"{self.appended}/batch={batch_id}"

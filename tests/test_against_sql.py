@@ -57,6 +57,20 @@ CASES = [
     (jobs.dashboard_measures, sql.DASHBOARD_MEASURES_SQL),
     (jobs.dashboard_refresh_job, sql.DASHBOARD_MEASURES_SQL),
     (jobs.measures_by_region, sql.MEASURES_BY_REGION_SQL),
+    (jobs.latest_extract_job, sql.LATEST_EXTRACT_SQL),
+    (jobs.hourly_extract_job, sql.HOURLY_EXTRACT_SQL),
+    (jobs.orphan_report, sql.ORPHAN_REPORT_SQL),
+    (jobs.constraint_report, sql.CONSTRAINT_REPORT_SQL),
+    (jobs.envelope_verdicts, sql.ENVELOPE_VERDICTS_SQL),
+    (jobs.envelope_elements, sql.ENVELOPE_ELEMENTS_SQL),
+    (jobs.envelope_load_job, sql.ENVELOPE_LOAD_SQL),
+    (jobs.load_cycle_job, sql.LOAD_AUDIT_SQL),
+    (jobs.stream_dedupe_job, sql.STREAM_KEPT_SQL),
+    (jobs.stream_latest_job, sql.STREAM_LATEST_SQL),
+    (jobs.stream_hourly_job, sql.STREAM_HOURLY_SQL),
+    (jobs.stream_daily_job, sql.STREAM_DAILY_SQL),
+    (jobs.stream_quarantine_job, sql.QUARANTINE_SQL),
+    (jobs.stream_ingest_job, sql.ENVELOPE_LOAD_SQL),
 ]
 
 
