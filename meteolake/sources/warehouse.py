@@ -93,6 +93,17 @@ class Warehouse:
             df = df.withColumn(part, utc_date(F.col(_PARTITION_SOURCE[part])))
         return df
 
+    def _spread_dates(self, df: DataFrame, part: str) -> DataFrame:
+        """Give a small input one writer per core, each writing a contiguous run of dates.
+
+        An input read from a few files would otherwise write every date partition from
+        one task. A large input already arrives in many tasks and is written as it is.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            return df.repartitionByRange(cores, part)
+        return df
+
     def write(self, name: str, df: DataFrame) -> None:
         """Replace the whole table. ``df`` must not read the table itself (checkpoint it)."""
         part = self.partition_column(name)
@@ -100,6 +111,7 @@ class Warehouse:
         if part is None:
             out.write.mode("overwrite").parquet(self.path(name))
             return
+        out = self._spread_dates(out, part)
         (out.sortWithinPartitions(part, *schemas.WAREHOUSE[name][1])
             .write.mode("overwrite").option("partitionOverwriteMode", "static")
             .partitionBy(part).parquet(self.path(name)))
