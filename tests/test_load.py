@@ -154,3 +154,12 @@ def test_station_cascade_removes_everything_of_a_station(spark, wh):
               for r in maintenance.cascade_remove(wh, spark.createDataFrame([(97,)], "site_id bigint")).collect()}
     assert counts["dim_station"] == (1, 1) and counts["fact_telemetry"] == (1, 1)
     assert counts["fact_latest"] == (1, 1) and counts["agg_hourly"] == (1, 1) and counts["agg_daily"] == (1, 1)
+
+
+def test_multiset_check_sees_copies_and_nulls(spark):
+    from meteolake.plans.persistence import multiset_check
+    a = spark.createDataFrame([(1, None), (1, None), (2, "x")], "k int, v string")
+    assert multiset_check(a, a) == (3, True)
+    assert multiset_check(a, a.limit(2))[1] is False
+    b = spark.createDataFrame([(1, None), (2, "x"), (2, "x")], "k int, v string")
+    assert multiset_check(a, b) == (3, False)
