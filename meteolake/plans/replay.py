@@ -1,0 +1,179 @@
+"""Replaying landed polls as the scheduler would have loaded them, one load per poll.
+
+Rather than running hundreds of loads one after another, the replay is computed from
+each reading's lifetime on the run timeline. A poll's load runs at its landing time.
+A reading is inserted by the earliest poll holding its key (a stored reading is there
+from the start), and it is deleted by the first run more than 48 hours after its
+observation. A reading deleted and later resent is inserted and deleted again by that
+later load. The timeline has one row per poll and is small; "the last run at or
+before an instant" is looked up through a per-minute table that is broadcast after a
+size check, so no reading is ever paired with many runs.
+
+Two results come out of it:
+
+* ``rollup_buckets``: the final value of every rollup bucket a replay with unsealed
+  rollups rewrites (from each reading's first life; a stale reading resent after
+  retention removed it is not offered to the rollups again). Each load recomputes a bucket from the readings then present
+  inside the rollup's lookback, so a bucket ends up as computed by the last load that
+  still saw one of its readings (the erosion sealing prevents), next to the full
+  count of its readings.
+* ``replay_audit``: the run audit the scheduler would have written, one row per poll.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from meteolake import settings
+from meteolake.functions.times import hour_start, station_day, station_day_start
+from meteolake.operators.cleaning import as_facts
+from meteolake.operators.dedupe import first_poll_last_element
+from meteolake.operators.small import broadcast_if_small
+from meteolake.plans.transform import clean_raw_readings
+from meteolake.schemas import VALUE
+
+# The per-minute lookup table is broadcast up to this many minutes (almost four years).
+MINUTE_TABLE_LIMIT = 2_000_000
+FACT_KEY = ["site_id", "observed_at", "parameter"]
+
+
+def run_timeline(raw: DataFrame) -> DataFrame:
+    """One row per poll: its run number (1-based, in poll order) and landing time."""
+    polls = raw.groupBy("poll_id").agg(F.max("landed_at").alias("ran_at"))
+    # One row per poll: a small table, numbered in one window.
+    return polls.withColumn("run", F.row_number().over(Window.orderBy("poll_id")))
+
+
+class RunIndex:
+    """Looks up, for instants, the last run at or before them (0 before the first run)."""
+
+    def __init__(self, timeline: DataFrame):
+        bounds = timeline.agg(F.min("ran_at").alias("lo"), F.max("ran_at").alias("hi"),
+                              F.count(F.lit(1)).alias("n")).first()
+        self.first, self.last, self.runs = bounds.lo, bounds.hi, bounds.n
+        minute = F.date_trunc("minute", F.col("ran_at"))
+        minutes = timeline.agg(F.sequence(F.date_trunc("minute", F.min("ran_at")),
+                                          F.date_trunc("minute", F.max("ran_at")),
+                                          F.expr("INTERVAL 1 MINUTE")).alias("ms")) \
+            .select(F.explode("ms").alias("t"), F.lit(0).alias("is_run"))
+        events = minutes.unionByName(timeline.select(F.col("ran_at").alias("t"), F.lit(1).alias("is_run")))
+        # Runs strictly before each minute: a running count over minutes and runs (small).
+        before = events.withColumn(
+            "before", F.sum("is_run").over(Window.orderBy("t", "is_run").rowsBetween(Window.unboundedPreceding, -1))
+        ).where(F.col("is_run") == 0).select(F.col("t").alias("m"), F.coalesce("before", F.lit(0)).alias("before"))
+        within = timeline.groupBy(minute.alias("m")).agg(F.collect_list("ran_at").alias("at"))
+        table = before.join(within, "m", "left")
+        self.table = broadcast_if_small(table, MINUTE_TABLE_LIMIT)
+
+    def add(self, df: DataFrame, instant: Column, name: str) -> DataFrame:
+        """Add column ``name``: the last run at or before ``instant``."""
+        key = f"_{name}_m"
+        looked = df.withColumn(key, F.date_trunc("minute", instant)).join(
+            self.table.withColumnRenamed("m", key), key, "left")
+        in_minute = F.size(F.filter(F.coalesce(F.col("at"), F.array().cast("array<timestamp>")),
+                                    lambda t: t <= instant))
+        index = (F.when(instant < F.lit(self.first), F.lit(0))
+                 .when(F.col("before").isNull(), F.lit(self.runs))
+                 .otherwise(F.col("before") + in_minute))
+        return looked.withColumn(name, index.cast("int")).drop(key, "before", "at")
+
+
+def reading_lives(raw: DataFrame, stored: DataFrame, timeline: DataFrame, runs: RunIndex) -> DataFrame:
+    """Each reading's first life: value, the run inserting it (``born``, 1 for stored
+    readings) and the run deleting it (``dies``, past the last run when it survives),
+    plus ``seen_48h`` and ``seen_40d``: the last run whose rollup lookback still covers it."""
+    valid = as_facts(clean_raw_readings(raw), "poll_id", "arrival")
+    batch = first_poll_last_element(valid)
+    polls = broadcast_if_small(timeline.select("poll_id", "run"), MINUTE_TABLE_LIMIT)
+    fresh = batch.join(stored.select(*FACT_KEY), FACT_KEY, "left_anti").join(polls, "poll_id") \
+        .select(*FACT_KEY, "value", F.col("run").alias("born"), F.lit(False).alias("stored"))
+    kept = stored.select(*FACT_KEY, "value", F.lit(1).alias("born"), F.lit(True).alias("stored"))
+    lives = kept.unionByName(fresh)
+    lives = runs.add(lives, F.col("observed_at") + F.expr("INTERVAL 48 HOURS"), "seen_48h")
+    lives = runs.add(lives, F.col("observed_at") + F.expr("INTERVAL 40 DAYS"), "seen_40d")
+    # Deleted by the first run after the last one within 48 hours, never before it is born.
+    return lives.withColumn("dies", F.greatest(F.col("born"), F.col("seen_48h") + 1))
+
+
+def _bucket_replay(lives: DataFrame, bucket: Column, seen: str, kind: str) -> DataFrame:
+    """Final unsealed value of each bucket: as computed by the last run that saw it."""
+    alive_to = F.least(F.col("dies"), F.col(seen))
+    readings = lives.withColumn("bucket_start", bucket).withColumn("_to", alive_to)
+    keys = ["site_id", "parameter", "bucket_start"]
+    last = readings.where(F.col("_to") >= F.col("born")).groupBy(*keys).agg(
+        F.max("_to").alias("last_run"), F.count(F.lit(1)).alias("readings_in_bucket"))
+    v = F.col("value")
+    seen_last = readings.join(last, keys).where((F.col("born") <= F.col("last_run")) & (F.col("_to") >= F.col("last_run")))
+    return seen_last.groupBy(*keys, "last_run", "readings_in_bucket").agg(
+        F.round(F.try_divide(F.sum(v), F.count(v)), 3).cast(VALUE).alias("avg_value"),
+        F.min(v).alias("min_value"), F.max(v).alias("max_value"), F.count(v).alias("sample_count"),
+    ).withColumn("rollup", F.lit(kind))
+
+
+def rollup_buckets(raw: DataFrame, stored: DataFrame) -> DataFrame:
+    """Final hourly and daily buckets of an unsealed replay of every poll, with the run
+    that last rewrote each one and the number of readings the bucket held overall."""
+    timeline = run_timeline(raw)
+    runs = RunIndex(timeline)
+    lives = reading_lives(raw, stored, timeline, runs)
+    hourly = _bucket_replay(lives, hour_start(F.col("observed_at")), "seen_48h", "hourly")
+    daily = _bucket_replay(lives, station_day_start(station_day(F.col("observed_at"))), "seen_40d", "daily")
+    out = hourly.unionByName(daily).join(timeline.select(F.col("run").alias("last_run"),
+                                                         F.col("ran_at").alias("rewritten_at")), "last_run")
+    return out.select("rollup", "site_id", "parameter", "bucket_start", "avg_value", "min_value", "max_value",
+                      "sample_count", "readings_in_bucket", "rewritten_at")
+
+
+def replay_audit(raw: DataFrame, stored_facts: DataFrame, stored_hourly: DataFrame, stored_daily: DataFrame,
+                 first_run_id: int) -> DataFrame:
+    """The audit row of each scheduled load in a replay of every poll.
+
+    Per run: readings extracted (after deduplication within the poll), readings inserted
+    (new keys, plus stale readings resent after retention removed them), stations seen,
+    and the readings, hourly and daily buckets expired by retention.
+    """
+    timeline = run_timeline(raw)
+    runs = RunIndex(timeline)
+    lives = reading_lives(raw, stored_facts, timeline, runs)
+    valid = as_facts(clean_raw_readings(raw), "poll_id", "arrival").where("ok")
+    per_poll = valid.select("poll_id", *FACT_KEY).distinct()
+    polls = broadcast_if_small(timeline.select("poll_id", "run"), MINUTE_TABLE_LIMIT)
+    sent = per_poll.join(polls, "poll_id").join(lives.select(*FACT_KEY, "born", "dies"), FACT_KEY)
+    resent_stale = sent.where(F.col("run") > F.col("dies"))
+    n = runs.runs
+    counts = [
+        sent.groupBy("run").agg(F.count(F.lit(1)).alias("rows_extracted")),
+        valid.join(polls, "poll_id").groupBy("run").agg(F.count_distinct("site_id").alias("stations_upserted")),
+        lives.where(~F.col("stored")).groupBy(F.col("born").alias("run")).agg(F.count(F.lit(1)).alias("new")),
+        resent_stale.groupBy("run").agg(F.count(F.lit(1)).alias("again")),
+        lives.where(F.col("dies") <= n).groupBy(F.col("dies").alias("run")).agg(F.count(F.lit(1)).alias("gone")),
+        resent_stale.groupBy("run").agg(F.count(F.lit(1)).alias("gone_again")),
+    ]
+    hourly = runs.add(stored_hourly.select("hour_start"), F.col("hour_start") + F.expr("INTERVAL 30 DAYS"), "last")
+    counts.append(hourly.where(F.col("last") < n).groupBy((F.col("last") + 1).alias("run"))
+                  .agg(F.count(F.lit(1)).alias("deleted_hourly")))
+    # A day expires at the first run whose UTC date is more than 365 days after it.
+    expires = F.timestamp_micros((F.unix_date(F.col("day_local")).cast("bigint") + settings.DAILY_RETENTION_DAYS + 1)
+                                 * 86_400_000_000 - 1)
+    daily = runs.add(stored_daily.select("day_local"), expires, "last")
+    counts.append(daily.where(F.col("last") < n).groupBy((F.col("last") + 1).alias("run"))
+                  .agg(F.count(F.lit(1)).alias("deleted_daily")))
+    audit = timeline
+    for c in counts:
+        audit = audit.join(c, "run", "left")
+    def zero(name: str) -> Column:
+        return F.coalesce(F.col(name), F.lit(0))
+
+    deleted_raw = zero("gone") + zero("gone_again")
+    return audit.select(
+        (F.lit(first_run_id - 1) + F.col("run")).cast("bigint").alias("run_id"),
+        F.col("ran_at").alias("started_at"), F.col("ran_at").alias("finished_at"), F.lit("success").alias("status"),
+        zero("rows_extracted").cast("bigint").alias("rows_extracted"),
+        (zero("new") + zero("again")).cast("bigint").alias("rows_inserted"),
+        zero("stations_upserted").cast("bigint").alias("stations_upserted"),
+        F.format_string("deleted_raw=%d deleted_hourly=%d deleted_daily=%d", deleted_raw,
+                        zero("deleted_hourly"), zero("deleted_daily")).alias("notes"),
+    )
+

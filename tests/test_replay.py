@@ -1,0 +1,94 @@
+"""Replays of every poll, checked against a brute-force run-by-run simulation."""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from datetime import datetime, timedelta, timezone
+from decimal import ROUND_HALF_UP, Decimal
+
+from meteolake import schemas
+from meteolake.plans.replay import replay_audit, rollup_buckets
+from tests.builders import raw, reading
+
+UTC = timezone.utc
+START = datetime(2026, 8, 10, tzinfo=UTC)
+
+
+def manila(t: datetime) -> str:
+    return (t + timedelta(hours=8)).strftime("%Y-%m-%d %H:%M:%S")
+
+
+def scenario():
+    """Polls spread over four days; readings on time, late, resent and faulty."""
+    polls = {1: START, 2: START + timedelta(hours=20), 3: START + timedelta(days=1, hours=12),
+             4: START + timedelta(days=2, hours=6), 5: START + timedelta(days=3, hours=1)}
+    sends = [  # (poll, site, observed, value)
+        (1, "98", START - timedelta(hours=1), "10"), (1, "98", START - timedelta(minutes=30), "20"),
+        (1, "97", START - timedelta(hours=3), "5"),
+        (2, "98", START - timedelta(minutes=30), "99"),          # resend: the first value stays
+        (2, "98", START + timedelta(hours=19, minutes=10), "30"),
+        (3, "97", START + timedelta(hours=19, minutes=40), "0"),  # a fault: NULL value, still a reading
+        (3, "98", START + timedelta(days=1, hours=11), "40"),
+        (4, "98", START - timedelta(hours=2), "7"),              # arrives late
+        (4, "97", START + timedelta(days=2, hours=5), "12"),
+        (5, "98", START + timedelta(days=3), "50"),
+    ]
+    rows = [reading(poll_id=p, seq=i, site_id=site, observed_at=manila(obs), value=v, landed_at=polls[p])
+            for i, (p, site, obs, v) in enumerate(sends)]
+    return polls, sends, rows
+
+
+def simulate(polls, sends):
+    """Run each poll as its own load: insert new keys, recompute unsealed rollups from the
+    readings present within each lookback, expire readings older than 48 hours."""
+    present, hourly, daily, audit = {}, {}, {}, []
+    by_poll = defaultdict(list)
+    for p, site, obs, v in sends:
+        by_poll[p].append((int(site), obs, None if v == "0" else Decimal(v)))
+    for p in sorted(polls):
+        t = polls[p]
+        keys = {}
+        for site, obs, v in by_poll[p]:
+            keys[(site, obs)] = v
+        inserted = 0
+        for k, v in keys.items():
+            if k not in present:
+                present[k] = v
+                inserted += 1
+        for table, width, lookback in ((hourly, "hour", timedelta(hours=48)), (daily, "day", timedelta(days=40))):
+            groups = defaultdict(list)
+            for (site, obs), v in present.items():
+                if obs >= t - lookback:
+                    if width == "hour":
+                        start = obs.replace(minute=0, second=0)
+                    else:
+                        local = obs + timedelta(hours=8)
+                        start = datetime(local.year, local.month, local.day, tzinfo=UTC) - timedelta(hours=8)
+                    groups[(site, start)].append(v)
+            for key, values in groups.items():
+                nums = [x for x in values if x is not None]
+                mean = (sum(nums) / len(nums)).quantize(Decimal("0.001"), ROUND_HALF_UP) if nums else None
+                table[key] = (mean, len(nums))
+        gone = [k for k in present if k[1] < t - timedelta(hours=48)]
+        for k in gone:
+            del present[k]
+        audit.append((p, len(keys), inserted, len(gone)))
+    return hourly, daily, audit
+
+
+def test_replay_matches_run_by_run_simulation(spark):
+    polls, sends, rows = scenario()
+    hourly, daily, audit = simulate(polls, sends)
+    stored = spark.createDataFrame([], schemas.FACT_TELEMETRY)
+    got = rollup_buckets(raw(spark, *rows), stored).collect()
+    got_hourly = {(r.site_id, r.bucket_start.replace(tzinfo=UTC)): (r.avg_value, r.sample_count)
+                  for r in got if r.rollup == "hourly"}
+    got_daily = {(r.site_id, r.bucket_start.replace(tzinfo=UTC)): (r.avg_value, r.sample_count)
+                 for r in got if r.rollup == "daily"}
+    assert got_hourly == hourly
+    assert got_daily == daily
+
+    runs = replay_audit(raw(spark, *rows), stored, spark.createDataFrame([], schemas.AGG_HOURLY),
+                        spark.createDataFrame([], schemas.AGG_DAILY), first_run_id=1).orderBy("run_id").collect()
+    assert [(r.run_id, r.rows_extracted, r.rows_inserted) for r in runs] == [(p, n, i) for p, n, i, _ in audit]
+    assert [r.notes.split()[0] for r in runs] == [f"deleted_raw={d}" for *_, d in audit]
