@@ -77,7 +77,7 @@ class Warehouse:
     def read_since(self, name: str, column: str, start) -> DataFrame:
         """Rows with ``column >= start``, pruning whole date partitions before the scan."""
         schema, _, part = schemas.WAREHOUSE[name]
-        start_col = F.lit(start) if not hasattr(start, "_jc") else start
+        start_col = F.lit(start)
         df = self.spark.read.schema(self._storage_schema(name)).parquet(self.path(name))
         if part is not None and part != column:
             # One day of slack: the partition date of a row is its UTC date.

@@ -47,7 +47,6 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, path: str, keys, date_col: str, date_of):
         self.spark, self.path, self.keys, self.date_col, self.date_of = spark, path, list(keys), date_col, date_of
-        self.schema = None
 
     def exists(self) -> bool:
         # Dynamic partition overwrites leave no _SUCCESS marker at the table root.
