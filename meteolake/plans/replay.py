@@ -31,6 +31,7 @@ from meteolake.functions.times import hour_start, station_day, station_day_start
 from meteolake.operators.cleaning import as_facts
 from meteolake.operators.dedupe import first_poll_last_element
 from meteolake.operators.small import broadcast_if_small
+from meteolake.plans.maintenance import materialize
 from meteolake.plans.transform import clean_raw_readings
 from meteolake.schemas import VALUE
 
@@ -43,7 +44,7 @@ def run_timeline(raw: DataFrame) -> DataFrame:
     """One row per poll: its run number (1-based, in poll order) and landing time."""
     polls = raw.groupBy("poll_id").agg(F.max("landed_at").alias("ran_at"))
     # One row per poll: a small table, numbered in one window.
-    return polls.withColumn("run", F.row_number().over(Window.orderBy("poll_id")))
+    return materialize(polls.withColumn("run", F.row_number().over(Window.orderBy("poll_id"))))
 
 
 class RunIndex:
@@ -94,7 +95,7 @@ def reading_lives(raw: DataFrame, stored: DataFrame, timeline: DataFrame, runs:
     lives = runs.add(lives, F.col("observed_at") + F.expr("INTERVAL 48 HOURS"), "seen_48h")
     lives = runs.add(lives, F.col("observed_at") + F.expr("INTERVAL 40 DAYS"), "seen_40d")
     # Deleted by the first run after the last one within 48 hours, never before it is born.
-    return lives.withColumn("dies", F.greatest(F.col("born"), F.col("seen_48h") + 1))
+    return materialize(lives.withColumn("dies", F.greatest(F.col("born"), F.col("seen_48h") + 1)))
 
 
 def _bucket_replay(lives: DataFrame, bucket: Column, seen: str, kind: str) -> DataFrame:
@@ -137,10 +138,14 @@ def replay_audit(raw: DataFrame, stored_facts: DataFrame, stored_hourly: DataFra
     timeline = run_timeline(raw)
     runs = RunIndex(timeline)
     lives = reading_lives(raw, stored_facts, timeline, runs)
-    valid = as_facts(clean_raw_readings(raw), "poll_id", "arrival").where("ok")
-    per_poll = valid.select("poll_id", *FACT_KEY).distinct()
+    # Materialized with the validity mask and filtered afterwards: a filter before the
+    # checkpoint would be pushed into the scan with every cleaning expression inlined.
+    valid = materialize(as_facts(clean_raw_readings(raw), "poll_id", "arrival")
+                        .select("poll_id", *FACT_KEY, "ok")).where("ok").drop("ok")
+    per_poll = valid.distinct()
     polls = broadcast_if_small(timeline.select("poll_id", "run"), MINUTE_TABLE_LIMIT)
     sent = per_poll.join(polls, "poll_id").join(lives.select(*FACT_KEY, "born", "dies"), FACT_KEY)
+    sent = materialize(sent)
     resent_stale = sent.where(F.col("run") > F.col("dies"))
     n = runs.runs
     counts = [

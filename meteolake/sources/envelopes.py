@@ -64,8 +64,9 @@ def explode_envelopes(checked: DataFrame) -> DataFrame:
     """
     variants = F.try_variant_get(F.col("doc"), "$.data", "array<variant>")
     texts = F.from_json(F.col("body"), "struct<data:array<string>>").getField("data")
-    pairs = F.zip_with(variants, texts, lambda v, t: F.struct(v.alias("v"), t.alias("t")))
-    elements = checked.where("ok").select(
+    # Rejected files explode to no rows; a filter here would parse every body twice.
+    pairs = F.when(F.col("ok"), F.zip_with(variants, texts, lambda v, t: F.struct(v.alias("v"), t.alias("t"))))
+    elements = checked.select(
         "envelope_id", "poll_id", "requested", "landed_at",
         F.posexplode(pairs).alias("pos", "element"),
     )
