@@ -20,6 +20,10 @@ from meteolake.plans.transform import CleanBatch, batch_from_cleaned, clean_raw_
 from meteolake.sources.warehouse import Warehouse
 
 
+LOAD_COLUMNS = ("poll_id", "requested", "seq", "measure", "rank", "arrival", "c_site_id", "c_site_name",
+                "c_latitude", "c_longitude", "c_observed_at", "c_value_clean", "c_unit", "reject_reason")
+
+
 class LoadAborted(RuntimeError):
     """A strict load found rejected rows or a poll with an empty measure."""
 
@@ -64,6 +68,10 @@ def load_batch(wh: Warehouse, batch: CleanBatch, as_of: datetime, run_id: int |
 
 def load_cycle(wh: Warehouse, raw: DataFrame, as_of: datetime, run_id: int | None = None,
                strict: bool = False, seal: bool = True, monotonic: bool = False) -> DataFrame:
-    """Clean landed ``raw_reading`` rows and load them as one run; returns the audit row."""
-    cleaned = materialize(clean_raw_readings(raw))
+    """Clean landed ``raw_reading`` rows and load them as one run; returns the audit row.
+
+    The cleaned batch is computed once and checkpointed with only the columns the load
+    uses (element key, arrival, cleaned fields and reject reason), not the landed text.
+    """
+    cleaned = materialize(clean_raw_readings(raw).select(*LOAD_COLUMNS))
     return load_batch(wh, batch_from_cleaned(cleaned, as_of), as_of, run_id, strict, seal, monotonic)
