@@ -89,3 +89,13 @@ def orphan_counts(children: dict[str, DataFrame], stations: DataFrame, parameter
         parts.append(by_station.select(F.lit(child).alias("child"), F.lit("station").alias("kind"), "orphan_rows"))
         parts.append(by_measure.select(F.lit(child).alias("child"), F.lit("parameter").alias("kind"), "orphan_rows"))
     return reduce(DataFrame.unionByName, parts)
+
+
+def reject_summary(cleaned: DataFrame, key=("poll_id", "requested", "seq")) -> DataFrame:
+    """Rejected landed elements per poll, requested measure and reason, for monitoring
+    feed quality. Elements are counted once (landed copies collapse first); the
+    aggregation is partial per (poll, measure, reason), so no poll meets in one task."""
+    verdicts = element_verdicts(cleaned, key)
+    return (verdicts.where(F.col("reject_reason").isNotNull())
+            .groupBy("poll_id", "requested", "reject_reason")
+            .agg(F.count(F.lit(1)).alias("rejected")))

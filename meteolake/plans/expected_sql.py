@@ -550,3 +550,9 @@ SELECT envelope_id, CAST(NULL AS INTEGER) AS pos, reason FROM ({ENVELOPE_VERDICT
 UNION ALL
 SELECT envelope_id, seq AS pos, element_reason AS reason FROM ({CLEANED_ELEMENTS_SQL}) WHERE element_reason IS NOT NULL
 """
+
+REJECT_SUMMARY_SQL = f"""
+SELECT poll_id, requested, reject_reason, count(*) AS rejected
+FROM ({CLEANED_READINGS_SQL}) WHERE reject_reason IS NOT NULL
+GROUP BY ALL
+"""

@@ -652,3 +652,9 @@ def backfill_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     first = (t["etl_run"].agg(F.max("run_id")).first()[0] or 0) + 1
     return replay_audit(read_snapshot(spark, data_dir, "raw_reading"), t["fact_telemetry"], t["agg_hourly"],
                         t["agg_daily"], first)
+
+
+def reject_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected landed readings per poll, requested measure and reason."""
+    _setup(spark)
+    return validation.reject_summary(_cleaned(spark, data_dir))

@@ -71,6 +71,7 @@ CASES = [
     (jobs.stream_daily_job, sql.STREAM_DAILY_SQL),
     (jobs.stream_quarantine_job, sql.QUARANTINE_SQL),
     (jobs.stream_ingest_job, sql.ENVELOPE_LOAD_SQL),
+    (jobs.reject_summary_job, sql.REJECT_SUMMARY_SQL),
 ]
 
 
