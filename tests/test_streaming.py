@@ -131,3 +131,23 @@ def test_ingest_stream_equals_envelope_load(spark, sf001):
     run_ingest_stream(spark, landed_stream(spark, landing + "/files/*", "raw_envelope", max_files=1),
                       streamed_wh, root, AS_OF)
     assert rows(spark.read.parquet(appended), *cols) == streamed
+
+
+def test_stream_snapshot_ignores_resends_and_late_rows(spark):
+    from datetime import datetime, timezone
+
+    from tests.builders import raw, reading
+    landing = tempfile.mkdtemp(prefix="landing-")
+    first = raw(spark, reading(poll_id=1, seq=0, observed_at="2026-08-10 18:00:00", value="26.1",
+                               landed_at=datetime(2026, 8, 10, 10, 5, tzinfo=timezone.utc)))
+    later = raw(spark,
+                reading(poll_id=2, seq=0, observed_at="2026-08-10 18:00:00", value="27.5",
+                        landed_at=datetime(2026, 8, 10, 10, 20, tzinfo=timezone.utc)),
+                reading(poll_id=2, seq=1, observed_at="2026-08-10 17:00:00", value="25.0",
+                        landed_at=datetime(2026, 8, 10, 10, 20, tzinfo=timezone.utc)))
+    first.coalesce(1).write.parquet(f"{landing}/files/a")
+    later.coalesce(1).write.parquet(f"{landing}/files/b")
+    path = run_snapshot_stream(spark, landed_stream(spark, landing + "/files/*", "raw_reading", max_files=1),
+                               tempfile.mkdtemp(prefix="stream-"))
+    row = spark.read.parquet(path).first()
+    assert (row.observed_at, float(row.value)) == (datetime(2026, 8, 10, 10, 0), 26.1)
