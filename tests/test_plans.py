@@ -31,3 +31,19 @@ def test_no_python_udfs_in_the_main_jobs(spark, sf001):
                 jobs.element_verdicts, jobs.envelope_elements, jobs.arrival_positions):
         plan = plan_of(job(spark, sf001))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, job.__name__
+
+
+def test_dry_run_preview_writes_nothing(spark, sf001):
+    import os
+
+    from meteolake.session import shared_dir
+    root = shared_dir(spark).replace("file:", "")
+
+    def listing():
+        return sorted(os.path.join(d, f) for d, _, files in os.walk(root) for f in files)
+
+    before = listing()
+    rows = jobs.preview_facts(spark, sf001).collect()
+    assert len(rows) == 5
+    assert [tuple(r)[:3] for r in rows] == sorted(tuple(r)[:3] for r in rows)
+    assert listing() == before
