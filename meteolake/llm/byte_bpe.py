@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -81,15 +81,15 @@ class PairTable:
         return out
 
 
-class BytePairEncoder:
-    """Encodes and decodes with one vocabulary; lives in a Python worker and caches pieces."""
+class PieceCache:
+    """Encodes texts piece by piece and remembers the ids of every distinct piece.
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.ranks, self.pairs, self.split = ranks, PairTable(ranks), regex.compile(pattern).findall
-        self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        self.tokens = [b""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            self.tokens[rank] = token
+    ``encode_pieces`` returns the token ids of new pieces. The memory is bounded: after
+    ``CACHED_PIECES`` pieces a worker starts afresh.
+    """
+
+    def __init__(self, encode_pieces: Callable[[list[str]], list[list[int]]], pattern: str = SPLIT_PATTERN):
+        self.encode_pieces, self.split = encode_pieces, regex.compile(pattern).findall
         self._forget()
 
     def _forget(self) -> None:
@@ -105,18 +105,38 @@ class BytePairEncoder:
             pieces = self.split(text)
             numbers.append(np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces)))
         if self.known.new:
-            self._learn([piece.encode() for piece in self.known.new])
+            self._remember(self.encode_pieces(self.known.new))
             self.known.new = []
         return [self._gather(n) for n in numbers]
 
+    def _remember(self, encoded: list[list[int]]) -> None:
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        flat = np.fromiter(chain.from_iterable(encoded), np.uint32, int(sizes.sum()))
+        self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(sizes) - sizes])
+        self.sizes = np.concatenate([self.sizes, sizes])
+        self.flat = np.concatenate([self.flat, flat])
+
     def _gather(self, numbers: np.ndarray) -> np.ndarray:
         sizes = self.sizes[numbers]
         ends = np.cumsum(sizes)
         shift = np.repeat(self.starts[numbers] - ends + sizes, sizes)
         return self.flat[shift + np.arange(len(shift))]
 
-    def _learn(self, pieces: list[bytes]) -> None:
-        """Encode new pieces, longest bucket last, and append them to the cache in order."""
+
+class BytePairEncoder:
+    """Encodes and decodes with one vocabulary; lives in a Python worker."""
+
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+        self.ranks, self.pairs = ranks, PairTable(ranks)
+        self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+        self.tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            self.tokens[rank] = token
+        self.encode = PieceCache(self._encode_pieces, pattern).encode
+
+    def _encode_pieces(self, texts: list[str]) -> list[list[int]]:
+        """Token ids of distinct pieces, one matrix per length bucket."""
+        pieces = [text.encode() for text in texts]
         encoded: list = [None] * len(pieces)
         buckets: dict[int, list[int]] = {}
         for i, piece in enumerate(pieces):
@@ -131,11 +151,7 @@ class BytePairEncoder:
                 part = rows[at : at + ROWS_PER_MATRIX]
                 for i, ids in zip(part, self._merge_rows([pieces[i] for i in part]), strict=True):
                     encoded[i] = ids
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        flat = np.fromiter(chain.from_iterable(encoded), np.uint32, int(sizes.sum()))
-        self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(sizes) - sizes])
-        self.sizes = np.concatenate([self.sizes, sizes])
-        self.flat = np.concatenate([self.flat, flat])
+        return encoded
 
     def _merge_rows(self, pieces: list[bytes]) -> list[list[int]]:
         """Merge the rows of one length bucket together, one pair per row and round."""

@@ -7,10 +7,23 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.llm import byte_bpe, decontamination, languages, personal_data, simhash
+from meteolake.llm import (
+    byte_bpe,
+    decontamination,
+    fingerprints,
+    html_text,
+    languages,
+    licenses,
+    personal_data,
+    simhash,
+    token_files,
+    warc,
+)
 from meteolake.llm.shared import read_table, use_small_batches
+from meteolake.session import new_run_dir
 
 BYTE_BPE_RANKS = "byte_bpe_50k.tiktoken"
+BYTE_BPE_DEFINITION = "byte_bpe_50k.json"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -70,3 +83,56 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     use_small_batches(spark)
     groups = simhash.near_duplicate_groups(read_table(spark, folder, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence of every document (null if none) and all licences found with their lines."""
+    docs = read_table(spark, folder, "documents")
+    found = docs.select("doc_id", licenses.LicenseScanner(spark).scan(F.col("text")).alias("found"))
+    best = licenses.best_license(F.col("found"))
+    places = F.transform("found", lambda f: F.concat_ws(":", f["name"], f["first_line"], f["last_line"]))
+    return found.select("doc_id", best["name"].alias("license"), best["score"].alias("score"), F.array_join(places, ",").alias("licenses"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how alike neighbours are.
+
+    The edit replaces the last third of a text by the beginning of the next document.
+    """
+    docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt, walk = fingerprints.with_next(docs, key="doc_id", buckets=buckets)
+    n = F.length("text")
+    third = F.floor(n / 3).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), n - third), F.substring(F.lead("text").over(walk), F.lit(1), third))
+    rows = dealt.withColumns({"edited": edited, "n_chars": n.cast("long")}).withColumns({
+        "fingerprint": fingerprints.fingerprint(F.col("text")), "edited_fingerprint": fingerprints.fingerprint(F.col("edited"))})
+    rows = rows.withColumn("next", F.lead("fingerprint").over(walk)).where("not __carried")
+    return rows.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
+        fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        fingerprints.likeness(F.col("fingerprint"), F.col("next")).alias("near_next"))
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page in WARC bundles, read the bundles back and report each record."""
+    use_small_batches(spark)
+    index = warc.write_archives(read_table(spark, folder, "pages"), new_run_dir(spark, "warc"))
+    records = warc.read_archives(index, payloads=False)
+    page = lambda name: F.expr(f"try_cast(regexp_extract({name}, ':([0-9-]*)>$', 1) as bigint)")
+    return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
+
+
+def token_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's token ids to compressed files, read the files back and report each document."""
+    use_small_batches(spark)
+    shards = token_files.write_token_files(read_table(spark, folder, "documents"), new_run_dir(spark, "tokens"), tokenizer_file(BYTE_BPE_DEFINITION))
+    return token_files.read_token_files(shards).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    use_small_batches(spark)
+    pages = html_text.main_text(read_table(spark, folder, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

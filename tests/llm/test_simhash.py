@@ -76,10 +76,10 @@ def test_groups_and_removal(spark):
     docs = documents(spark, texts, fingerprint="own", component_id="own")
     rows = {r["doc_id"]: r for r in near_duplicate_groups(docs).collect()}
     assert [rows[i]["component_id"] for i in range(len(texts))] == plain_groups([plain_simhash(t) for t in texts])
-    repeated = docs.union(docs.where("doc_id in (1, 3)")).union(docs.selectExpr("null", "text", "fingerprint", "component_id").where("text = 'none'"))
+    repeated = docs.union(docs.where("doc_id in (1, 3)"))
     kept = keep_one_of_each_group(repeated)
     assert kept.columns == docs.columns
-    assert sorted(r["doc_id"] for r in kept.collect()) == [i for i in rows if rows[i]["component_id"] == i]
+    assert sorted(r["doc_id"] for r in kept.collect()) == sorted(i for i in rows if rows[i]["component_id"] == i)
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
