@@ -169,7 +169,8 @@ def keep_one_of_each_group(docs: DataFrame, *, key: str = "doc_id", text: str =
     groups = near_duplicate_groups(docs, key=key, text=text, shingle_words=shingle_words, max_distance=max_distance)
     kept = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("copies"))
     kept = written(kept, "simhash-kept")
-    unique = docs.join(kept.where("copies = 1").select(F.col("doc_id").alias(key)), key, "left_semi")
+    # The ids that stay grow with the corpus, so this join is a merge join at every size.
+    unique = docs.join(kept.where("copies = 1").select(F.col("doc_id").alias(key)).hint("merge"), key, "left_semi")
     repeated = docs.join(kept.where("copies > 1").select(F.col("doc_id").alias(key)), key, "left_semi")
     nameless = docs.where(F.col(key).isNull()).withColumn("__print", simhash_column(F.col(text), shingle_words))
     lone = groups.where("component_id is null").groupBy("fingerprint").count().select(F.col("fingerprint").alias("__print"))
