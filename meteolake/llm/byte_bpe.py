@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+import re
 from collections.abc import Callable, Iterator
 from itertools import chain
 
@@ -27,6 +28,14 @@ from pyspark.sql import functions as F
 #: How the published byte-level vocabulary splits text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The same pattern spelled out for texts in Latin script, which Python's own engine splits
+#: about twice as fast: letters and numbers up to U+024F.
+LATIN_LETTERS, LATIN_NUMBERS = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼½¾"
+LATIN_PATTERN = (SPLIT_PATTERN.replace(r"[^\s\p{L}\p{N}]", rf"[^\s{LATIN_LETTERS}{LATIN_NUMBERS}]")
+                 .replace(r"\p{L}", f"[{LATIN_LETTERS}]").replace(r"\p{N}", f"[{LATIN_NUMBERS}]"))
+#: Characters beyond, and the separators that the two engines class differently.
+NOT_LATIN = re.compile("[\x1c-\x1f\u0250-\U0010ffff]")
+
 LONGEST_ROW = 256        # bytes of a piece that is encoded in a matrix
 ROWS_PER_MATRIX = 20_000
 CACHED_PIECES = 400_000  # distinct pieces a worker remembers before it starts afresh
@@ -85,11 +94,12 @@ class PieceCache:
     """Encodes texts piece by piece and remembers the ids of every distinct piece.
 
     ``encode_pieces`` returns the token ids of new pieces. The memory is bounded: after
-    ``CACHED_PIECES`` pieces a worker starts afresh.
+    ``remembered`` pieces a worker starts afresh.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], list[list[int]]], pattern: str = SPLIT_PATTERN):
-        self.encode_pieces, self.split = encode_pieces, regex.compile(pattern).findall
+    def __init__(self, encode_pieces: Callable[[list[str]], list[list[int]]], pattern: str = SPLIT_PATTERN, remembered: int = CACHED_PIECES):
+        self.remembered, self.encode_pieces, self.split_any = remembered, encode_pieces, regex.compile(pattern).findall
+        self.split_latin = re.compile(LATIN_PATTERN).findall if pattern == SPLIT_PATTERN else self.split_any
         self._forget()
 
     def _forget(self) -> None:
@@ -98,11 +108,11 @@ class PieceCache:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids (unsigned 32-bit) of every text."""
-        if len(self.known) > CACHED_PIECES:
+        if len(self.known) > self.remembered:
             self._forget()
         numbers = []
         for text in texts:
-            pieces = self.split(text)
+            pieces = (self.split_any if NOT_LATIN.search(text) else self.split_latin)(text)
             numbers.append(np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces)))
         if self.known.new:
             self._remember(self.encode_pieces(self.known.new))

@@ -12,6 +12,7 @@ ids are written in the order of their text, rows without id first.
 
 from __future__ import annotations
 
+import os
 import struct
 from collections.abc import Callable, Iterator
 
@@ -25,9 +26,11 @@ from meteolake.llm.files import new_file, stored_file
 from meteolake.llm.shared import written
 
 END_ID = 2
-SHARD_IDS = 4_000_000     # ids gathered before a shard is written
+SHARD_IDS = 1_000_000     # ids gathered before a shard is written
 DOCUMENTS_AT_ONCE = 500   # read from a shard together
-ROUNDS = 6
+WORDS_AT_ONCE = 2_000     # new words that the tokenizer sees as one text
+REMEMBERED = 1_000_000    # distinct pieces a worker keeps the ids of
+ROUNDS = 3
 RULES_PER_ROUND = 2_000
 LEAST_COUNT = 8           # a pair must occur this often to earn a rule
 NO_KEY = -(2**63)         # stands for a missing document id in a file
@@ -44,15 +47,19 @@ def _replace(symbols: np.ndarray, rules: np.ndarray, first: int) -> np.ndarray:
     codes = symbols[:-1].astype(np.int64) << 32 | symbols[1:]
     keys = rules[:, 0].astype(np.int64) << 32 | rules[:, 1]
     order = np.argsort(keys)
-    at = np.minimum(np.searchsorted(keys[order], codes), len(keys) - 1)
-    match = keys[order][at] == codes
-    places = np.flatnonzero(match)
+    slot = lambda pairs: (pairs >> 27 ^ pairs * 0x9E3779B1) & 0xFFFFF
+    possible = np.zeros(1 << 20, bool)      # most pairs have no rule; a small filter finds those that may
+    possible[slot(keys)] = True
+    places = np.flatnonzero(possible[slot(codes)])
+    at = np.minimum(np.searchsorted(keys[order], codes[places]), len(keys) - 1)
+    match = keys[order][at] == codes[places]
+    places, at = places[match], at[match]
     # In a run of overlapping pairs every other one is taken, from the first.
     run_start = np.flatnonzero(np.diff(places, prepend=-2) > 1)
     position = np.arange(len(places)) - np.repeat(run_start, np.diff(np.append(run_start, len(places))))
-    places = places[position % 2 == 0]
+    places, at = places[position % 2 == 0], at[position % 2 == 0]
     out = symbols.copy()
-    out[places] = first + order[at[places]]
+    out[places] = first + order[at]
     keep = np.ones(len(symbols), bool)
     keep[places + 1] = False
     return out[keep]
@@ -97,8 +104,14 @@ def write_shard(out, keys: list[int | None], documents: list[np.ndarray], vocabu
     rules, lengths, symbols = compress(np.concatenate(documents), vocabulary, end_id)
     out.write(struct.pack(HEADER, MAGIC, vocabulary, len(documents), len(rules), len(symbols)))
     out.write(np.array([NO_KEY if k is None else k for k in keys], "<i8").tobytes())
-    for part in (np.array([len(d) for d in documents]), rules.ravel(), lengths, symbols):
+    for part in (np.array([len(d) for d in documents]), rules.ravel(), lengths):
         out.write(part.astype("<u4").tobytes())
+    out.write(symbols.astype(_width(vocabulary + len(rules))).tobytes())
+
+
+def _width(symbols: int) -> str:
+    """Symbols take two bytes where that is enough."""
+    return "<u2" if symbols <= 1 << 16 else "<u4"
 
 
 class Shard:
@@ -110,7 +123,8 @@ class Shard:
             raise ValueError("not a token file")
         self.keys = np.frombuffer(file.read(8 * documents), "<i8")
         read = lambda n: np.frombuffer(file.read(4 * n), "<u4")
-        self.sizes, self.rules, lengths, self.symbols = read(documents), read(2 * rules).reshape(-1, 2), read(rules), read(symbols)
+        self.sizes, self.rules, lengths = read(documents), read(2 * rules).reshape(-1, 2), read(rules)
+        self.symbols = np.frombuffer(file.read(), _width(self.vocabulary + rules)).astype(np.uint32)
         compound = self.symbols >= self.vocabulary
         size = np.ones(symbols, np.int64)
         size[compound] = lengths[self.symbols[compound] - self.vocabulary]
@@ -127,12 +141,31 @@ class Shard:
 
 def library_encoder(definition: str) -> tuple[Callable[[list[str]], list[np.ndarray]], int]:
     """Encode texts with a ``tokenizers`` definition, each distinct piece once; and the vocabulary's size."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"   # Spark runs one task per core already
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True      # their strings in a text are ordinary text
-    pieces = lambda new: [e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-    return PieceCache(pieces).encode, tokenizer.get_vocab_size()
+    size_of = np.zeros(tokenizer.get_vocab_size(), np.int64)    # in bytes: one character of a token's name each
+    for token, i in tokenizer.get_vocab().items():
+        size_of[i] = len(token)
+
+    def encode_pieces(new: list[str]) -> list[list[int]]:
+        encoded: list = [None] * len(new)
+        words = [i for i, piece in enumerate(new) if piece[0] == " " and piece[1:].isalpha()]
+        for at in range(0, len(words), WORDS_AT_ONCE):          # words with their space in front split again as they were
+            part = words[at : at + WORDS_AT_ONCE]
+            ids = np.array(tokenizer.encode_batch_fast(["".join(new[i] for i in part)], add_special_tokens=False)[0].ids)
+            ends = np.searchsorted(np.cumsum(size_of[ids]), np.cumsum([len(new[i].encode()) for i in part])) + 1
+            flat, start = ids.tolist(), 0
+            for i, end in zip(part, ends.tolist(), strict=True):
+                encoded[i], start = flat[start:end], end
+        others = [i for i, ids in enumerate(encoded) if ids is None]
+        for i, e in zip(others, tokenizer.encode_batch_fast([new[i] for i in others], add_special_tokens=False), strict=True):
+            encoded[i] = e.ids
+        return encoded
+
+    return PieceCache(encode_pieces, remembered=REMEMBERED).encode, tokenizer.get_vocab_size()
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, *, key: str = "doc_id", text: str = "text",
@@ -190,4 +223,5 @@ def read_token_files(shards: DataFrame) -> DataFrame:
                         "doc_id": pd.arrays.IntegerArray(keys.copy(), keys == NO_KEY),
                         "start": base + start, "ids": [ids[a:b].tobytes() for a, b in zip(start - start[0], stop - start[0], strict=True)]})
 
-    return placed.repartition("shard").mapInPandas(read, "doc_id long, start long, ids binary")
+    readers = int(shards.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return placed.repartition(readers, "shard").mapInPandas(read, "doc_id long, start long, ids binary")
