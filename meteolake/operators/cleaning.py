@@ -93,11 +93,11 @@ def spread(df: DataFrame) -> DataFrame:
 
     A landed input stored as a few large row groups yields fewer scan tasks than the
     cluster has cores; only then are its rows dealt round-robin across the cores. A
-    large input already scans in many splits and passes through unchanged. A stream's
-    micro-batch is a few landed files, so streamed rows are always dealt across cores.
+    large input already scans in many splits and passes through unchanged, and so do the
+    micro-batches of a stream.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() < cores:
+    if not df.isStreaming and df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 

@@ -1,8 +1,6 @@
 """Dashboard measures over the latest view, optionally sliced by grouping columns.
 
-"Latest" measures use one exact instant T: the newest observation of the measure in
-the slice. Each measure is a grouped aggregate; the instants are joined back on the
-grouping key, so slices never meet in one task unless they share a key.
+"Latest" measures use one exact instant: the newest observation of the measure in the slice.
 """
 
 from __future__ import annotations
@@ -16,43 +14,35 @@ KPI_COLUMNS = (
 )
 
 
-def exact_mean(value: Column) -> Column:
-    """Mean of the non-NULL decimals as a double, summed exactly; NULL when none."""
-    return F.try_divide(F.sum(value), F.count(value)).cast("double")
-
-
 def dashboard_measures(view: DataFrame, group_cols=()) -> DataFrame:
-    """The six headline measures per group of ``group_cols`` (one row when empty)."""
-    keys = list(group_cols) or ["_all"]
-    v = view if group_cols else view.withColumn("_all", F.lit(0))
-    is_temp = F.col("parameter") == "temperature"
-    is_rain = F.col("parameter") == "rainfall"
-    active = F.col("station_status") == "Active"
-    per_group = v.groupBy(*keys).agg(
-        F.max(F.when(is_temp, F.col("observed_at"))).alias("_t_temp"),
-        F.max(F.when(is_rain, F.col("observed_at"))).alias("_t_rain"),
-        F.count_distinct(F.when(is_temp & active, F.col("site_id"))).alias("active_stations"),
-        F.count_distinct(F.when(is_temp & ~active, F.col("site_id"))).alias("offline_stations"),
-        F.max(F.when(is_temp, F.col("observed_at_manila"))).alias("max_observation_time"),
-    )
-    at_temp = is_temp & (F.col("observed_at") == F.col("_t_temp"))
-    at_rain = is_rain & (F.col("observed_at") == F.col("_t_rain"))
-    newest = (
-        v.join(per_group.select(*keys, "_t_temp", "_t_rain"), keys)
-        .where(at_temp | at_rain)
-        .groupBy(*keys)
-        .agg(
-            exact_mean(F.when(at_temp, F.col("value"))).alias("latest_temperature"),
-            F.min_by(
-                F.when(at_temp, F.col("site_name")),
-                F.when(at_temp, F.struct(F.col("value").isNull(), -F.col("value"),
-                                         F.lower(F.col("site_name")), F.col("site_name"))),
-            ).alias("hottest_location"),
-            exact_mean(F.when(at_rain, F.col("value"))).alias("latest_rainfall"),
-        )
-    )
-    out = per_group.join(newest, keys, "left").select(*([] if not group_cols else keys), *KPI_COLUMNS)
-    return out
+    """The six headline measures per group of ``group_cols``; without groups always one row.
+
+    Readings are first summed up per measure and instant, then the newest instant of each
+    measure is picked, so the view is read once and nothing is joined.
+    """
+    keys = list(group_cols)
+    name, value = F.col("site_name"), F.col("value")
+    per_station = view.where(F.col("parameter").isin("temperature", "rainfall")).groupBy(
+        *keys, "parameter", "observed_at", "site_id", (F.col("station_status") == "Active").alias("active")).agg(
+        F.sum("value").alias("total"), F.count("value").alias("n"), F.max("observed_at_manila").alias("wall"),
+        F.min(F.struct(value.isNull().alias("missing"), (-value).alias("order"), F.lower(name).alias("lower"), name.alias("name"))).alias("hottest"))
+    per_instant = per_station.groupBy(*keys, "parameter", "observed_at").agg(
+        F.try_divide(F.sum("total"), F.sum("n")).cast("double").alias("mean"), F.min("hottest")["name"].alias("hottest"), F.max("wall").alias("wall"),
+        F.count_if("active").alias("active"), F.count_if(~F.col("active")).alias("offline"))
+
+    def of(parameter: str, column: str) -> Column:
+        return F.when(F.col("parameter") == parameter, F.col(column))
+
+    def newest(parameter: str, column: str) -> Column:
+        return F.max_by(F.col(column), of(parameter, "observed_at"))
+
+    return per_instant.groupBy(*keys).agg(
+        newest("temperature", "mean").alias("latest_temperature"),
+        F.coalesce(F.sum(of("temperature", "active")), F.lit(0)).alias("active_stations"),
+        F.coalesce(F.sum(of("temperature", "offline")), F.lit(0)).alias("offline_stations"),
+        newest("temperature", "hottest").alias("hottest_location"),
+        F.max(of("temperature", "wall")).alias("max_observation_time"),
+        newest("rainfall", "mean").alias("latest_rainfall"))
 
 
 def status_board(view: DataFrame) -> DataFrame:

@@ -16,10 +16,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = CATALOG_ROW_LIMIT) -> Data
         return F.broadcast(df)
     return df
 
-
-def collect_small(df: DataFrame, max_rows: int = CATALOG_ROW_LIMIT) -> list:
-    """Rows of a table that must be small (a catalog), refusing one that is not."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"expected at most {max_rows} rows, found more")
-    return rows

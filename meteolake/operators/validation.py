@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from meteolake import settings
 from meteolake.operators.dedupe import distinct_elements
-from meteolake.operators.small import broadcast_if_small
 from meteolake.schemas import WAREHOUSE
 
 VALUE_COLUMNS = ("value", "avg_value", "min_value", "max_value")
@@ -80,7 +79,7 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
 def orphan_counts(children: dict[str, DataFrame], stations: DataFrame, parameters: DataFrame) -> DataFrame:
     """Per child table, rows naming an unknown station and rows naming an unknown measure."""
     station_ids = stations.select("site_id").distinct()
-    codes = broadcast_if_small(parameters.select(F.col("parameter_code").alias("parameter")).distinct())
+    codes = parameters.select(F.col("parameter_code").alias("parameter")).distinct()
     parts = []
     for child, df in children.items():
         slim = df.select("site_id", "parameter")

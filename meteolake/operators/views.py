@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from meteolake.functions.status import station_status
 from meteolake.functions.times import to_station_wall
-from meteolake.operators.small import broadcast_if_small, collect_small
 
 LATEST_VIEW_COLUMNS = (
     "site_id", "site_name", "latitude", "longitude", "region", "parameter", "parameter_name",
@@ -25,15 +24,11 @@ def unit_or_default(unit, default_unit):
 def station_measure_grid(stations: DataFrame, parameters: DataFrame) -> DataFrame:
     """Every station paired with every measure code.
 
-    The measure catalog is checked to be small and inlined as a literal array that each
-    station row explodes, so the grid is built map-side without a join.
+    The measure catalog becomes one array (a scalar subquery) that every station row
+    explodes, so the grid is built where the stations are, whatever the catalog's length.
     """
-    codes = collect_small(parameters.select("parameter_code", "display_name", "default_unit"))
-    catalog = F.array(*[
-        F.struct(F.lit(r.parameter_code).alias("parameter"), F.lit(r.display_name).alias("parameter_name"),
-                 F.lit(r.default_unit).alias("default_unit"))
-        for r in codes
-    ]) if codes else F.array().cast("array<struct<parameter:string,parameter_name:string,default_unit:string>>")
+    catalog = parameters.agg(F.collect_list(F.struct(
+        F.col("parameter_code").alias("parameter"), F.col("display_name").alias("parameter_name"), "default_unit"))).scalar()
     return stations.select("*", F.explode(catalog).alias("m")).select(
         *stations.columns, "m.parameter", "m.parameter_name", "m.default_unit"
     )
@@ -66,14 +61,14 @@ def snapshot_status(latest: DataFrame, as_of: datetime) -> DataFrame:
 
 def snapshot_units(latest: DataFrame, parameters: DataFrame) -> DataFrame:
     """Each snapshot entry's unit, or its measure's default unit when none was recorded."""
-    defaults = broadcast_if_small(parameters.select(
+    defaults = (parameters.select(
         F.col("parameter_code").alias("parameter"), "default_unit"))
     return latest.join(defaults, "parameter", "left").select(
         "site_id", "parameter", unit_or_default(F.col("unit"), F.col("default_unit")).alias("unit"))
 
 
 def _rollup_view(rollup: DataFrame, stations: DataFrame, parameters: DataFrame) -> DataFrame:
-    names = broadcast_if_small(parameters.select(
+    names = (parameters.select(
         F.col("parameter_code").alias("parameter"), F.col("display_name").alias("parameter_name"),
         F.col("default_unit").alias("unit")))
     return (rollup.join(stations.select("site_id", "site_name", "latitude", "longitude"), "site_id")

@@ -1 +1 @@
-"""End-to-end jobs built from the operators: transform, load, dashboard, replays."""
+"""End-to-end jobs built from the operators: transform, load, dashboard."""

@@ -635,25 +635,6 @@ def stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(appended).select(*FACT_KEY, "value", "unit", "ingested_at")
 
 
-# -- replays of every landed poll as its own scheduled load -----------------------------
-
-def erosion_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final buckets of an unsealed replay of every poll: how retention erodes rollups."""
-    from meteolake.plans.replay import rollup_buckets
-    _setup(spark)
-    return rollup_buckets(read_snapshot(spark, data_dir, "raw_reading"), read_snapshot(spark, data_dir, "fact_telemetry"))
-
-
-def backfill_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run audit of replaying every poll as its own scheduled load at its landing time."""
-    from meteolake.plans.replay import replay_audit
-    _setup(spark)
-    t = _stored(spark, data_dir, "fact_telemetry", "agg_hourly", "agg_daily", "etl_run")
-    first = (t["etl_run"].agg(F.max("run_id")).first()[0] or 0) + 1
-    return replay_audit(read_snapshot(spark, data_dir, "raw_reading"), t["fact_telemetry"], t["agg_hourly"],
-                        t["agg_daily"], first)
-
-
 def reject_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected landed readings per poll, requested measure and reason."""
     _setup(spark)

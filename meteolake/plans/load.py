@@ -44,7 +44,7 @@ def load_batch(wh: Warehouse, batch: CleanBatch, as_of: datetime, run_id: int |
     cleaned = batch.cleaned
     if strict:
         gate = poll_gate(cleaned)
-        blocked = gate.where(~F.col("proceed")).limit(1).count()
+        blocked = gate.where(~F.col("proceed")).count()
         rejected = cleaned.where(F.col("reject_reason").isNotNull()).limit(1).count()
         if blocked or rejected:
             raise LoadAborted(f"run {run_id}: {blocked} blocked poll(s), rejected rows present: {bool(rejected)}")

@@ -34,8 +34,11 @@ def _falsy(value: Column) -> Column:
 
 def check_envelopes(envelopes: DataFrame) -> DataFrame:
     """Add ``doc`` (parsed body), ``ok`` and ``reason`` (first failing check) to envelopes."""
+    envelopes.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body = F.col("body")
-    doc = F.try_parse_json(body)
+    # As the only element of a list: text after the document is then an error, too.
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    doc = F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
     success = _field(F.col("doc"), "success")
     data = _field(F.col("doc"), "data")
     reason = (
@@ -54,6 +57,10 @@ def check_envelopes(envelopes: DataFrame) -> DataFrame:
 _FIELDS_SCHEMA = "struct<" + ",".join(f"{name}:string" for name in READING_FIELDS) + ">"
 
 
+#: What precedes a number outside of strings, and the number: quoted, it keeps its literal text.
+_NUMBERS = r'\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
 def explode_envelopes(checked: DataFrame) -> DataFrame:
     """One row per element of ``data`` of accepted envelopes, with its 0-based position.
 
@@ -63,7 +70,7 @@ def explode_envelopes(checked: DataFrame) -> DataFrame:
     variant keeps that distinction; the text comes from a string-typed JSON read).
     """
     variants = F.try_variant_get(F.col("doc"), "$.data", "array<variant>")
-    texts = F.from_json(F.col("body"), "struct<data:array<string>>").getField("data")
+    texts = F.from_json(F.regexp_replace("body", _NUMBERS, '$1"$2"'), "struct<data:array<string>>").getField("data")
     # Rejected files explode to no rows; a filter here would parse every body twice.
     pairs = F.when(F.col("ok"), F.zip_with(variants, texts, lambda v, t: F.struct(v.alias("v"), t.alias("t"))))
     elements = checked.select(

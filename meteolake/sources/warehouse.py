@@ -93,16 +93,11 @@ class Warehouse:
             df = df.withColumn(part, utc_date(F.col(_PARTITION_SOURCE[part])))
         return df
 
-    def _spread_dates(self, df: DataFrame, part: str) -> DataFrame:
-        """Give a small input one writer per core, each writing a contiguous run of dates.
-
-        An input read from a few files would otherwise write every date partition from
-        one task. A large input already arrives in many tasks and is written as it is.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            return df.repartitionByRange(cores, part)
-        return df
+    def _by_date(self, name: str, df: DataFrame) -> DataFrame:
+        """Arrange rows by date and key, so that each date is written by few tasks at any size."""
+        order = [self.partition_column(name), *schemas.WAREHOUSE[name][1]]
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
 
     def write(self, name: str, df: DataFrame) -> None:
         """Replace the whole table. ``df`` must not read the table itself (checkpoint it)."""
@@ -111,9 +106,7 @@ class Warehouse:
         if part is None:
             out.write.mode("overwrite").parquet(self.path(name))
             return
-        out = self._spread_dates(out, part)
-        (out.sortWithinPartitions(part, *schemas.WAREHOUSE[name][1])
-            .write.mode("overwrite").option("partitionOverwriteMode", "static")
+        (self._by_date(name, out).write.mode("overwrite").option("partitionOverwriteMode", "static")
             .partitionBy(part).parquet(self.path(name)))
 
     def replace_partitions(self, name: str, df: DataFrame) -> None:
@@ -123,16 +116,16 @@ class Warehouse:
             self.write(name, df)
             return
         out = self._with_partition(name, df)
-        (out.sortWithinPartitions(part, *schemas.WAREHOUSE[name][1])
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (self._by_date(name, out).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy(part).parquet(self.path(name)))
 
     def append(self, name: str, df: DataFrame) -> None:
         part = self.partition_column(name)
-        writer = self._with_partition(name, df).write.mode("append")
-        if part is not None:
-            writer = writer.partitionBy(part)
-        writer.parquet(self.path(name))
+        out = self._with_partition(name, df)
+        if part is None:
+            out.write.mode("append").parquet(self.path(name))
+        else:
+            self._by_date(name, out).write.mode("append").partitionBy(part).parquet(self.path(name))
 
     def partitions(self, name: str) -> list[str]:
         """Partition values present on storage for a partitioned table."""
@@ -149,12 +142,19 @@ class Warehouse:
         )
 
     def drop_partitions(self, name: str, values: list[str]) -> None:
-        """Remove whole expired date partitions of a table this warehouse wrote."""
+        """Empty whole expired date partitions.
+
+        Folders that this object wrote are removed. Those of earlier runs are overwritten
+        with no rows, unless they are empty already.
+        """
         part = self.partition_column(name)
         jvm, fs = self._fs()
         for value in values:
             if (name, value) not in self._written and (name, "*") not in self._written:
-                raise PermissionError(f"{name} partition {value} was not written by this warehouse")
+                old = self.read_partitions(name, [value])
+                if not old.isEmpty():
+                    self.spark.createDataFrame([], old.schema).write.mode("overwrite").parquet(f"{self.path(name)}/{part}={value}")
+                continue
             fs.delete(jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/{part}={value}"), True)
 
     def mark_written(self, name: str, value: str = "*") -> None:

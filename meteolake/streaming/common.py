@@ -52,14 +52,16 @@ class KeyedTable:
         # Dynamic partition overwrites leave no _SUCCESS marker at the table root.
         return path_exists(self.spark, self.path)
 
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+    def read(self, schema=None) -> DataFrame:
+        """The table; with a declared ``schema`` a folder left by an interrupted first write is an empty table."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.path)
 
     def upsert(self, rows: DataFrame) -> None:
         rows = rows.withColumn(self.date_col, self.date_of)
         if self.exists():
-            dates = F.broadcast(rows.select(self.date_col).distinct())
-            current = self.read().join(dates, self.date_col, "left_semi")
+            dates = rows.select(self.date_col).distinct()
+            current = self.read(rows.schema).join(dates, self.date_col, "left_semi")
             kept = current.join(rows.select(*self.keys), self.keys, "left_anti")
             rows = kept.unionByName(rows.select(*kept.columns))
             rows = rows.checkpoint(eager=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meteolake.operators.cleaning import spread
 from meteolake.plans import maintenance
 from meteolake.plans.envelope_load import EnvelopeBatch, clean_elements
-from meteolake.plans.load import load_batch
+from meteolake.plans.load import load_batch, next_run_id
 from meteolake.plans.transform import batch_from_cleaned
 from meteolake.session import path_exists, shared_dir
 from meteolake.sources.envelopes import check_envelopes, explode_envelopes
@@ -48,6 +48,10 @@ def run_quarantine_stream(spark: SparkSession, source: DataFrame, root: str) ->
     return path
 
 
+#: Keys of appended facts, as kept per micro-batch.
+APPENDED = "site_id bigint, observed_at timestamp, parameter string, batch bigint"
+
+
 class StreamLoader:
     """Loads each micro-batch of landed response files into a warehouse.
 
@@ -67,9 +71,16 @@ class StreamLoader:
         """Keys appended by earlier micro-batches of this stream."""
         if not path_exists(spark, self.appended):
             return None
-        return (spark.read.parquet(self.appended).where(F.col("batch") != batch_id)
+        return (spark.read.schema(APPENDED).parquet(self.appended).where(F.col("batch") != batch_id)
                 .select("site_id", "observed_at", "parameter"))
 
+    def _run_id(self, spark, batch_id: int) -> int:
+        """The batch's run id, chosen once: a replay of the batch is the same run."""
+        path = f"{self.root}/_runs/{batch_id}"
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            spark.createDataFrame([(next_run_id(self.wh),)], "run_id bigint").write.mode("overwrite").parquet(path)
+        return spark.read.schema("run_id bigint").parquet(path).first()[0]
+
     def __call__(self, envelopes: DataFrame, batch_id: int) -> None:
         spark = envelopes.sparkSession
         if path_exists(spark, f"{self.root}/_batches/{batch_id}"):
@@ -84,10 +95,12 @@ class StreamLoader:
             if seen is not None:
                 facts = facts.join(seen, ["site_id", "observed_at", "parameter"], "left_anti")
             stored = self.wh.read("fact_telemetry").select("site_id", "observed_at", "parameter")
-            facts.join(stored, ["site_id", "observed_at", "parameter"], "left_anti").write.parquet(folder)
+            facts.join(stored, ["site_id", "observed_at", "parameter"], "left_anti").write.mode("overwrite").parquet(folder)
         batch.quarantine.write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={batch_id}")
         batch.batch.facts = spark.read.parquet(folder)
-        load_batch(self.wh, batch.batch, self.as_of)
+        run_id = self._run_id(spark, batch_id)
+        if self.wh.read("etl_run").where(F.col("run_id") == run_id).isEmpty():
+            load_batch(self.wh, batch.batch, self.as_of, run_id)
         spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("overwrite").parquet(
             f"{self.root}/_batches/{batch_id}")
 

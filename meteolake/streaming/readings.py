@@ -19,15 +19,12 @@ from pyspark.sql import functions as F
 from meteolake.functions.times import hour_start, station_day, utc_date
 from meteolake.operators.cleaning import as_facts
 from meteolake.operators.rollups import bucket_stats
-from meteolake.operators.small import broadcast_if_small
 from meteolake.plans.transform import clean_raw_readings
 from meteolake.session import shared_dir
 from meteolake.streaming.common import KeyedTable, run_to_end
 
 FACT_KEY = ["site_id", "observed_at", "parameter"]
 DEDUPE_WATERMARK = "48 hours"
-# Touched buckets of one micro-batch are broadcast up to this many rows.
-TOUCHED_BROADCAST_ROWS = 1_000_000
 
 
 def valid_readings(raw_stream: DataFrame) -> DataFrame:
@@ -93,8 +90,7 @@ class ReadingTables:
         wanted = {"hourly": (self.hourly, "hour_start", hour_start(F.col("observed_at"))),
                   "daily": (self.daily, "day_local", station_day(F.col("observed_at")))}
         for table, bucket, bucket_of in (wanted[name] for name in self.rollups):
-            touched = broadcast_if_small(
-                updates.select("site_id", "parameter", bucket_of.alias(bucket)).distinct(), TOUCHED_BROADCAST_ROWS)
+            touched = updates.select("site_id", "parameter", bucket_of.alias(bucket)).distinct()
             rows = kept.withColumn(bucket, bucket_of).join(touched, ["site_id", "parameter", bucket], "left_semi")
             table.upsert(bucket_stats(rows, bucket))
 

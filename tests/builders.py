@@ -14,8 +14,8 @@ from meteolake import schemas
 UTC = timezone.utc
 
 
-def reading(poll_id=1, requested="temperature", seq=0, site_id="98", site_name="Alder Creek", lat="14.5",
-            lon="121.0", parameter=None, unit="°C", observed_at="2026-08-10 21:20:00", value="26.12",
+def reading(poll_id=1, requested="temperature", seq=0, site_id="412", site_name="Heron Flat", lat="14.5",
+            lon="121.0", parameter=None, unit="°C", observed_at="2026-08-10 20:35:00", value="24.75",
             landed_at=None):
     """One landed reading; ``parameter`` defaults to the requested name."""
     return (poll_id, requested, seq, landed_at or datetime(2026, 8, 10, 13, 30, tzinfo=UTC), site_id, site_name,
@@ -30,19 +30,14 @@ def empty(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], schemas.WAREHOUSE[name][0])
 
 
-def reference_fixture(spark: SparkSession) -> DataFrame:
-    """Seven readings of three stations, shaped like the feed's own sample responses:
-    rainfall, temperature and wind direction, Manila evening of 2026-08-10.
-    Station 5003's name sorts before station 5001's."""
-    rows = [
-        reading(1, "rainfall", 0, "98", "Alder Creek", unit="mm", observed_at="2026-08-10 21:20:00", value="0"),
-        reading(1, "rainfall", 1, "5001", "Marsh Point", unit="mm", observed_at="2026-08-10 22:30:00", value="23.5"),
-        reading(1, "temperature", 0, "98", "Alder Creek", observed_at="2026-08-10 21:20:00", value="26.12"),
-        reading(1, "temperature", 1, "5001", "Marsh Point", observed_at="2026-08-10 22:30:00", value="0"),
-        reading(1, "temperature", 2, "5003", "  Beacon Hill  ", observed_at="2026-08-10 22:30:00", value="0.0"),
-        reading(1, "wind-direction", 0, "98", "Alder Creek", unit="°", observed_at="2026-08-10 21:20:00",
-                value="WNW (303.1°)"),
-        reading(1, "wind-direction", 1, "5003", "  Beacon Hill  ", unit="°", observed_at="2026-08-10 22:40:00",
-                value="N (0°)"),
-    ]
-    return raw(spark, *rows)
+def mixed_readings(spark: SparkSession) -> DataFrame:
+    """One made-up poll: three stations, four measures, sensor faults and an untidy name."""
+    at = "2026-03-02 06:05:00"
+    return raw(
+        spark,
+        reading(4, "humidity", 0, "210", "Quarry Road", unit="%", observed_at=at, value="71"),
+        reading(4, "humidity", 1, "305", " Larch Hut ", unit="%", observed_at=at, value="0"),
+        reading(4, "pressure", 0, "305", " Larch Hut ", unit="MSLP", observed_at=at, value="-1"),
+        reading(4, "temperature", 0, "77", "Dune Gate", observed_at="2026-03-02 06:10:00", value="18.25"),
+        reading(4, "wind-direction", 0, "77", "Dune Gate", unit="°", observed_at=at, value="SE (131.5°)"),
+    )

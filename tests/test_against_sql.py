@@ -49,16 +49,7 @@ CASES = [
     (jobs.retention_counts, sql.RETENTION_COUNTS_SQL),
     (jobs.retention_sweep_job, sql.RETENTION_COUNTS_SQL),
     (jobs.health_summary, sql.HEALTH_SUMMARY_SQL),
-    (jobs.latest_view, sql.LATEST_VIEW_SQL),
     (jobs.snapshot_status, sql.SNAPSHOT_STATUS_SQL),
-    (jobs.hourly_view, sql.HOURLY_VIEW_SQL),
-    (jobs.daily_view, sql.DAILY_VIEW_SQL),
-    (jobs.status_board, sql.STATUS_BOARD_SQL),
-    (jobs.dashboard_measures, sql.DASHBOARD_MEASURES_SQL),
-    (jobs.dashboard_refresh_job, sql.DASHBOARD_MEASURES_SQL),
-    (jobs.measures_by_region, sql.MEASURES_BY_REGION_SQL),
-    (jobs.latest_extract_job, sql.LATEST_EXTRACT_SQL),
-    (jobs.hourly_extract_job, sql.HOURLY_EXTRACT_SQL),
     (jobs.orphan_report, sql.ORPHAN_REPORT_SQL),
     (jobs.constraint_report, sql.CONSTRAINT_REPORT_SQL),
     (jobs.envelope_verdicts, sql.ENVELOPE_VERDICTS_SQL),

@@ -8,7 +8,7 @@ import pytest
 
 from meteolake.operators.selection import parse_measure_list
 from meteolake.plans.transform import clean_raw_readings, transform_readings
-from tests.builders import raw, reading, reference_fixture
+from tests.builders import mixed_readings, raw, reading
 
 AS_OF = datetime(2026, 8, 10, 15, 0)
 
@@ -32,41 +32,35 @@ def test_measure_list_defaults_and_split():
         parse_measure_list("temperature;drop")
 
 
-def test_reference_fixture(spark):
-    out = {(r.site_id, r.parameter): r for r in transform_readings(reference_fixture(spark), AS_OF).facts.collect()}
-    assert len(out) == 7
-    assert float(out[(98, "rainfall")].value) == 0.0
-    assert float(out[(5001, "rainfall")].value) == 23.5
-    assert float(out[(98, "temperature")].value) == 26.12
-    assert out[(5001, "temperature")].value is None
-    assert out[(5003, "temperature")].value is None
-    assert float(out[(98, "wind-direction")].value) == 303.1
-    assert float(out[(5003, "wind-direction")].value) == 0.0
-    assert out[(98, "temperature")].observed_at == datetime(2026, 8, 10, 13, 20)
-    assert out[(5003, "wind-direction")].observed_at == datetime(2026, 8, 10, 14, 40)
+def test_a_poll_of_mixed_readings(spark):
+    out = {(r.site_id, r.parameter): r for r in transform_readings(mixed_readings(spark), AS_OF).facts.collect()}
+    values = {key: None if r.value is None else float(r.value) for key, r in out.items()}
+    assert values == {(210, "humidity"): 71.0, (305, "humidity"): None, (305, "pressure"): None,
+                      (77, "temperature"): 18.25, (77, "wind-direction"): 131.5}
+    assert out[(77, "temperature")].observed_at == datetime(2026, 3, 1, 22, 10)
 
 
 def test_station_names_are_stripped(spark):
-    stations = {r.site_id: r.site_name for r in transform_readings(reference_fixture(spark), AS_OF)
+    stations = {r.site_id: r.site_name for r in transform_readings(mixed_readings(spark), AS_OF)
                 .stations.collect()}
-    assert stations[5003] == "Beacon Hill"
+    assert stations[305] == "Larch Hut"
     # Unicode white space, tabs and the ideographic space are stripped too; inner spacing stays.
     rows = cleaned(spark, reading(site_name="\t　Old  Mill  "))
     assert rows[0].c_site_name == "Old  Mill"
 
 
 def test_last_element_of_a_poll_wins_even_when_later(spark):
-    base = reading(seq=0, value="26.12")
+    base = reading(seq=0, value="24.75")
     dup = reading(seq=1, value="99.9")
     out = facts(spark, base, dup)
     assert [float(r.value) for r in out.values()] == [99.9]
 
 
 def test_earliest_poll_wins_across_polls(spark):
-    first = reading(poll_id=1, seq=0, value="26.12")
+    first = reading(poll_id=1, seq=0, value="24.75")
     resent = reading(poll_id=2, seq=0, value="27.5")
     out = facts(spark, resent, first)
-    assert [float(r.value) for r in out.values()] == [26.12]
+    assert [float(r.value) for r in out.values()] == [24.75]
 
 
 def test_null_value_of_the_last_element_still_wins(spark):
@@ -132,11 +126,11 @@ def test_rounding_and_overflow(spark):
 
 def test_times_and_days(spark):
     rows = cleaned(spark,
-                   reading(seq=0, observed_at="2026-08-10 21:20:00"),
+                   reading(seq=0, observed_at="2026-08-10 20:35:00"),
                    reading(seq=1, observed_at="2026-2-3 1:2:3"),
                    reading(seq=2, observed_at="2026-02-30 00:00:00"),
-                   reading(seq=3, observed_at="2026-08-10T21:20:00"))
-    assert rows[0].c_observed_at == datetime(2026, 8, 10, 13, 20)
+                   reading(seq=3, observed_at="2026-08-10T20:35:00"))
+    assert rows[0].c_observed_at == datetime(2026, 8, 10, 12, 35)
     assert rows[1].c_observed_at == datetime(2026, 2, 2, 17, 2, 3)
     assert [r.reject_reason for r in rows] == [None, None, "bad_time", "bad_time"]
 
@@ -176,7 +170,7 @@ def test_station_takes_the_newest_poll(spark):
 
 
 def test_plans_have_no_python_udfs(spark):
-    plan = transform_readings(reference_fixture(spark), AS_OF).facts._jdf.queryExecution().executedPlan().toString()
+    plan = transform_readings(mixed_readings(spark), AS_OF).facts._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 

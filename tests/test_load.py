@@ -27,12 +27,11 @@ def wh(spark):
     w = Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir=tempfile.gettempdir()))
     for name in schemas.WAREHOUSE:
         w.write(name, empty(spark, name))
-        w.mark_written(name)
     maintenance.seed_measures(w)
     return w
 
 
-def temp_reading(at: datetime, value: str, poll_id=1, seq=0, site_id="98", name="Alder Creek"):
+def temp_reading(at: datetime, value: str, poll_id=1, seq=0, site_id="412", name="Heron Flat"):
     return reading(poll_id=poll_id, seq=seq, site_id=site_id, site_name=name, observed_at=manila(at), value=value)
 
 
@@ -107,17 +106,17 @@ def test_three_day_old_reading_into_an_empty_warehouse(spark, wh):
 
 def test_rows_on_each_retention_cutoff_are_kept(spark, wh):
     as_of = DAY + timedelta(hours=12)
-    facts = spark.createDataFrame([(1, 98, as_of - timedelta(hours=48), "temperature", None, "°C", as_of),
-                                   (2, 98, as_of - timedelta(hours=48, seconds=1), "temperature", None, "°C", as_of)],
+    facts = spark.createDataFrame([(1, 412, as_of - timedelta(hours=48), "temperature", None, "°C", as_of),
+                                   (2, 412, as_of - timedelta(hours=48, seconds=1), "temperature", None, "°C", as_of)],
                                   schemas.FACT_TELEMETRY)
     wh.write("fact_telemetry", facts)
-    hourly = spark.createDataFrame([(98, "temperature", as_of - timedelta(days=30), None, None, None, 0),
-                                    (98, "temperature", as_of - timedelta(days=31), None, None, None, 0)],
+    hourly = spark.createDataFrame([(412, "temperature", as_of - timedelta(days=30), None, None, None, 0),
+                                    (412, "temperature", as_of - timedelta(days=31), None, None, None, 0)],
                                    schemas.AGG_HOURLY)
     wh.write("agg_hourly", hourly)
     cut = as_of.date() - timedelta(days=365)
-    daily = spark.createDataFrame([(98, "temperature", cut, None, None, None, 0),
-                                   (98, "temperature", cut - timedelta(days=1), None, None, None, 0)],
+    daily = spark.createDataFrame([(412, "temperature", cut, None, None, None, 0),
+                                   (412, "temperature", cut - timedelta(days=1), None, None, None, 0)],
                                   schemas.AGG_DAILY)
     wh.write("agg_daily", daily)
     expired = maintenance.expire(wh, as_of)
@@ -148,7 +147,7 @@ def test_strict_load_aborts_before_any_write(spark, wh):
 
 def test_station_cascade_removes_everything_of_a_station(spark, wh):
     at = DAY + timedelta(hours=10)
-    load_cycle(wh, raw(spark, temp_reading(at, "26.1", site_id="98"), temp_reading(at, "25.1", seq=1, site_id="97")),
+    load_cycle(wh, raw(spark, temp_reading(at, "26.1", site_id="412"), temp_reading(at, "25.1", seq=1, site_id="97")),
                at + timedelta(minutes=15))
     counts = {r.table_name: (r.rows_removed, r.rows_kept)
               for r in maintenance.cascade_remove(wh, spark.createDataFrame([(97,)], "site_id bigint")).collect()}

@@ -23,15 +23,15 @@ def scenario():
     polls = {1: START, 2: START + timedelta(hours=20), 3: START + timedelta(days=1, hours=12),
              4: START + timedelta(days=2, hours=6), 5: START + timedelta(days=3, hours=1)}
     sends = [  # (poll, site, observed, value)
-        (1, "98", START - timedelta(hours=1), "10"), (1, "98", START - timedelta(minutes=30), "20"),
+        (1, "412", START - timedelta(hours=1), "10"), (1, "412", START - timedelta(minutes=30), "20"),
         (1, "97", START - timedelta(hours=3), "5"),
-        (2, "98", START - timedelta(minutes=30), "99"),          # resend: the first value stays
-        (2, "98", START + timedelta(hours=19, minutes=10), "30"),
+        (2, "412", START - timedelta(minutes=30), "99"),          # resend: the first value stays
+        (2, "412", START + timedelta(hours=19, minutes=10), "30"),
         (3, "97", START + timedelta(hours=19, minutes=40), "0"),  # a fault: NULL value, still a reading
-        (3, "98", START + timedelta(days=1, hours=11), "40"),
-        (4, "98", START - timedelta(hours=2), "7"),              # arrives late
+        (3, "412", START + timedelta(days=1, hours=11), "40"),
+        (4, "412", START - timedelta(hours=2), "7"),              # arrives late
         (4, "97", START + timedelta(days=2, hours=5), "12"),
-        (5, "98", START + timedelta(days=3), "50"),
+        (5, "412", START + timedelta(days=3), "50"),
     ]
     rows = [reading(poll_id=p, seq=i, site_id=site, observed_at=manila(obs), value=v, landed_at=polls[p])
             for i, (p, site, obs, v) in enumerate(sends)]
