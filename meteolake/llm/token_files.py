@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import struct
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -139,8 +140,12 @@ class Shard:
         return expand(self.symbols[first : last + 1], self.rules, self.vocabulary)[start - before : stop - before]
 
 
+@lru_cache(maxsize=1)
 def library_encoder(definition: str) -> tuple[Callable[[list[str]], list[np.ndarray]], int]:
-    """Encode texts with a ``tokenizers`` definition, each distinct piece once; and the vocabulary's size."""
+    """Encode texts with a ``tokenizers`` definition, each distinct piece once; and the vocabulary's size.
+
+    A Python worker keeps the encoder, so its next task starts with the pieces already known.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"   # Spark runs one task per core already
     from tokenizers import Tokenizer
 
