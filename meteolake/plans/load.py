@@ -4,6 +4,7 @@ Order: clean and validate (before any write), quarantine rejects, upsert station
 append new facts, refresh the snapshot, merge hourly and daily rollups, apply
 retention, and append the audit row last. Every step is idempotent, so replaying the
 same batch at the same instant inserts nothing and leaves the data tables unchanged.
+Tables that the warehouse lacks are created first.
 """
 
 from __future__ import annotations
@@ -24,8 +25,12 @@ LOAD_COLUMNS = ("poll_id", "requested", "seq", "measure", "rank", "arrival", "c_
                 "c_latitude", "c_longitude", "c_observed_at", "c_value_clean", "c_unit", "reject_reason")
 
 
+#: Reject reasons that a strict load does not skip: unreadable ids and times, and broken table constraints.
+ABORTING_REASONS = ("bad_id", "bad_time", "name_too_long", "out_of_range", "value_overflow")
+
+
 class LoadAborted(RuntimeError):
-    """A strict load found rejected rows or a poll with an empty measure."""
+    """A strict load found a poll with an empty measure, or rows that must not be skipped."""
 
 
 def quarantine(wh: Warehouse, run_id: int, rejects: DataFrame) -> None:
@@ -39,22 +44,29 @@ def next_run_id(wh: Warehouse) -> int:
 
 def load_batch(wh: Warehouse, batch: CleanBatch, as_of: datetime, run_id: int | None = None,
                strict: bool = False, seal: bool = True, monotonic: bool = False) -> DataFrame:
-    """Load a cleaned batch into the warehouse and return its audit row."""
+    """Load a cleaned batch into the warehouse and return its audit row.
+
+    A ``strict`` load stops before any write when a requested measure of a poll has no
+    valid reading, or when a row was rejected for one of ``ABORTING_REASONS``; it skips
+    other rejected rows like any load does.
+    """
+    maintenance.create_missing_tables(wh)
     run_id = run_id or next_run_id(wh)
     cleaned = batch.cleaned
     if strict:
         gate = poll_gate(cleaned)
         blocked = gate.where(~F.col("proceed")).count()
-        rejected = cleaned.where(F.col("reject_reason").isNotNull()).limit(1).count()
-        if blocked or rejected:
-            raise LoadAborted(f"run {run_id}: {blocked} blocked poll(s), rejected rows present: {bool(rejected)}")
+        unusable = cleaned.where(F.col("reject_reason").isin(*ABORTING_REASONS)).count()
+        if blocked or unusable:
+            raise LoadAborted(f"run {run_id}: {blocked} blocked poll(s), {unusable} row(s) that must not be skipped")
     quarantine(wh, run_id, batch.rejects.select(
         *[c for c in ("envelope_id", "poll_id", "requested", "seq", "pos") if c in cleaned.columns],
         "reject_reason"))
     facts = materialize(batch.facts)
     extracted = facts.count()
     stations = maintenance.merge_stations(wh, batch.stations, as_of)
-    inserted = maintenance.append_facts(wh, facts).count()
+    inserted = maintenance.append_facts(wh, maintenance.without_expired_on_load(wh, facts, as_of)).count()
+    maintenance.remember_expired_on_load(wh, facts, as_of)
     maintenance.refresh_snapshot(wh, as_of, monotonic=monotonic)
     maintenance.refresh_hourly(wh, as_of, seal=seal)
     maintenance.refresh_daily(wh, as_of, seal=seal)

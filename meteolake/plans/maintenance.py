@@ -8,6 +8,7 @@ partitions of the time tables, or appended readings.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
@@ -17,9 +18,13 @@ from pyspark.sql import functions as F
 from meteolake import settings
 from meteolake.functions.times import utc_date
 from meteolake.operators import merges, retention, rollups
-from meteolake.session import shared_dir
+from meteolake.schemas import ETL_RUN, WAREHOUSE
+from meteolake.session import path_exists, shared_dir
 from meteolake.sources.warehouse import Warehouse
 
+FACT_KEY = WAREHOUSE["fact_telemetry"][1]
+log = logging.getLogger(__name__)
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage."""
@@ -34,6 +39,15 @@ def seed_measures(wh: Warehouse) -> DataFrame:
     return wh.read("dim_parameter")
 
 
+def create_missing_tables(wh: Warehouse) -> None:
+    """Create the tables that the warehouse does not have yet; a new measure dimension is seeded."""
+    missing = [name for name in WAREHOUSE if not wh.exists(name)]
+    for name in missing:
+        wh.write(name, wh.spark.createDataFrame([], WAREHOUSE[name][0]))
+    if "dim_parameter" in missing:
+        seed_measures(wh)
+
+
 def merge_stations(wh: Warehouse, stations: DataFrame, as_of: datetime) -> int:
     """Upsert the batch's stations into the station dimension; returns stations upserted."""
     stations = materialize(stations)
@@ -59,6 +73,25 @@ def append_facts(wh: Warehouse, facts: DataFrame) -> DataFrame:
     return new.select("reading_id", "site_id", "observed_at", "parameter", "value", "unit", "ingested_at")
 
 
+def _expired_on_load(wh: Warehouse, as_of: datetime) -> str:
+    return f"{wh.root}/expired_on_load/as_of={as_of:%Y%m%dT%H%M%S%f}"
+
+
+def without_expired_on_load(wh: Warehouse, facts: DataFrame, as_of: datetime) -> DataFrame:
+    """``facts`` without those that a load at the same instant appended and retention then deleted."""
+    path = _expired_on_load(wh, as_of)
+    if not path_exists(wh.spark, f"{path}/_SUCCESS"):
+        return facts
+    return merges.new_facts(wh.spark.read.schema(facts.select(*FACT_KEY).schema).parquet(path), facts)
+
+
+def remember_expired_on_load(wh: Warehouse, facts: DataFrame, as_of: datetime) -> None:
+    """Keep the keys of facts that are past retention already, so that a replay does not insert them again."""
+    late = without_expired_on_load(wh, facts.where(F.col("observed_at") < retention.raw_cutoff(as_of)), as_of)
+    if not late.isEmpty():
+        materialize(late.select(*FACT_KEY)).write.mode("append").parquet(_expired_on_load(wh, as_of))
+
+
 def refresh_snapshot(wh: Warehouse, as_of: datetime, monotonic: bool = False) -> DataFrame:
     """Merge the newest recently ingested readings into the latest-reading snapshot."""
     since = as_of - settings.SNAPSHOT_LOOKBACK
@@ -128,6 +161,7 @@ def _expire(wh: Warehouse, table: str, survives, cutoff_date) -> int:
             else:
                 old.append(cutoff)
     wh.drop_partitions(table, old)
+    log.info("%s: %d expired rows deleted", table, expired)
     return expired
 
 
@@ -173,7 +207,6 @@ def cascade_remove(wh: Warehouse, removed_ids: DataFrame) -> DataFrame:
 
 def record_run(wh: Warehouse, run: dict) -> DataFrame:
     """Append one audit row to the run table, last."""
-    from meteolake.schemas import ETL_RUN
     row = wh.spark.createDataFrame([tuple(run.get(f.name) for f in ETL_RUN.fields)], ETL_RUN)
     wh.append("etl_run", row)
     return row

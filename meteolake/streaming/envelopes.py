@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Callable
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +49,8 @@ def run_quarantine_stream(spark: SparkSession, source: DataFrame, root: str) ->
     return path
 
 
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
 #: Keys of appended facts, as kept per micro-batch.
 APPENDED = "site_id bigint, observed_at timestamp, parameter string, batch bigint"
 
@@ -60,10 +63,11 @@ class StreamLoader:
     from the readings table. Each batch's appended facts are kept under its batch id,
     written before the load and reused if the batch is replayed after a failure; every
     load step is idempotent, and a completed batch leaves a marker so that a replay of
-    it does nothing.
+    it does nothing. ``as_of`` is the instant of all loads, or a clock that is asked once
+    per micro-batch.
     """
 
-    def __init__(self, wh: Warehouse, root: str, as_of: datetime):
+    def __init__(self, wh: Warehouse, root: str, as_of: datetime | Callable[[], datetime]):
         self.wh, self.root, self.as_of = wh, root, as_of
         self.appended = f"{root}/appended"
 
@@ -74,20 +78,26 @@ class StreamLoader:
         return (spark.read.schema(APPENDED).parquet(self.appended).where(F.col("batch") != batch_id)
                 .select("site_id", "observed_at", "parameter"))
 
-    def _run_id(self, spark, batch_id: int) -> int:
-        """The batch's run id, chosen once: a replay of the batch is the same run."""
+    def _run(self, spark, batch_id: int) -> tuple[int, datetime]:
+        """The batch's run id and instant, chosen once: a replay of the batch is the same run."""
         path = f"{self.root}/_runs/{batch_id}"
+        schema = "run_id bigint, as_of_micros bigint"
         if not path_exists(spark, f"{path}/_SUCCESS"):
-            spark.createDataFrame([(next_run_id(self.wh),)], "run_id bigint").write.mode("overwrite").parquet(path)
-        return spark.read.schema("run_id bigint").parquet(path).first()[0]
+            as_of = self.as_of() if callable(self.as_of) else self.as_of
+            micros = (as_of - EPOCH) // timedelta(microseconds=1)
+            spark.createDataFrame([(next_run_id(self.wh), micros)], schema).write.mode("overwrite").parquet(path)
+        run_id, micros = spark.read.schema(schema).parquet(path).first()
+        return run_id, EPOCH + timedelta(microseconds=micros)
 
     def __call__(self, envelopes: DataFrame, batch_id: int) -> None:
         spark = envelopes.sparkSession
         if path_exists(spark, f"{self.root}/_batches/{batch_id}"):
             return
+        maintenance.create_missing_tables(self.wh)
+        run_id, as_of = self._run(spark, batch_id)
         checked = maintenance.materialize(check_envelopes(spread(envelopes)))
         cleaned = maintenance.materialize(clean_elements(explode_envelopes(checked)))
-        batch = EnvelopeBatch(checked.select("envelope_id", "ok", "reason"), batch_from_cleaned(cleaned, self.as_of))
+        batch = EnvelopeBatch(checked.select("envelope_id", "ok", "reason"), batch_from_cleaned(cleaned, as_of))
         folder = f"{self.appended}/batch={batch_id}"
         if not path_exists(spark, f"{folder}/_SUCCESS"):
             facts = batch.batch.facts
@@ -98,15 +108,18 @@ class StreamLoader:
             facts.join(stored, ["site_id", "observed_at", "parameter"], "left_anti").write.mode("overwrite").parquet(folder)
         batch.quarantine.write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={batch_id}")
         batch.batch.facts = spark.read.parquet(folder)
-        run_id = self._run_id(spark, batch_id)
         if self.wh.read("etl_run").where(F.col("run_id") == run_id).isEmpty():
-            load_batch(self.wh, batch.batch, self.as_of, run_id)
+            load_batch(self.wh, batch.batch, as_of, run_id)
         spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("overwrite").parquet(
             f"{self.root}/_batches/{batch_id}")
 
 
-def run_ingest_stream(spark: SparkSession, source: DataFrame, wh: Warehouse, root: str, as_of: datetime) -> str:
-    """Load landed response files continuously; returns the folder of appended facts."""
+def run_ingest_stream(spark: SparkSession, source: DataFrame, wh: Warehouse, root: str,
+                      as_of: datetime | Callable[[], datetime]) -> str:
+    """Load landed response files continuously; returns the folder of appended facts.
+
+    A scheduled stream passes a clock as ``as_of``, so that retention advances.
+    """
     shared_dir(spark)
     loader = StreamLoader(wh, root, as_of)
     query = (source.writeStream.foreachBatch(loader)

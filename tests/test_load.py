@@ -104,6 +104,33 @@ def test_three_day_old_reading_into_an_empty_warehouse(spark, wh):
     assert audit.notes.startswith("deleted_raw=1 ")
 
 
+def test_replay_does_not_insert_expired_readings_again(spark, wh):
+    as_of = DAY + timedelta(hours=12)
+    batch = raw(spark, temp_reading(DAY - timedelta(days=3), "26.1"), temp_reading(DAY + timedelta(hours=11), "25.0", seq=1))
+    assert load_cycle(wh, batch, as_of).first().rows_inserted == 2
+    before = {n: table(wh, n) for n in schemas.WAREHOUSE if n != "etl_run"}
+    assert load_cycle(wh, batch, as_of).first().rows_inserted == 0
+    assert before == {n: table(wh, n) for n in schemas.WAREHOUSE if n != "etl_run"}
+
+
+def test_load_creates_the_tables_of_an_empty_root_and_a_new_process_continues(spark):
+    root = tempfile.mkdtemp(prefix="wh-") + "/new"
+    at = DAY + timedelta(hours=10)
+    first = load_cycle(Warehouse(spark, root), raw(spark, temp_reading(at, "26.1")), at + timedelta(minutes=15)).first()
+    assert (first.run_id, first.rows_inserted) == (1, 1)
+    later = at + timedelta(days=4)
+    again = Warehouse(spark, root)
+    second = load_cycle(again, raw(spark, temp_reading(later, "24.0", poll_id=2)), later + timedelta(minutes=15)).first()
+    assert (second.run_id, second.notes) == (2, "deleted_raw=1 deleted_hourly=0 deleted_daily=0")
+    assert [r.observed_at.day for r in again.read("fact_telemetry").collect()] == [later.day]
+    assert again.read("dim_parameter").count() == 7
+
+
+def test_strict_load_skips_incomplete_rows(spark, wh):
+    batch = raw(spark, temp_reading(DAY, "26.1"), temp_reading(DAY, "26.1", seq=1, name=None))
+    assert load_cycle(wh, batch, DAY + timedelta(hours=1), strict=True).first().rows_inserted == 1
+
+
 def test_rows_on_each_retention_cutoff_are_kept(spark, wh):
     as_of = DAY + timedelta(hours=12)
     facts = spark.createDataFrame([(1, 412, as_of - timedelta(hours=48), "temperature", None, "°C", as_of),

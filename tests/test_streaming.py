@@ -121,7 +121,7 @@ def test_ingest_stream_equals_envelope_load(spark, sf001):
     streamed_wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-")).import_snapshot(sf001, tables)
     root = tempfile.mkdtemp(prefix="stream-")
     appended = run_ingest_stream(spark, landed_stream(spark, landing + "/files/*", "raw_envelope", max_files=1),
-                                 streamed_wh, root, AS_OF)
+                                 streamed_wh, root, lambda: AS_OF)
     cols = ("site_id", "observed_at", "parameter", "value", "unit")
     streamed = rows(spark.read.parquet(appended), *cols)
     batch_wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-")).import_snapshot(sf001, tables)
