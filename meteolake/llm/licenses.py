@@ -2,8 +2,9 @@
 
 Texts and licence templates are reduced to lower-case words and compared by the Dice
 coefficient of their sets of word pairs. A template whose size rules out a sufficient
-coefficient is not compared. Compared are single lines, runs of neighbouring lines that
-consist of licence wording (licence texts are usually wrapped), and thereby whole texts.
+coefficient is not compared. Compared are single lines, paragraphs of lines that consist of
+licence wording (licence texts are usually wrapped), sequences of such paragraphs with
+nothing but blank lines between them, and the whole text.
 
 The templates are a fixed list that travels inside the expression; nothing is shuffled.
 Null and empty texts hold no licence. Of equal scores the first identifier wins.
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 THRESHOLD = 0.8
 WORDING = 0.5            # share of a line's word pairs that occur in some template
+UNIT = "struct<first:int,last:int,pairs:array<bigint>>"
+FOUND = "struct<name:string,score:double,first_line:int,last_line:int>"
 
 #: SPDX identifiers and the names under which notices refer to them.
 NAMES = {
@@ -102,36 +105,81 @@ class LicenseScanner:
         return F.transform(F.array(best), lambda b: F.when(b["score"] >= self.threshold, b))[0]
 
     def scan(self, text: Column) -> Column:
-        """All licences of a text: array of (name, score, first_line, last_line), lines counted from 0."""
-        vocabulary = _longs(self.vocabulary)
-        lines = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line, i: F.struct(
-            i.alias("first"), i.alias("last"), line.alias("body"), word_pairs(line).alias("pairs")))
-        worded = F.filter(lines, lambda line: (F.size(line["pairs"]) > 0)
-                          & (F.size(F.array_intersect(line["pairs"], vocabulary)) >= WORDING * F.size(line["pairs"])))
-        unit = "struct<first:int,last:int,body:string,pairs:array<bigint>>"
-
-        def join(done: Column, line: Column) -> Column:
-            last = F.try_element_at(done, F.lit(-1))
-            longer = F.struct(last["first"].alias("first"), line["last"].alias("last"), F.concat_ws(" ", last["body"], line["body"]).alias("body"),
-                              F.array().cast("array<long>").alias("pairs"))
-            return F.when(last["last"] == line["first"] - 1, F.concat(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), F.array(longer))
-                          ).otherwise(F.concat(done, F.array(line)))
-
-        def units(kept: Column) -> Column:
-            runs = F.filter(F.aggregate(kept, F.array().cast(f"array<{unit}>"), join), lambda r: r["last"] > r["first"])
-            runs = F.transform(runs, lambda r: F.struct(r["first"].alias("first"), r["last"].alias("last"), r["body"].alias("body"), word_pairs(r["body"]).alias("pairs")))
-            return F.concat(kept, runs)
+        """All licences of a text: array of (name, score, first_line, last_line), lines counted from 0.
+
+        Of overlapping passages with the same licence the closest stays, and nothing is
+        reported inside a passage that equals another template.
+        """
+        found = F.transform(F.array(F.split(F.coalesce(text, F.lit("")), "\n")), self._scan_lines)[0]
+        return F.coalesce(found, F.array().cast(f"array<{FOUND}>"))
+
+    def _scan_lines(self, bodies: Column) -> Column:
+        largest = max(len(own) for _, own in self.templates) * (2 - self.threshold) / self.threshold
+        lines = F.filter(F.transform(bodies, lambda body, i: F.struct(i.alias("line"), word_pairs(body).alias("pairs"))), lambda line: F.size(line["pairs"]) > 0)
+
+        def passage(first: Column, last: Column) -> Column:
+            body = F.array_join(F.slice(bodies, first + 1, last - first + 1), " ")
+            return F.struct(first.alias("first"), last.alias("last"), word_pairs(body).alias("pairs"))
+
+        def paragraphs(kept: Column) -> Column:
+            """Runs of directly neighbouring lines; ``run`` stays the same over lines without word pairs."""
+            def join(done: Column, line: Column) -> Column:
+                last = F.try_element_at(done, F.lit(-1))
+                before = F.coalesce(last["until"], F.lit(0))
+                here = lambda first, start: F.struct(first.alias("first"), line["line"].alias("last"), (line["place"] - line["nth"]).alias("run"),
+                                                     start.alias("from"), (before + F.size(line["pairs"])).alias("until"))
+                return F.when(last["last"] == line["line"] - 1, F.concat(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), F.array(here(last["first"], last["from"])))
+                              ).otherwise(F.concat(done, F.array(here(line["line"], before))))
+
+            return F.aggregate(kept, F.array().cast("array<struct<first:int,last:int,run:int,from:int,until:int>>"), join)
+
+        def sequences(runs: Column) -> Column:
+            """Every paragraph with the following ones of its run, as far as a template can be that large."""
+            return F.flatten(F.transform(runs, lambda p, i: F.transform(
+                F.filter(F.slice(runs, i + 1, F.lit(int(largest) + 1)), lambda q: (q["run"] == p["run"]) & (
+                    (q["first"] == p["first"]) & (q["last"] > q["first"]) | (q["first"] > p["first"]) & (q["until"] - p["from"] <= largest))),
+                lambda q: passage(p["first"], q["last"]))))
 
         def judge(u: Column) -> Column:
             return F.transform(F.array(self._best(u["pairs"])), lambda b: F.when(b.isNotNull(), F.struct(
                 b["name"].alias("name"), b["score"].alias("score"), u["first"].alias("first_line"), u["last"].alias("last_line"))))[0]
 
-        found = F.transform(F.array(worded.cast(f"array<{unit}>")), lambda kept: F.when(F.size(kept) > 0, F.array_compact(F.transform(units(kept), judge))))[0]
-        return F.coalesce(found, F.array().cast("array<struct<name:string,score:double,first_line:int,last_line:int>>"))
+        def judged(all_lines: Column) -> Column:
+            placed = F.transform(all_lines, lambda line, i: F.struct(line["line"].alias("line"), i.alias("place"), line["pairs"].alias("pairs")))
+            worded = F.filter(placed, lambda line: F.size(F.filter(line["pairs"], lambda p: p.isin(self.vocabulary))) >= WORDING * F.size(line["pairs"]))
+            numbered = F.transform(worded, lambda line, i: F.struct(
+                line["line"].alias("line"), line["place"].alias("place"), i.alias("nth"), line["pairs"].alias("pairs")))
+            parts = F.transform(F.array(numbered), lambda kept: F.when(F.size(kept) > 0, F.concat(
+                F.transform(kept, lambda line: F.struct(line["line"].alias("first"), line["line"].alias("last"), line["pairs"].alias("pairs"))),
+                F.transform(F.array(paragraphs(kept)), sequences)[0])))[0]
+            # The pairs within lines are a part of all pairs: where they are too many, no template is as large as the text.
+            whole = F.when(F.size(F.array_distinct(F.flatten(F.transform(all_lines, lambda line: line["pairs"])))) <= largest,
+                           F.array(passage(F.lit(0), F.size(bodies) - 1)))
+            units = F.concat(*[F.coalesce(u, F.array().cast(f"array<{UNIT}>")) for u in (parts, whole)])
+            return F.array_compact(F.transform(units, judge))
+
+        return closest(F.transform(F.array(lines), judged)[0])
+
+
+def closest(found: Column) -> Column:
+    """``found`` without weaker finds of a licence on the same lines and without fragments of an exact template, in line order."""
+    def add(kept: Column, f: Column) -> Column:
+        known = F.exists(kept, lambda k: (k["first_line"] <= f["last_line"]) & (f["first_line"] <= k["last_line"]) & (
+            (k["name"] == f["name"]) | (k["score"] == 1) & (f["score"] < 1) & (k["first_line"] <= f["first_line"]) & (f["last_line"] <= k["last_line"])))
+        return F.when(known, kept).otherwise(F.concat(kept, F.array(f)))
+
+    def by_score(a: Column, b: Column) -> Column:
+        return F.when(a["score"] > b["score"], -1).when(a["score"] < b["score"], 1).when(
+            a["first_line"] != b["first_line"], a["first_line"] - b["first_line"]).otherwise(a["last_line"] - b["last_line"])
+
+    def by_line(a: Column, b: Column) -> Column:
+        return F.when(a["first_line"] != b["first_line"], a["first_line"] - b["first_line"]).otherwise(a["last_line"] - b["last_line"])
+
+    return F.array_sort(F.aggregate(F.array_sort(found, by_score), F.array().cast(f"array<{FOUND}>"), add), by_line)
 
 
 def _longs(values: list[int]) -> Column:
-    return F.array(*[F.lit(v).cast("long") for v in values])
+    return F.expr(f"array({', '.join(f'{v}L' for v in values)})")
 
 
 def best_license(found: Column) -> Column:
