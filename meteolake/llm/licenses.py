@@ -66,16 +66,65 @@ TEXTS = {
         Unless required by applicable law or agreed to in writing, software distributed under the License is distributed
         on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for
         the specific language governing permissions and limitations under the License.""",
-    "GPL-3.0": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-        General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
-        option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY
-        WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU
-        General Public License for more details.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
+        not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "CC0-1.0": """To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights
+        to this software to the public domain worldwide. This software is distributed without any warranty. You should have
+        received a copy of the CC0 Public Domain Dedication along with this software. If not, see
+        <http://creativecommons.org/publicdomain/zero/1.0/>.""",
 }
 
+BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+    following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+    conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this
+    list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. """
+BSD_NAMES = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+    derived from this software without specific prior written permission. """
+BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+    INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED.
+    IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+    CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR
+    PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR
+    TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE
+    POSSIBILITY OF SUCH DAMAGE."""
+TEXTS |= {"BSD-2-Clause": BSD_CONDITIONS + BSD_DISCLAIMER, "BSD-3-Clause": BSD_CONDITIONS + BSD_NAMES + BSD_DISCLAIMER}
+
+#: The header of the GNU licences; notices of every version name either place to get a copy.
+GNU_HEADER = """This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published by
+    the Free Software Foundation, either version {version} of the License, or (at your option) any later version. This {work} is
+    distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} for more details."""
+GNU_COPY = " You should have received a copy of the GNU {name} along with this {work}. If not, {copy}"
+COPIES = ("see <https://www.gnu.org/licenses/>.",
+          "write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA.")
+GNU = {
+    "GPL-2.0": ("program", "General Public License", "2"),
+    "GPL-3.0": ("program", "General Public License", "3"),
+    "LGPL-2.1": ("library", "Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("program", "Lesser General Public License", "3"),
+    "AGPL-3.0": ("program", "Affero General Public License", "3"),
+}
+
+CREATIVE_COMMONS = "This work is licensed under the Creative Commons {} 4.0 International License."
+CREATIVE_COMMONS_COPY = """ To view a copy of this license, visit http://creativecommons.org/licenses/{}/4.0/ or send a letter to
+    Creative Commons, PO Box 1866, Mountain View, CA 94042, USA."""
+ATTRIBUTIONS = {"by": "Attribution", "by-sa": "Attribution-ShareAlike", "by-nc": "Attribution-NonCommercial",
+                "by-nd": "Attribution-NoDerivatives", "by-nc-sa": "Attribution-NonCommercial-ShareAlike"}
+
 
 def templates() -> list[tuple[str, str]]:
-    return [(name, notice.format(title)) for name, title in NAMES.items() for notice in NOTICES] + list(TEXTS.items())
+    """Identifiers with the notices, tags, headers and texts that stand for them."""
+    known = [(name, notice.format(title)) for name, title in NAMES.items() for notice in NOTICES]
+    known += [(name, f"SPDX-License-Identifier: {name}{ending}") for name in NAMES
+              for ending in (("", "-only", "-or-later") if name in GNU else ("",))]
+    known += TEXTS.items()
+    for name, (work, title, version) in GNU.items():
+        header = GNU_HEADER.format(work=work, name=title, version=version)
+        known += [(name, header), *((name, header + GNU_COPY.format(work=work, name=title, copy=copy)) for copy in COPIES)]
+    for code, title in ATTRIBUTIONS.items():
+        notice = CREATIVE_COMMONS.format(title)
+        known += [(f"CC-{code.upper()}-4.0", notice), (f"CC-{code.upper()}-4.0", notice + CREATIVE_COMMONS_COPY.format(code))]
+    return known
 
 
 def word_pairs(text: Column) -> Column:

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from meteolake.llm.licenses import TEXTS, LicenseScanner, best_license, templates
+from meteolake.llm.licenses import NAMES, TEXTS, LicenseScanner, best_license, templates
 
 from .rows import documents, prose
 
@@ -95,3 +95,17 @@ def test_texts_with_their_blank_lines(spark):
     found = names_and_lines(spark, [inside.format(t) for t in texts.values()] + [f"{GPL}\n\n{MIT}", "Licensed\nunder\nthe\nMIT\nLicense"])
     assert [[f[:2] for f in own] for own in found] == [[("MIT", 2)], [("Apache-2.0", 2)], [("GPL-3.0", 2)], [("GPL-3.0", 0), ("MIT", 13)], [("MIT", 0)]]
     assert [own[0][2] for own in found[:2]] == [17, 12]      # the last line of the MIT text is a single word
+
+
+def test_every_licence_by_its_tag_and_text(spark):
+    gpl2 = GPL.replace("software:", "software;").replace("version 3", "version 2")
+    agpl = GPL.replace("General", "Affero General")
+    lesser = GPL.replace("General", "Lesser General")
+    texts = [(name, f"# SPDX-License-Identifier: {name}") for name in NAMES]
+    texts += [("GPL-2.0", gpl2), ("AGPL-3.0", agpl), ("LGPL-3.0", lesser), ("LGPL-2.1", lesser.replace("program", "library").replace("version 3", "version 2.1"))]
+    texts += [(name, text.replace("\n\n", "\n")) for name, text in texts[-4:]]
+    texts += [(name, re.sub(r"([.:]) +(?=[A-Z0-9])", r"\1\n\n", " ".join(text.split()))) for name, text in TEXTS.items()]
+    texts += [("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-\nShareAlike 4.0 International License.")]
+    best = best_license(LicenseScanner(spark).scan(F.col("text")))["name"]
+    rows = documents(spark, [text for _, text in texts]).select("doc_id", best.alias("name")).collect()
+    assert [r["name"] for r in sorted(rows, key=lambda r: r["doc_id"])] == [name for name, _ in texts]
