@@ -2,7 +2,7 @@
 
 Documents are written in id order to shards. Within a shard frequent pairs of ids are
 repeatedly replaced by new symbols (Re-Pair), a round of the most frequent pairs at a
-time. A shard stores its rules, the expansion length of every rule, and the remaining
+time, until no pair is frequent. A shard stores its rules, the expansion length of every rule, and the remaining
 symbols; lengths lead to any id without expanding what comes before it. The end-of-document
 id is never part of a pair, so symbols do not cross documents.
 
@@ -31,7 +31,6 @@ SHARD_IDS = 1_000_000     # ids gathered before a shard is written
 DOCUMENTS_AT_ONCE = 500   # read from a shard together
 WORDS_AT_ONCE = 2_000     # new words that the tokenizer sees as one text
 REMEMBERED = 1_000_000    # distinct pieces a worker keeps the ids of
-ROUNDS = 3
 RULES_PER_ROUND = 2_000
 LEAST_COUNT = 8           # a pair must occur this often to earn a rule
 NO_KEY = -(2**63)         # stands for a missing document id in a file
@@ -70,7 +69,7 @@ def compress(ids: np.ndarray, vocabulary: int, end_id: int = END_ID) -> tuple[np
     """Rules (pairs of symbols), their expansion lengths, and the remaining symbols."""
     symbols = ids.astype(np.uint32)
     rules, lengths = np.empty((0, 2), np.uint32), np.empty(0, np.uint32)
-    for _ in range(ROUNDS):
+    while True:
         inner = (symbols[:-1] != end_id) & (symbols[1:] != end_id)
         codes = np.sort((symbols[:-1].astype(np.int64) << 32 | symbols[1:])[inner])
         if not len(codes):
@@ -107,12 +106,23 @@ def write_shard(out, keys: list[int | None], documents: list[np.ndarray], vocabu
     out.write(np.array([NO_KEY if k is None else k for k in keys], "<i8").tobytes())
     for part in (np.array([len(d) for d in documents]), rules.ravel(), lengths):
         out.write(part.astype("<u4").tobytes())
-    out.write(symbols.astype(_width(vocabulary + len(rules))).tobytes())
+    out.write(_pack(symbols, vocabulary + len(rules)))
 
 
-def _width(symbols: int) -> str:
-    """Symbols take two bytes where that is enough."""
-    return "<u2" if symbols <= 1 << 16 else "<u4"
+def _pack(symbols: np.ndarray, known: int) -> bytes:
+    """Two bytes a symbol, then a plane of single bits for each further bit that ``known`` symbols need."""
+    planes = [np.packbits((symbols >> bit & 1).astype(bool)).tobytes() for bit in range(16, (known - 1).bit_length())]
+    return b"".join([symbols.astype("<u2").tobytes(), *planes])
+
+
+def _unpack(data: bytes, n: int, known: int) -> np.ndarray:
+    if known > 1 << 16 and len(data) == 4 * n:      # files written before there were planes
+        return np.frombuffer(data, "<u4").astype(np.uint32)
+    symbols = np.frombuffer(data, "<u2", n).astype(np.uint32)
+    for i, bit in enumerate(range(16, (known - 1).bit_length())):
+        plane = np.frombuffer(data, np.uint8, -(-n // 8), 2 * n + i * -(-n // 8))
+        symbols |= np.unpackbits(plane, count=n).astype(np.uint32) << bit
+    return symbols
 
 
 class Shard:
@@ -125,7 +135,7 @@ class Shard:
         self.keys = np.frombuffer(file.read(8 * documents), "<i8")
         read = lambda n: np.frombuffer(file.read(4 * n), "<u4")
         self.sizes, self.rules, lengths = read(documents), read(2 * rules).reshape(-1, 2), read(rules)
-        self.symbols = np.frombuffer(file.read(), _width(self.vocabulary + rules)).astype(np.uint32)
+        self.symbols = _unpack(file.read(), symbols, self.vocabulary + rules)
         compound = self.symbols >= self.vocabulary
         size = np.ones(symbols, np.int64)
         size[compound] = lengths[self.symbols[compound] - self.vocabulary]

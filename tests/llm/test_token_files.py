@@ -3,11 +3,12 @@
 import io
 import os
 import random
+from collections import Counter
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from meteolake.llm.token_files import Shard, read_token_files, write_shard, write_token_files
+from meteolake.llm.token_files import LEAST_COUNT, Shard, compress, expand, read_token_files, write_shard, write_token_files
 
 from .rows import prose
 
@@ -30,6 +31,26 @@ def test_random_access():
         assert (shard.ids(a, b) == flat[a:b]).all()
 
 
+def test_no_frequent_pair_remains():
+    pick = random.Random(2)
+    passage = pick.choices(range(3, 60_000), k=500)
+    ids = np.array([i for _ in range(40) for i in (*passage, pick.randrange(3, 60_000), 2)], np.uint32)
+    rules, lengths, symbols = compress(ids, 60_000)
+    pairs = Counter((a, b) for a, b in zip(symbols.tolist(), symbols[1:].tolist()) if 2 not in (a, b))
+    assert max(pairs.values()) < LEAST_COUNT and lengths.max() == 500
+    assert (expand(symbols, rules, 60_000) == ids).all()
+
+
+def test_symbols_beyond_two_bytes():
+    pick = random.Random(3)
+    documents = [np.array([*pick.choices(range(3, 200_000), k=k), 2], np.uint32) for k in (0, 7, 900)]
+    file = io.BytesIO()
+    write_shard(file, [1, 2, 3], documents, 200_000)
+    assert len(file.getvalue()) < 3 * sum(map(len, documents))
+    file.seek(0)
+    assert (Shard(file).ids(0, 910) == np.concatenate(documents)).all()
+
+
 def test_round_trip_through_files(spark, tmp_path):
     texts = {9: prose(1, 300), 4: "", 5: None, 7: "<|endoftext|> é🙂", 1: prose(1, 300), None: "no id"}
     docs = spark.createDataFrame([*texts.items(), (4, "twice")], "doc_id long, text string")
