@@ -16,9 +16,14 @@ from meteolake.llm.shared import read_table, use_small_batches, written
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language at all; fill in the language where it is missing."""
+    """Drop documents in no language at all; fill in the language where it is missing.
+
+    Where no document teaches a language, every text with a letter stays and missing languages stay missing.
+    """
     use_small_batches(spark)
     model = languages.learn_languages(docs.where(~is_held_out(F.col("doc_id")) & F.col("doc_id").isNotNull()))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("__lang", languages.language_column(model, F.col("text"))["lang_pred"])
     return (found.where(F.col("__lang") != languages.UNDETERMINED)
             .withColumn("lang", F.coalesce("lang", "__lang")).select(docs.columns))
