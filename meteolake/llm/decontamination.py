@@ -17,14 +17,17 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import sha256
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meteolake.llm.shared import written
+
 WINDOW = 10
 WINDOWS_AT_ONCE = 2_000_000
 #: Runs of ASCII letters, digits and anything outside ASCII, in UTF-8 bytes.
@@ -134,8 +137,55 @@ def passage_column(indexes: list[PassageIndex], text: Column) -> Column:
     return find(text)
 
 
+def with_passages(docs: DataFrame, benchmark: DataFrame, *, text: str = "text", item: str = "item_id", out: str = "hits",
+                  window: int = WINDOW, windows_at_once: int = WINDOWS_AT_ONCE) -> DataFrame:
+    """``docs`` with the struct of ``passage_column`` in ``out``, for a benchmark of any size.
+
+    Of several blocks one at a time is broadcast; its hits are written by the digest of
+    their text before the next block is built.
+    """
+    blocks = passage_blocks(benchmark, item=item, text=text, window=window, windows_at_once=windows_at_once)
+    first = next(blocks)
+    second = next(blocks, None)
+    if second is None:
+        return docs.withColumn(out, passage_column([first], F.col(text)))
+    sc = docs.sparkSession.sparkContext
+    digest = F.sha2(F.col(text).cast("binary"), 256)
+
+    def places_of(shared) -> Column:
+        @F.pandas_udf("places array<int>, items array<string>")
+        def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            for texts in batches:
+                rows = []
+                for body in texts:
+                    hit, items = shared.value.find(split_words(body))
+                    rows.append((np.flatnonzero(hit).tolist(), sorted({shared.value.names[i] for i in items} - {None})))
+                yield pd.DataFrame(rows, columns=["places", "items"])
+
+        return find(F.col(text))
+
+    found = []
+    rest = chain([second], blocks)
+    block = first
+    del first, second
+    while block is not None:
+        shared = sc.broadcast(block)
+        hits = docs.select(digest.alias("__digest"), places_of(shared).alias("found")).select("__digest", "found.*")
+        found.append(written(hits.where(F.size("places") > 0), "benchmark-hits"))
+        shared.destroy()
+        block = next(rest, None)
+    union = lambda name: F.array_sort(F.array_distinct(F.flatten(F.collect_set(name))))
+    united = written(reduce(DataFrame.unionByName, found).groupBy("__digest").agg(
+        F.size(union("places")).alias("__n_hit"), union("items").alias("__items")), "united-hits")
+    items = F.coalesce("__items", F.array().cast("array<string>"))
+    return (docs.withColumn("__digest", digest).join(united, "__digest", "left").withColumn(out, F.struct(
+        passage_column([], F.col(text))["n_words"].alias("n_words"), F.coalesce("__n_hit", F.lit(0)).cast("long").alias("n_hit"),
+        F.size(items).cast("long").alias("n_items"), F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), items.alias("items")))
+        .drop("__digest", "__n_hit", "__items"))
+
+
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, *, text: str = "text", item: str = "item_id",
                         window: int = WINDOW) -> DataFrame:
     """``docs`` without the documents that hold a benchmark window; all columns stay as they are."""
-    indexes = list(passage_blocks(benchmark, item=item, text=text, window=window))
-    return docs.where(passage_column(indexes, F.col(text))["n_hit"] == 0)
+    found = with_passages(docs, benchmark, text=text, item=item, out="__hits", window=window)
+    return found.where(F.col("__hits")["n_hit"] == 0).select(docs.columns)

@@ -58,9 +58,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages in every document: hit words and the items they come from."""
     use_small_batches(spark)
-    indexes = list(decontamination.passage_blocks(read_table(spark, folder, "benchmark")))
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    hits = docs.select("doc_id", decontamination.passage_column(indexes, F.col("text")).alias("hits"))
+    hits = decontamination.with_passages(docs, read_table(spark, folder, "benchmark"))
     return hits.select("doc_id", "hits.n_words", "hits.n_hit", "hits.n_items", "hits.items_sha256",
                        (F.col("hits.n_hit") > 0).alias("contaminated"))
 

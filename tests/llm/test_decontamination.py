@@ -5,6 +5,7 @@ from hashlib import sha256
 
 from pyspark.sql import functions as F
 
+from meteolake.llm import decontamination
 from meteolake.llm.decontamination import passage_blocks, passage_column, remove_contaminated
 
 from .rows import documents, prose
@@ -55,3 +56,10 @@ def test_removal_keeps_clean_rows_and_columns(spark):
     assert {r["doc_id"] for r in kept.collect()} == {i for i, t in enumerate(TEXTS) if not plain_search(t)[1]}
     assert remove_contaminated(docs, items.limit(0)).count() == len(TEXTS)
     assert remove_contaminated(docs.limit(0), items).count() == 0
+
+
+def test_one_block_at_a_time_finds_the_same(spark):
+    items = spark.createDataFrame([(f"i{n}", prose(n, 25)) for n in range(6)] + [(None, prose(7, 25))], "item_id string, text string")
+    docs = documents(spark, [f"{prose(50, 9)} {prose(0, 25)} {prose(3, 25)}", prose(7, 25), prose(60, 40), None, "", prose(5, 25), prose(5, 25)])
+    whole, blocks = (sorted(decontamination.with_passages(docs, items, windows_at_once=n).collect(), key=lambda r: r["doc_id"]) for n in (1000, 20))
+    assert whole == blocks and [r["hits"]["n_hit"] for r in blocks] == [50, 25, 0, 0, 0, 25, 25]
