@@ -14,7 +14,10 @@ from meteolake.llm import (
     html_text,
     languages,
     licenses,
+    merkle,
     personal_data,
+    ranked_search,
+    sentence_pieces,
     simhash,
     token_files,
     warc,
@@ -24,6 +27,7 @@ from meteolake.session import new_run_dir
 
 BYTE_BPE_RANKS = "byte_bpe_50k.tiktoken"
 BYTE_BPE_DEFINITION = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -135,3 +139,34 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     use_small_batches(spark)
     pages = html_text.main_text(read_table(spark, folder, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document with the SentencePiece model and decode the ids again; digests stand for ids and text."""
+    use_small_batches(spark)
+    model = tokenizer_file(PIECE_MODEL)
+    docs = sentence_pieces.encode_pieces(read_table(spark, folder, "documents").select("doc_id", "text"), model)
+    docs = sentence_pieces.decode_pieces(docs.drop("text"), model)
+    return docs.select("doc_id", (F.octet_length("piece_ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("piece_ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents most like every benchmark item, to judge by eye what decontamination should catch."""
+    use_small_batches(spark)
+    return ranked_search.best_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The manifest of all documents, and a check of every document after a fifth of the texts were put in lower case."""
+    docs = read_table(spark, folder, "documents")
+    row = ("doc_id", "source", "lang", "n_chars")
+    as_made = merkle.row_digest(*row, "text")
+    tampered = merkle.row_digest(*row, F.translate("text", UPPER, UPPER.lower()))
+    now = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, tampered).otherwise(as_made)
+    found = merkle.manifest(docs, key="doc_id", group="source", leaf=as_made, replacement=now)
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), "folded_root",
+                        (F.col("folded_root") == F.col("root")).alias("verified"))
