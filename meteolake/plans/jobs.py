@@ -187,6 +187,24 @@ def preview_facts(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFram
     return facts.orderBy(*FACT_KEY).limit(rows)
 
 
+def sorted_output_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the cleaned stations and facts as sorted files; one row per written row with its place in its frame."""
+    from meteolake.plans.load import LOAD_COLUMNS
+    from meteolake.plans.maintenance import materialize
+    from meteolake.plans.transform import batch_from_cleaned
+    from meteolake.session import new_run_dir
+    from meteolake.sources.sorted_files import read_positions, write_sorted
+    as_of = _setup(spark)
+    folder = new_run_dir(spark, "sorted_output")
+    batch = batch_from_cleaned(materialize(_cleaned(spark, data_dir).select(*LOAD_COLUMNS)), as_of)
+    frames = []
+    for frame, rows, keys in (("stations", batch.stations, ["site_id"]), ("facts", batch.facts, list(FACT_KEY))):
+        write_sorted(rows, f"{folder}/{frame}", *keys)
+        placed = read_positions(spark, f"{folder}/{frame}")
+        frames.append(placed.select(F.lit(frame).alias("frame"), "position", *keys))
+    return frames[0].unionByName(frames[1], allowMissingColumns=True)
+
+
 # -- stored warehouse checks ------------------------------------------------------
 
 def _stored(spark, data_dir, *names):
