@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from meteolake import settings
 from meteolake.operators.dedupe import distinct_elements
-from meteolake.schemas import WAREHOUSE
+from meteolake.schemas import INPUTS, WAREHOUSE
+from meteolake.session import shared_dir
 
 VALUE_COLUMNS = ("value", "avg_value", "min_value", "max_value")
 
@@ -19,6 +20,20 @@ def element_verdicts(cleaned: DataFrame, key=("poll_id", "requested", "seq")) ->
     return distinct_elements(cleaned.select(*key, "reject_reason"), key)
 
 
+def quarantine_rejects(cleaned: DataFrame, folder: str, key=("poll_id", "requested", "seq")) -> DataFrame:
+    """Write rejected landed readings with their reason to ``folder``; returns the verdicts of all readings.
+
+    The readings are cleaned once: verdicts, and the landed fields of rejects only, are kept in
+    the shared checkpoint folder.
+    """
+    shared_dir(cleaned.sparkSession)
+    landed = F.struct(*[c for c in INPUTS["raw_reading"].fieldNames() if c not in key])
+    judged = cleaned.select(*key, "reject_reason", F.when(F.col("reject_reason").isNotNull(), landed).alias("landed"))
+    judged = distinct_elements(judged, key).checkpoint(eager=True)
+    judged.where(F.col("reject_reason").isNotNull()).select(*key, "landed.*", "reject_reason").write.parquet(folder)
+    return judged.select(*key, "reject_reason")
+
+
 def poll_gate(cleaned: DataFrame) -> DataFrame:
     """Per poll: the distinct requested measures, how many of them have no valid row,
     and whether the poll may load (none empty).
@@ -77,17 +92,22 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def orphan_counts(children: dict[str, DataFrame], stations: DataFrame, parameters: DataFrame) -> DataFrame:
-    """Per child table, rows naming an unknown station and rows naming an unknown measure."""
-    station_ids = stations.select("site_id").distinct()
-    codes = parameters.select(F.col("parameter_code").alias("parameter")).distinct()
-    parts = []
-    for child, df in children.items():
-        slim = df.select("site_id", "parameter")
-        by_station = slim.join(station_ids, "site_id", "left_anti").agg(F.count(F.lit(1)).alias("orphan_rows"))
-        by_measure = slim.join(codes, "parameter", "left_anti").agg(F.count(F.lit(1)).alias("orphan_rows"))
-        parts.append(by_station.select(F.lit(child).alias("child"), F.lit("station").alias("kind"), "orphan_rows"))
-        parts.append(by_measure.select(F.lit(child).alias("child"), F.lit("parameter").alias("kind"), "orphan_rows"))
-    return reduce(DataFrame.unionByName, parts)
+    """Per child table, rows naming an unknown station and rows naming an unknown measure.
+
+    All tables are first counted per station and measure, each in one scan; only the counts
+    are joined, once for both kinds.
+    """
+    pairs = reduce(DataFrame.unionByName, [
+        df.groupBy("site_id", "parameter").agg(F.count(F.lit(1)).alias("rows")).withColumn("child", F.lit(child))
+        for child, df in children.items()])
+    station_ids = stations.select("site_id", F.lit(True).alias("has_station")).distinct()
+    codes = parameters.select(F.col("parameter_code").alias("parameter"), F.lit(True).alias("has_measure")).distinct()
+    marked = pairs.join(station_ids, "site_id", "left").join(codes, "parameter", "left")
+    orphans = lambda known: F.sum(F.when(F.col(known).isNull(), F.col("rows")).otherwise(0))
+    found = marked.groupBy("child").agg(orphans("has_station").alias("stations"), orphans("has_measure").alias("measures"))
+    counts = found.select("child", F.expr("stack(2, 'station', stations, 'parameter', measures) as (kind, orphan_rows)"))
+    kinds = stations.sparkSession.createDataFrame([(c, k) for c in children for k in ("station", "parameter")], "child string, kind string")
+    return kinds.join(counts, ["child", "kind"], "left").select("child", "kind", F.coalesce("orphan_rows", F.lit(0)).alias("orphan_rows"))
 
 
 def reject_summary(cleaned: DataFrame, key=("poll_id", "requested", "seq")) -> DataFrame:

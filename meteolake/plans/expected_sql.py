@@ -478,3 +478,90 @@ SELECT poll_id, requested, reject_reason, count(*) AS rejected
 FROM ({CLEANED_READINGS_SQL}) WHERE reject_reason IS NOT NULL
 GROUP BY ALL
 """
+
+SORTED_OUTPUT_SQL = f"""
+SELECT 'stations' AS frame, row_number() OVER (ORDER BY site_id) AS position, site_id,
+       NULL::TIMESTAMP AS observed_at, NULL AS parameter
+FROM ({CLEAN_STATIONS_SQL})
+UNION ALL
+SELECT 'facts', row_number() OVER (ORDER BY site_id, observed_at, parameter), site_id, observed_at, parameter
+FROM ({CLEAN_FACTS_SQL})
+"""
+
+STATION_OUTAGES_SQL = f"""
+WITH reports AS (
+  SELECT DISTINCT site_id, parameter, observed_at FROM fact_telemetry WHERE value IS NOT NULL
+), spans AS (
+  SELECT site_id, parameter, observed_at AS outage_start,
+         lead(observed_at) OVER (PARTITION BY site_id, parameter ORDER BY observed_at) AS outage_end
+  FROM reports
+)
+SELECT *, (epoch_us(coalesce(outage_end, {SNAPSHOT_AS_OF})) - epoch_us(outage_start)) / 60000000.0 AS minutes FROM spans
+WHERE epoch_us(coalesce(outage_end, {SNAPSHOT_AS_OF})) - epoch_us(outage_start) > 5400000000
+"""
+
+STATION_HISTORY_SQL = f"""
+WITH states AS (
+  SELECT poll_id, c_site_id AS site_id, t_name AS site_name, c_lat AS latitude, c_lon AS longitude
+  FROM ({CLEANED_READINGS_SQL}) WHERE reject_reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY poll_id, c_site_id ORDER BY rank DESC, requested DESC, seq DESC) = 1
+), marked AS (
+  SELECT *, CASE WHEN (site_name, latitude, longitude) IS NOT DISTINCT FROM
+                      lag((site_name, latitude, longitude)) OVER (PARTITION BY site_id ORDER BY poll_id) THEN 0 ELSE 1 END AS changed
+  FROM states
+), runs AS (
+  SELECT *, sum(changed) OVER (PARTITION BY site_id ORDER BY poll_id) AS run FROM marked
+)
+SELECT site_id, min(poll_id) AS first_poll, max(poll_id) AS last_poll, any_value(site_name) AS site_name,
+       any_value(latitude) AS latitude, any_value(longitude) AS longitude,
+       run = max(run) OVER (PARTITION BY site_id) AS is_current
+FROM runs GROUP BY site_id, run
+"""
+
+STRICT_LOAD_SQL = f"""
+WITH measures AS (
+  SELECT poll_id, requested, count(*) AS n,
+         count(*) FILTER (WHERE reject_reason IN ('missing_field', 'bad_coordinate')) AS skipped,
+         count(*) FILTER (WHERE reject_reason NOT IN ('missing_field', 'bad_coordinate')) AS aborting,
+         count(*) FILTER (WHERE reject_reason = 'bad_id') AS ids, count(*) FILTER (WHERE reject_reason = 'bad_time') AS times
+  FROM ({CLEANED_READINGS_SQL}) GROUP BY poll_id, requested
+), polls AS (
+  SELECT poll_id, CASE WHEN bool_or(skipped = n) THEN 'no_valid_rows' WHEN sum(ids) > 0 THEN 'bad_id'
+                       WHEN sum(times) > 0 THEN 'bad_time' WHEN sum(aborting) > 0 THEN 'constraint' END AS reason,
+         sum(skipped)::BIGINT AS skipped_rows, sum(aborting)::BIGINT AS aborting_rows
+  FROM measures GROUP BY poll_id
+), firsts AS (
+  SELECT min(poll_id) AS poll_id FROM ({CLEANED_READINGS_SQL}) r
+  WHERE poll_id IN (SELECT poll_id FROM polls WHERE reason IS NULL) AND reject_reason IS NULL
+    AND NOT EXISTS (SELECT 1 FROM fact_telemetry s
+                    WHERE s.site_id = r.c_site_id AND s.observed_at = r.c_observed_at AND s.parameter = r.measure)
+  GROUP BY c_site_id, c_observed_at, measure
+)
+SELECT poll_id, reason IS NULL AS loaded, reason, skipped_rows, aborting_rows,
+       (SELECT count(*) FROM firsts f WHERE f.poll_id = p.poll_id) AS rows_inserted
+FROM polls p
+"""
+
+# The first load works on empty tables, so its rollups and snapshot come from the batch alone.
+FIRST_LOAD_SQL = f"""
+WITH facts AS ({CLEAN_FACTS_SQL}), hours AS (
+  SELECT site_id, parameter, date_trunc('hour', observed_at) AS hour_start, {_MEAN} AS avg_value, min(value) AS min_value,
+         max(value) AS max_value, count(value) AS sample_count
+  FROM facts WHERE observed_at >= {AS_OF} - INTERVAL 48 HOUR GROUP BY ALL
+), days AS (
+  SELECT site_id, parameter, CAST(observed_at + INTERVAL 8 HOUR AS DATE) AS day_local, {_MEAN} AS avg_value, min(value) AS min_value,
+         max(value) AS max_value, count(value) AS sample_count
+  FROM facts WHERE observed_at >= {AS_OF} - INTERVAL 40 DAY GROUP BY ALL
+)
+SELECT 'fact_telemetry' AS table_name, site_id, parameter, observed_at AS instant, value, NULL AS min_value, NULL AS max_value,
+       NULL AS sample_count, unit, ingested_at
+FROM facts WHERE observed_at >= {AS_OF} - INTERVAL 48 HOUR
+UNION ALL
+SELECT 'fact_latest', site_id, parameter, observed_at, value, NULL, NULL, NULL, unit, ingested_at FROM facts
+QUALIFY row_number() OVER (PARTITION BY site_id, parameter ORDER BY observed_at DESC) = 1
+UNION ALL
+SELECT 'agg_hourly', site_id, parameter, hour_start, avg_value, min_value, max_value, sample_count, NULL, NULL FROM hours
+UNION ALL
+SELECT 'agg_daily', site_id, parameter, day_local::TIMESTAMP - INTERVAL 8 HOUR, avg_value, min_value, max_value, sample_count, NULL, NULL
+FROM days
+"""

@@ -118,10 +118,15 @@ def snapshot_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- validation and batch shaping --------------------------------------------------
 
-def element_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid or rejected, with the first failing reason, for every landed reading."""
+def element_verdicts(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Valid or rejected, with the first failing reason, for every landed reading.
+
+    Rejected readings are written with their reason and all landed fields to the folder
+    ``quarantine``, by default a new one of this run.
+    """
+    from meteolake.session import new_run_dir
     _setup(spark)
-    return validation.element_verdicts(_cleaned(spark, data_dir))
+    return validation.quarantine_rejects(_cleaned(spark, data_dir), quarantine or new_run_dir(spark, "row_validate") + "/quarantine")
 
 
 def poll_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,6 +210,27 @@ def sorted_output_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return frames[0].unionByName(frames[1], allowMissingColumns=True)
 
 
+def station_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of a station's name and position, with the polls it lasted."""
+    from meteolake.operators.history import station_versions
+    _setup(spark)
+    return station_versions(as_facts(_cleaned(spark, data_dir), "poll_id", "arrival"))
+
+
+def station_outages_job(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Spans in which a station was silent or faulty for a measure for more than 90 minutes."""
+    from meteolake.operators.outages import outages
+    as_of = _setup(spark, as_of, snapshot=True)
+    return outages(read_snapshot(spark, data_dir, "fact_telemetry"), as_of)
+
+
+def region_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A region for every station without one: that of the nearest station that has one."""
+    from meteolake.operators.regions import propose_regions
+    _setup(spark)
+    return propose_regions(read_snapshot(spark, data_dir, "dim_station"))
+
+
 # -- stored warehouse checks ------------------------------------------------------
 
 def _stored(spark, data_dir, *names):
@@ -657,3 +683,41 @@ def reject_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected landed readings per poll, requested measure and reason."""
     _setup(spark)
     return validation.reject_summary(_cleaned(spark, data_dir))
+
+
+# -- other ways to load ------------------------------------------------------------------
+
+def strict_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each poll whole or not at all; one row per poll with what was skipped, aborted and inserted."""
+    from meteolake.plans.strict_load import load_polls
+    as_of = _setup(spark)
+    wh = _run_warehouse(spark, data_dir, "strict_load", "fact_telemetry")
+    return load_polls(wh, read_snapshot(spark, data_dir, "raw_reading"), as_of)
+
+
+def first_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create a warehouse in a new folder, load everything landed so far and return the rows of its time tables."""
+    from meteolake.plans.load import load_cycle
+    from meteolake.session import new_run_dir
+    from meteolake.sources.warehouse import Warehouse
+    as_of = _setup(spark)
+    wh = Warehouse(spark, new_run_dir(spark, "first_load") + "/warehouse")
+    load_cycle(wh, read_snapshot(spark, data_dir, "raw_reading"), as_of)
+    return stored_rows(wh)
+
+
+def stored_rows(wh) -> DataFrame:
+    """Readings, snapshot and rollups of a warehouse in one frame; a rollup's instant is the begin of its bucket."""
+    from functools import reduce
+
+    from meteolake.functions.times import station_day_start
+    instants = {"fact_telemetry": F.col("observed_at"), "fact_latest": F.col("observed_at"), "agg_hourly": F.col("hour_start"),
+                "agg_daily": station_day_start(F.col("day_local"))}
+    statistics = ["min_value", "max_value", F.col("sample_count").cast("bigint").alias("sample_count")]
+    frames = []
+    for name, instant in instants.items():
+        value, others = ("avg_value", statistics) if name.startswith("agg") else ("value", ["unit", "ingested_at"])
+        frames.append(wh.read(name).select(F.lit(name).alias("table_name"), "site_id", "parameter", instant.alias("instant"),
+                                           F.col(value).alias("value"), *others))
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    return rows.select("table_name", "site_id", "parameter", "instant", "value", "min_value", "max_value", "sample_count", "unit", "ingested_at")

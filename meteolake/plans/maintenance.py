@@ -61,7 +61,7 @@ def append_facts(wh: Warehouse, facts: DataFrame) -> DataFrame:
 
     Only the stored partitions of the observation dates in the batch are read for the
     anti-join; the batch's distinct dates are a short list. Ids continue above the
-    largest stored id and grow with ingestion.
+    largest stored id and grow with ingestion. Further columns of ``facts`` are returned, but not stored.
     """
     facts = materialize(facts)
     dates = [r[0].isoformat() for r in facts.select(utc_date(F.col("observed_at"))).distinct().collect()]
@@ -70,7 +70,7 @@ def append_facts(wh: Warehouse, facts: DataFrame) -> DataFrame:
     top = wh.read("fact_telemetry").agg(F.max("reading_id")).first()[0] or 0
     new = materialize(new.withColumn("reading_id", F.lit(top + 1) + F.monotonically_increasing_id()))
     wh.append("fact_telemetry", new)
-    return new.select("reading_id", "site_id", "observed_at", "parameter", "value", "unit", "ingested_at")
+    return new.select("reading_id", *facts.columns)
 
 
 def _expired_on_load(wh: Warehouse, as_of: datetime) -> str:
@@ -149,7 +149,7 @@ def _expire(wh: Warehouse, table: str, survives, cutoff_date) -> int:
     """
     cutoff = cutoff_date.isoformat()
     present = wh.partitions(table)
-    old = [v for v in present if v < cutoff]
+    old = wh.filled(table, [v for v in present if v < cutoff])
     expired = wh.read_partitions(table, old).count() if old else 0
     if cutoff in present:
         boundary = wh.read_partitions(table, [cutoff])

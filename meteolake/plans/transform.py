@@ -43,16 +43,17 @@ def clean_raw_readings(raw: DataFrame) -> DataFrame:
     return clean_landed(raw).withColumn("arrival", raw_arrival())
 
 
-def batch_from_cleaned(cleaned: DataFrame, as_of: datetime) -> CleanBatch:
+def batch_from_cleaned(cleaned: DataFrame, as_of: datetime, *fact_extras: str) -> CleanBatch:
     """Deduplicate the valid rows of a cleaned batch into facts and stations.
 
     Facts: one per (site_id, observed_at, parameter) from the earliest poll holding the
     key, the element arriving last within it. Stations: one per site_id from the latest
-    poll, last element within it. Every fact carries ``ingested_at = as_of``.
+    poll, last element within it. Every fact carries ``ingested_at = as_of``, and on request
+    the ``poll_id`` it comes from (``fact_extras``).
     """
     valid = as_facts(cleaned, "poll_id", "arrival")
     facts = first_poll_last_element(valid).select(
-        "site_id", "observed_at", "parameter", "value", "unit", instant(as_of).alias("ingested_at")
+        "site_id", "observed_at", "parameter", "value", "unit", instant(as_of).alias("ingested_at"), *fact_extras
     )
     stations = newest_station_rows(valid)
     return CleanBatch(cleaned=cleaned, valid=valid, facts=facts, stations=stations)

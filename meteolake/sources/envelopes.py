@@ -36,9 +36,12 @@ def check_envelopes(envelopes: DataFrame) -> DataFrame:
     """Add ``doc`` (parsed body), ``ok`` and ``reason`` (first failing check) to envelopes."""
     envelopes.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body = F.col("body")
-    # As the only element of a list: text after the document is then an error, too.
+    # The parser ignores text after the document. As the value of a key and as the only element of a
+    # list such text is an error, unless it closes the bracket itself, and no text closes both kinds.
     listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    doc = F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
+    keyed = F.try_parse_json(F.concat(F.lit('{"d":'), body, F.lit("}")))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull() & keyed.isNotNull()
+    doc = F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
     success = _field(F.col("doc"), "success")
     data = _field(F.col("doc"), "data")
     reason = (

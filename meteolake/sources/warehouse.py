@@ -32,7 +32,20 @@ class Warehouse:
 
     # -- layout ---------------------------------------------------------------
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """The table's folder: its first one, or the newest that ``switch_version`` made current."""
+        version = self.version(name)
+        return f"{self.root}/{name}@{version}" if version else f"{self.root}/{name}"
+
+    def version(self, name: str) -> int:
+        jvm, fs = self._fs()
+        marks = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{self.root}/_versions/{name}/*")) or []
+        return max((int(mark.getPath().getName()) for mark in marks), default=0)
+
+    def switch_version(self, name: str, version: int) -> None:
+        """Make the finished folder ``<name>@<version>`` the table. Creating the mark is one step: before
+        it all readers see the old files only, after it the new ones only."""
+        jvm, fs = self._fs()
+        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(f"{self.root}/_versions/{name}/{version}"))
 
     @staticmethod
     def partition_column(name: str) -> str | None:
@@ -141,19 +154,29 @@ class Warehouse:
             if status.isDirectory() and status.getPath().getName().startswith(prefix)
         )
 
+    def filled(self, name: str, values: list[str]) -> list[str]:
+        """Those of the given date partitions that hold data files; one listing, no Spark job."""
+        if not values:
+            return []
+        jvm, fs = self._fs()
+        part = self.partition_column(name)
+        pattern = f"{self.path(name)}/{part}={{{','.join(values)}}}/[!_.]*"
+        files = fs.globStatus(jvm.org.apache.hadoop.fs.Path(pattern)) or []
+        return sorted({file.getPath().getParent().getName()[len(part) + 1:] for file in files})
+
     def drop_partitions(self, name: str, values: list[str]) -> None:
         """Empty whole expired date partitions.
 
-        Folders that this object wrote are removed. Those of earlier runs are overwritten
-        with no rows, unless they are empty already.
+        Folders that this object wrote are removed. In those of earlier runs Spark overwrites
+        the files with none; an empty folder remains, which ``filled`` passes over.
         """
         part = self.partition_column(name)
         jvm, fs = self._fs()
+        nothing = self.spark.createDataFrame([], "x int, y int")
         for value in values:
             if (name, value) not in self._written and (name, "*") not in self._written:
-                old = self.read_partitions(name, [value])
-                if not old.isEmpty():
-                    self.spark.createDataFrame([], old.schema).write.mode("overwrite").parquet(f"{self.path(name)}/{part}={value}")
+                # Split by a column, a table without rows is written as no file at all.
+                nothing.write.mode("overwrite").partitionBy("y").parquet(f"{self.path(name)}/{part}={value}")
                 continue
             fs.delete(jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/{part}={value}"), True)
 

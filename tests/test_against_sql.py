@@ -63,6 +63,11 @@ CASES = [
     (jobs.stream_quarantine_job, sql.QUARANTINE_SQL),
     (jobs.stream_ingest_job, sql.ENVELOPE_LOAD_SQL),
     (jobs.reject_summary_job, sql.REJECT_SUMMARY_SQL),
+    (jobs.sorted_output_job, sql.SORTED_OUTPUT_SQL),
+    (jobs.station_outages_job, sql.STATION_OUTAGES_SQL),
+    (jobs.station_history_job, sql.STATION_HISTORY_SQL),
+    (jobs.strict_load_job, sql.STRICT_LOAD_SQL),
+    (jobs.first_load_job, sql.FIRST_LOAD_SQL),
 ]
 
 

@@ -180,3 +180,15 @@ def test_measure_selection_filters_requested(spark):
              reading(seq=2, requested="rainfall"))
     got = select_measures(df, parse_measure_list("temperature,wind-direction")).select("seq").collect()
     assert [r.seq for r in got] == [0]
+
+
+def test_text_around_a_json_document_is_not_json(spark):
+    from datetime import datetime
+
+    from meteolake import schemas
+    from meteolake.sources.envelopes import check_envelopes
+    good = '{"success": true, "data": []}'
+    bodies = [good, f" {good}\n", *[good + rest for rest in ("] x", "} x", "}] x", "]} x", ", 1", '], [1', ', "d": 3', " x", good)]]
+    rows = spark.createDataFrame([(i, 1, "rainfall", datetime(2026, 8, 10), body) for i, body in enumerate(bodies)], schemas.RAW_ENVELOPE)
+    reasons = [r.reason for r in check_envelopes(rows).orderBy("envelope_id").collect()]
+    assert reasons == [None, None] + ["not_json"] * 9

@@ -189,3 +189,41 @@ def test_multiset_check_sees_copies_and_nulls(spark):
     assert multiset_check(a, a.limit(2))[1] is False
     b = spark.createDataFrame([(1, None), (2, "x"), (2, "x")], "k int, v string")
     assert multiset_check(a, b) == (3, False)
+
+
+def test_expired_days_leave_no_files_in_a_reopened_warehouse(spark):
+    root = tempfile.mkdtemp(prefix="wh-") + "/warehouse"
+    load_cycle(Warehouse(spark, root), raw(spark, temp_reading(DAY, "26.1")), DAY + timedelta(hours=1))
+    for days in (4, 5):
+        at = DAY + timedelta(days=days)
+        audit = load_cycle(Warehouse(spark, root), raw(spark, temp_reading(at, "24.0", poll_id=days)), at + timedelta(hours=1)).first()
+        assert audit.notes.startswith(f"deleted_raw={1 if days == 4 else 0} ")
+        again = Warehouse(spark, root)
+        assert again.filled("fact_telemetry", again.partitions("fact_telemetry")) == [
+            f"2026-08-{10 + d}" for d in range(4, days + 1)]
+
+
+def test_rejects_are_written_with_their_reason_and_landed_fields(spark, tmp_path):
+    from meteolake.operators.validation import quarantine_rejects
+    from meteolake.plans.transform import clean_raw_readings
+    rows = raw(spark, reading(seq=0), reading(seq=1, site_id="x1"), reading(seq=1, site_id="x1"), reading(seq=2, lat="north"))
+    verdicts = quarantine_rejects(clean_raw_readings(rows), f"{tmp_path}/quarantine")
+    assert {(r.seq, r.reject_reason) for r in verdicts.collect()} == {(0, None), (1, "bad_id"), (2, "bad_coordinate")}
+    kept = sorted((r.seq, r.reject_reason, r.site_id, r.lat, r.value) for r in spark.read.parquet(f"{tmp_path}/quarantine").collect())
+    assert kept == [(1, "bad_id", "x1", "14.5", "24.75"), (2, "bad_coordinate", "412", "north", "24.75")]
+
+
+def test_polls_load_whole_or_not_at_all(spark, wh):
+    from meteolake.plans.strict_load import load_polls
+    at = [manila(DAY + timedelta(minutes=m)) for m in range(10)]
+    batch = raw(spark,
+                reading(1, seq=0, observed_at=at[0], value="10"), reading(1, seq=1, observed_at=at[1], site_name=None),
+                reading(2, seq=0, observed_at=at[2]), reading(2, seq=1, observed_at=at[3], site_id="x"),
+                reading(3, seq=0, observed_at=at[0], value="11"), reading(3, seq=1, observed_at=at[2], value="12"),
+                reading(4, seq=0, observed_at=at[4]), reading(4, "humidity", 0, observed_at=at[4], lat="north"),
+                reading(5, seq=0, observed_at="2026-02-30 00:00:00"), reading(6, "dewpoint", 0, observed_at=at[5]))
+    found = {tuple(r) for r in load_polls(wh, batch, DAY + timedelta(hours=1)).collect()}
+    assert found == {(1, True, None, 1, 0, 1), (2, False, "bad_id", 0, 1, 0), (3, True, None, 0, 0, 1), (4, False, "no_valid_rows", 1, 0, 0),
+                     (5, False, "bad_time", 0, 1, 0), (6, False, "constraint", 0, 1, 0)}
+    assert sorted(float(r.value) for r in wh.read("fact_telemetry").collect()) == [10, 12]
+    assert {r.rows_inserted for r in load_polls(wh, batch, DAY + timedelta(hours=2)).collect()} == {0}
