@@ -15,7 +15,7 @@ from __future__ import annotations
 import os
 import struct
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -42,24 +42,40 @@ HEADER = "<4sIQII"
 SHARDS = "shard string, part long, number long, n_documents long, n_ids long"
 
 
-def _replace(symbols: np.ndarray, rules: np.ndarray, first: int) -> np.ndarray:
-    """Replace non-overlapping occurrences of the rules' pairs, leftmost first."""
-    codes = symbols[:-1].astype(np.int64) << 32 | symbols[1:]
-    keys = rules[:, 0].astype(np.int64) << 32 | rules[:, 1]
-    order = np.argsort(keys)
-    slot = lambda pairs: (pairs >> 27 ^ pairs * 0x9E3779B1) & 0xFFFFF
-    possible = np.zeros(1 << 20, bool)      # most pairs have no rule; a small filter finds those that may
-    possible[slot(keys)] = True
-    places = np.flatnonzero(possible[slot(codes)])
-    at = np.minimum(np.searchsorted(keys[order], codes[places]), len(keys) - 1)
-    match = keys[order][at] == codes[places]
+def _frequent(codes: np.ndarray) -> tuple[np.ndarray, bool]:
+    """The most frequent pairs that earn a rule, a round's worth at most, and whether these are all."""
+    codes = np.sort(codes)
+    more = LEAST_COUNT - 1                      # the same pair so much further on: it is frequent
+    again = np.zeros(max(0, len(codes) - more) + 2, bool)
+    if len(codes) > more:
+        np.equal(codes[more:], codes[:-more], out=again[1:-1])
+    edges = np.flatnonzero(again[1:] != again[:-1])
+    first, length = edges[::2], edges[1::2] - edges[::2]
+    chosen = np.argsort(-length, kind="stable")[:RULES_PER_ROUND]
+    return codes[first[chosen]], len(chosen) == len(first)
+
+
+def _replace(symbols: np.ndarray, places: np.ndarray, rules: np.ndarray, first: int) -> np.ndarray:
+    """Replace non-overlapping occurrences of the rules' pairs at ``places``, leftmost first."""
+    left, row = np.unique(rules[:, 0], return_inverse=True)
+    right, column = np.unique(rules[:, 1], return_inverse=True)
+    number = np.full((len(left) + 1, len(right) + 1), -1, np.int32)     # of the rule; symbols of no rule share a row or column
+    number[row, column] = np.arange(len(rules))
+    row_of, column_of = np.full(first, len(left), np.int32), np.full(first, len(right), np.int32)
+    row_of[left], column_of[right] = np.arange(len(left)), np.arange(len(right))
+    rows = row_of[symbols[places]]
+    possible = np.flatnonzero(rows < len(left))
+    places, rows = places[possible], rows[possible]
+    at = number[rows, column_of[symbols[places + 1]]]
+    match = np.flatnonzero(at >= 0)
     places, at = places[match], at[match]
     # In a run of overlapping pairs every other one is taken, from the first.
     run_start = np.flatnonzero(np.diff(places, prepend=-2) > 1)
     position = np.arange(len(places)) - np.repeat(run_start, np.diff(np.append(run_start, len(places))))
-    places, at = places[position % 2 == 0], at[position % 2 == 0]
+    taken = position % 2 == 0
+    places, at = places[taken], at[taken]
     out = symbols.copy()
-    out[places] = first + order[at]
+    out[places] = at.astype(np.uint32) + np.uint32(first)
     keep = np.ones(len(symbols), bool)
     keep[places + 1] = False
     return out[keep]
@@ -69,21 +85,22 @@ def compress(ids: np.ndarray, vocabulary: int, end_id: int = END_ID) -> tuple[np
     """Rules (pairs of symbols), their expansion lengths, and the remaining symbols."""
     symbols = ids.astype(np.uint32)
     rules, lengths = np.empty((0, 2), np.uint32), np.empty(0, np.uint32)
+    newest = 0      # once all frequent pairs have rules, others can only arise with the symbols made since
     while True:
-        inner = (symbols[:-1] != end_id) & (symbols[1:] != end_id)
-        codes = np.sort((symbols[:-1].astype(np.int64) << 32 | symbols[1:])[inner])
-        if not len(codes):
+        inner = symbols != end_id
+        inner = inner[:-1] & inner[1:]
+        if newest:
+            recent = symbols >= newest
+            inner &= recent[:-1] | recent[1:]
+        places = np.flatnonzero(inner)
+        pairs, complete = _frequent(symbols[places].astype(np.int64) << 32 | symbols[places + 1])
+        if not len(pairs):
             break
-        starts = np.flatnonzero(np.diff(codes, prepend=-1))
-        counts = np.diff(np.append(starts, len(codes)))
-        frequent = np.flatnonzero(counts >= LEAST_COUNT)
-        frequent = frequent[np.argsort(-counts[frequent], kind="stable")][:RULES_PER_ROUND]
-        if not len(frequent):
-            break
-        pairs = codes[starts[frequent]]
         new = np.stack([pairs >> 32, pairs & 0xFFFFFFFF], 1).astype(np.uint32)
         size = np.concatenate([np.ones(vocabulary, np.uint32), lengths])
-        symbols = _replace(symbols, new, vocabulary + len(rules))
+        first = vocabulary + len(rules)
+        symbols = _replace(symbols, places, new, first)
+        newest = first if complete else 0
         rules, lengths = np.concatenate([rules, new]), np.concatenate([lengths, size[new].sum(1, dtype=np.uint32)])
     return rules, lengths, symbols
 
@@ -136,18 +153,26 @@ class Shard:
         read = lambda n: np.frombuffer(file.read(4 * n), "<u4")
         self.sizes, self.rules, lengths = read(documents), read(2 * rules).reshape(-1, 2), read(rules)
         self.symbols = _unpack(file.read(), symbols, self.vocabulary + rules)
-        compound = self.symbols >= self.vocabulary
-        size = np.ones(symbols, np.int64)
-        size[compound] = lengths[self.symbols[compound] - self.vocabulary]
-        self.ends = np.cumsum(size)
+        self.lengths = np.concatenate([np.ones(self.vocabulary, np.int64), lengths])
+        self.ends = np.cumsum(self.lengths[self.symbols])
+
+    @cached_property
+    def expansions(self) -> tuple[np.ndarray, np.ndarray]:
+        """What every symbol stands for, end to end, and where each begins."""
+        everything = expand(np.arange(len(self.lengths), dtype=np.uint32), self.rules, self.vocabulary)
+        return everything, np.cumsum(self.lengths) - self.lengths
 
     def ids(self, start: int, stop: int) -> np.ndarray:
-        """The ids from ``start`` up to ``stop``; only symbols that cover them are expanded."""
+        """The ids from ``start`` up to ``stop``; only symbols that cover them are looked up."""
         if stop <= start:
             return np.empty(0, np.uint32)
         first, last = np.searchsorted(self.ends, [start, stop - 1], side="right")
         before = int(self.ends[first - 1]) if first else 0
-        return expand(self.symbols[first : last + 1], self.rules, self.vocabulary)[start - before : stop - before]
+        symbols, ends = self.symbols[first : last + 1], self.ends[first : last + 1] - before
+        expanded, begins = self.expansions
+        lengths = self.lengths[symbols]
+        places = np.repeat(begins[symbols] - ends + lengths, lengths) + np.arange(ends[-1])
+        return expanded[places[start - before : stop - before]]
 
 
 @lru_cache(maxsize=1)
