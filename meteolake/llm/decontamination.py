@@ -65,10 +65,11 @@ class PassageIndex:
                 self.names.append(name)
         self.by_width = {}
         for width, found in windows.items():
+            owners = list(found.values())
             words = np.array(list(found), np.int64).reshape(-1, width)
-            hashes = np.array([_roll(row, width)[0] for row in words], np.uint64)
+            hashes = _roll(words.ravel(), width)[::width]       # of every row; windows across rows are passed over
             order = np.argsort(hashes, kind="stable")
-            self.by_width[width] = (hashes[order], words[order], [sorted(list(found.values())[i]) for i in order])
+            self.by_width[width] = (hashes[order], words[order], [sorted(owners[i]) for i in order.tolist()])
 
     def find(self, words: list[bytes]) -> tuple[np.ndarray, set[int]]:
         """Which words lie in an occurring window, and the items that those windows belong to."""
@@ -96,11 +97,17 @@ class PassageIndex:
 
 
 def passage_blocks(benchmark: DataFrame, *, item: str = "item_id", text: str = "text", window: int = WINDOW,
-                   windows_at_once: int = WINDOWS_AT_ONCE) -> Iterator[PassageIndex]:
-    """The benchmark as one or more indexes of bounded size; items stream through the driver."""
+                   windows_at_once: int = WINDOWS_AT_ONCE, least_words: int = 1) -> Iterator[PassageIndex]:
+    """The benchmark's items of at least ``least_words`` words as one or more indexes of bounded size.
+
+    Items stream through the driver, which holds one block at a time.
+    """
     block, size = [], 0
     for name, body in benchmark.select(F.col(item).cast("string"), F.col(text)).toLocalIterator():
-        n = max(1, len(split_words(body)) - window + 1)
+        words = len(split_words(body))
+        if words < least_words:
+            continue
+        n = max(1, words - window + 1)
         if block and size + n > windows_at_once:
             yield PassageIndex(block, window)
             block, size = [], 0
@@ -138,13 +145,14 @@ def passage_column(indexes: list[PassageIndex], text: Column) -> Column:
 
 
 def with_passages(docs: DataFrame, benchmark: DataFrame, *, text: str = "text", item: str = "item_id", out: str = "hits",
-                  window: int = WINDOW, windows_at_once: int = WINDOWS_AT_ONCE) -> DataFrame:
+                  window: int = WINDOW, windows_at_once: int = WINDOWS_AT_ONCE, least_words: int = 1) -> DataFrame:
     """``docs`` with the struct of ``passage_column`` in ``out``, for a benchmark of any size.
 
     Of several blocks one at a time is broadcast; its hits are written by the digest of
     their text before the next block is built.
     """
-    blocks = passage_blocks(benchmark, item=item, text=text, window=window, windows_at_once=windows_at_once)
+    blocks = passage_blocks(benchmark, item=item, text=text, window=window, windows_at_once=windows_at_once,
+                            least_words=least_words)
     first = next(blocks)
     second = next(blocks, None)
     if second is None:
@@ -185,7 +193,11 @@ def with_passages(docs: DataFrame, benchmark: DataFrame, *, text: str = "text",
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, *, text: str = "text", item: str = "item_id",
-                        window: int = WINDOW) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark window; all columns stay as they are."""
-    found = with_passages(docs, benchmark, text=text, item=item, out="__hits", window=window)
+                        window: int = WINDOW, least_words: int = 1) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark window; all columns stay as they are.
+
+    Items of fewer than ``least_words`` words remove nothing: a word or two that a clean text
+    may hold by chance are no sign of contamination.
+    """
+    found = with_passages(docs, benchmark, text=text, item=item, out="__hits", window=window, least_words=least_words)
     return found.where(F.col("__hits")["n_hit"] == 0).select(docs.columns)

@@ -1,12 +1,14 @@
 """Benchmark passages against a word-by-word search."""
 
+import random
 import re
+import time
 from hashlib import sha256
 
 from pyspark.sql import functions as F
 
 from meteolake.llm import decontamination
-from meteolake.llm.decontamination import passage_blocks, passage_column, remove_contaminated
+from meteolake.llm.decontamination import passage_blocks, passage_column, remove_contaminated, split_words
 
 from .rows import documents, prose
 
@@ -63,3 +65,22 @@ def test_one_block_at_a_time_finds_the_same(spark):
     docs = documents(spark, [f"{prose(50, 9)} {prose(0, 25)} {prose(3, 25)}", prose(7, 25), prose(60, 40), None, "", prose(5, 25), prose(5, 25)])
     whole, blocks = (sorted(decontamination.with_passages(docs, items, windows_at_once=n).collect(), key=lambda r: r["doc_id"]) for n in (1000, 20))
     assert whole == blocks and [r["hits"]["n_hit"] for r in blocks] == [50, 25, 0, 0, 0, 25, 25]
+
+
+def test_an_index_of_many_windows_is_built_in_linear_time():
+    vocabulary = [f"w{i}" for i in range(50_000)]
+    pick = random.Random(1)
+    items = [(str(i), " ".join(pick.choices(vocabulary, k=2009))) for i in range(100)]
+    start = time.process_time()
+    index = decontamination.PassageIndex(items)
+    assert len(index.by_width[10][0]) == 200_000 and time.process_time() - start < 30
+    words = split_words("before " + " ".join(items[42][1].split()[300:320]) + " after")
+    hit, found = index.find(words)
+    assert hit.tolist() == [False, *[True] * 20, False] and found == {42}
+
+
+def test_short_items_remove_nothing_where_a_least_length_is_asked(spark):
+    items = spark.createDataFrame([(1, "Paris"), (2, prose(1, 12))], "item_id long, text string")
+    docs = documents(spark, ["in Paris " + prose(3, 20), prose(2, 9) + " " + prose(1, 12), prose(4, 9)])
+    left = lambda **least: {r["doc_id"] for r in remove_contaminated(docs, items, **least).collect()}
+    assert left() == {2} and left(least_words=10) == {0, 2} and left(least_words=13) == {0, 1, 2}
