@@ -36,13 +36,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop documents that hold a passage of ten benchmark words; shorter items may occur by chance. Null texts stay."""
     use_small_batches(spark)
-    return decontamination.remove_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    return decontamination.remove_contaminated(docs, read_table(spark, sf_dir, "benchmark"), least_words=decontamination.WINDOW)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind and bring the character count up to date."""
+    """Replace personal data by its kind and bring the character count up to date; null texts stay null, without a count."""
     return personal_data.redact_documents(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
