@@ -3,9 +3,10 @@
 Fixed rules find the certain cases. High-recall generators also propose spans that only
 resemble them (an address written with "(at)", a phone number without its country code, a
 card number with a wrong check digit). Gradient-boosted trees judge those by format and
-context: they learn what certain cases look like from features that leave out the very
-tests the rules apply, and a threshold per kind, calibrated on held-out spans, decides
-which proposals count. Certain spans always stay.
+context: they learn what certain cases look like, rewritten in the proposed forms, against
+the proposals found elsewhere. Features leave out the very tests the rules apply. A
+threshold per kind, calibrated on held-out spans, decides which proposals count. Certain
+spans always stay.
 
 All of it is Spark SQL expressions and Spark's own tree learner. Training counts span
 features over all texts; the features have few levels each, so the table of counts stays
@@ -39,6 +40,11 @@ GENERATORS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?[\[(]at[\])] ?[A-Za-z0-9-]++(?: ?(?:\.|[\[(]dot[\])]) ?[A-Za-z0-9-]++)+",
     "phone": r"(?<![0-9+(])\(?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4}(?![0-9])",
 }
+#: How a certain case would look among the proposals: an address spelled out, a number without its country code.
+REWRITTEN = {
+    "email": lambda value: F.regexp_replace(value, "@", " (at) "),
+    "phone": lambda value: F.regexp_extract(value, r"\(?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4}$", 0),
+}
 CUES = {"email": "mail|contact|write", "ip": "ip|host|server|address", "card": "card|visa|credit|pay", "phone": "phone|tel|call|mobile|fax"}
 CONTEXT = 24             # characters before a span that may hold a cue
 
@@ -117,12 +123,14 @@ def _features(kind: str, text: Column, match: Column) -> Column:
     return F.array(*[level.cast("double") for level in levels])
 
 
+def _span(kind: str, text: Column, match: Column, certain: Column) -> Column:
+    return F.struct(F.lit(kind).alias("kind"), match["start"].alias("start"), match["end"].alias("end"),
+                    certain.alias("certain"), _features(kind, text, match).alias("features"))
+
+
 def _spans(kind: str, text: Column) -> Column:
     """Certain spans of a kind and the proposals beside them."""
-    def span(match: Column, certain: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), match["start"].alias("start"), match["end"].alias("end"),
-                        certain.alias("certain"), _features(kind, text, match).alias("features"))
-
+    span = lambda match, certain: _span(kind, text, match, certain)
     spans = F.transform(_matches(text, RULES[kind]), lambda m: span(m, _certain(kind, m["value"])))
     if kind == "card":     # a wrong check digit makes a proposal, a wrong length does not
         spans = F.filter(spans, lambda s: s["certain"] | s["features"][1].between(13, 19))
@@ -138,6 +146,28 @@ def proposed_spans(text: Column) -> Column:
     return F.coalesce(found, F.array()).cast(f"array<{SPAN}>")
 
 
+def _touches_any(span: Column, others: Column) -> Column:
+    return F.exists(others, lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
+
+
+def example_spans(text: Column) -> Column:
+    """What the trees learn from: certain cases in the proposed forms, and the proposals that touch no certain case."""
+    text = F.coalesce(text, F.lit(""))
+
+    def rewritten(kind: str) -> Column:
+        certain = F.filter(_matches(text, RULES[kind]), lambda m: _certain(kind, m["value"]))
+        changed = F.transform(certain, lambda m: F.struct(REWRITTEN[kind](m["value"]).alias("value"), m["start"].alias("start"), m["end"].alias("end")))
+        return F.transform(F.filter(changed, lambda m: m["value"] != ""), lambda m: _span(kind, text, m, F.lit(True)))
+
+    def examples(spans: Column) -> Column:
+        certain = F.filter(spans, lambda s: s["certain"])
+        others = F.filter(spans, lambda s: ~s["certain"] & ~_touches_any(s, certain))
+        as_they_are = F.filter(certain, lambda s: ~s["kind"].isin(*REWRITTEN))
+        return F.concat(others, as_they_are, *[rewritten(kind) for kind in REWRITTEN])
+
+    return _let(proposed_spans(text), lambda spans: F.when(F.size(spans) > 0, examples(spans)).otherwise(spans))
+
+
 @dataclass
 class SpanJudge:
     """Boosted trees as an SQL expression, and the score from which a proposal of a kind counts."""
@@ -170,18 +200,21 @@ def _tree(node) -> float | tuple:
 
 
 def learn_spans(docs: DataFrame, *, text: str = "text", precision: float = PRECISION) -> SpanJudge:
-    """Fit the trees on span features counted over all texts, and calibrate a threshold per kind."""
-    spans = docs.select(F.explode(proposed_spans(F.col(text))).alias("span"))
+    """Fit the trees on the examples' features counted over all texts, and calibrate a threshold per kind.
+
+    Where every example is a certain case, all proposals in the same form count.
+    """
+    spans = docs.select(F.explode(example_spans(F.col(text))).alias("span"))
     held_out = F.pmod(F.xxhash64("span.start", "span.end", "span.features"), F.lit(4)) == 0
     counts = (spans.groupBy(F.col("span.features").alias("features"), F.col("span.certain").alias("certain"), held_out.alias("held_out"))
               .agg(F.count("*").cast("double").alias("n")))
     counts = docs.sparkSession.createDataFrame(counts.toArrow())  # a few thousand rows at most, by the features' levels
     training = counts.where("not held_out").select(
         array_to_vector("features").alias("features"), F.col("certain").cast("double").alias("label"), "n").coalesce(1)
-    if training.select("label").distinct().count() < 2:
-        return SpanJudge()
-    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, weightCol="n", seed=7).fit(training)
-    judge = SpanJudge([(float(w), _tree(t._java_obj.rootNode())) for w, t in zip(model.treeWeights, model.trees, strict=True)])
+    judge = SpanJudge()
+    if training.select("label").distinct().count() == 2:
+        model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, weightCol="n", seed=7).fit(training)
+        judge.trees = [(float(w), _tree(t._java_obj.rootNode())) for w, t in zip(model.treeWeights, model.trees, strict=True)]
     scored = (counts.where("held_out").groupBy(F.col("features")[0].cast("int").alias("kind"), judge.score(F.col("features")).alias("score"))
               .agg(F.sum(F.col("n") * F.col("certain").cast("int")).alias("certain"), F.sum("n").alias("n"))
               .orderBy("kind", F.desc("score")).collect())
@@ -189,7 +222,7 @@ def learn_spans(docs: DataFrame, *, text: str = "text", precision: float = PRECI
         certain = total = 0.0
         for row in (r for r in scored if r["kind"] == i):
             certain, total = certain + row["certain"], total + row["n"]
-            if certain / total >= precision:
+            if certain / total >= precision and row["score"] >= 0.5:     # more likely than not, however rare mistakes are
                 judge.thresholds[kind] = row["score"]
     return judge
 
@@ -202,8 +235,7 @@ def chosen_spans(text: Column, judge: SpanJudge) -> Column:
     """Certain spans, and accepted proposals that touch none of them, by kind and start."""
     def choose(spans: Column) -> Column:
         certain = F.filter(spans, lambda s: s["certain"])
-        added = F.filter(spans, lambda s: ~s["certain"] & judge.accepts(s) & ~F.exists(
-            certain, lambda c: (c["start"] < s["end"]) & (s["start"] < c["end"])))
+        added = F.filter(spans, lambda s: ~s["certain"] & judge.accepts(s) & ~_touches_any(s, certain))
         return F.when(F.size(added) == 0, certain).otherwise(F.concat(*[
             F.array_sort(of_kind(F.concat(certain, added), kind), lambda a, b: a["start"] - b["start"]) for kind in KINDS]))
 

@@ -155,7 +155,9 @@ def _exact(batch: pd.DataFrame) -> pd.DataFrame:
 def read_archives(index: DataFrame, *, payloads: bool = True) -> DataFrame:
     """All records of the bundles that an index (or a selection from it) names, as ``RECORDS``."""
     frames = index.groupBy("bundle", "frame").agg(F.sort_array(F.collect_set("offset")).alias("offsets"))
-    frames = frames.repartition(int(index.sparkSession.conf.get("spark.sql.shuffle.partitions")), "bundle", "frame")
+    # By another expression than the grouping's, so that Spark keeps this shuffle, which is dealt to all readers.
+    readers = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frames = frames.repartition(readers, F.xxhash64("bundle", "frame"))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from meteolake.llm.personal_data import KINDS, SpanJudge, chosen_spans, learn_spans, redact_documents, spans_text
+from meteolake.llm.personal_data import KINDS, SpanJudge, chosen_spans, example_spans, learn_spans, redact_documents, spans_text
 
 from .rows import WORDS, documents, prose
 
@@ -47,6 +47,7 @@ def test_certain_spans_are_those_of_the_patterns(spark):
 
 def test_learned_spans_join_the_certain_ones(spark):
     texts = [f"{prose(i, 12)} mail {WORDS[i % 24]}@example.org {prose(i + 1, 5)} 4111111111111111 {prose(i, 3)} call +1 (212) 555-0{i:03d}" for i in range(200)]
+    texts += [f"{prose(i, 5)} serial {4 * 10**15 + 10 * i + 1}" for i in range(200)]      # few of them have a right check digit
     texts += ["please mail janet [at] example.org today", None, "version 1.2.3"]
     judge = learn_spans(documents(spark, texts))
     assert judge.trees and "email" in judge.thresholds
@@ -54,6 +55,22 @@ def test_learned_spans_join_the_certain_ones(spark):
     assert [r["s"] for r in last] == ["email:12:34", "", ""]
 
 
+def test_a_number_without_country_code_is_found_among_ordinary_ones(spark):
+    texts = [f"{prose(i, 9)} call +1 (212) 555-{i:04d} {prose(i, 4)}" for i in range(150)]
+    texts += [f"{prose(i, 5)} part {i % 90 + 10} 1234 5678{i % 10} {prose(i, 3)}" for i in range(40)]      # not in the proposed form
+    texts += ["please call (212) 555-0199 today", "+1 (212) 555-0100"]
+    judge = learn_spans(documents(spark, texts))
+    rows = documents(spark, texts).select("text", spans_text(chosen_spans(F.col("text"), judge)).alias("s")).collect()
+    assert rows[-2]["s"] == "phone:12:26"
+    assert all(r["s"] == plain_spans(r["text"]) for r in rows if r["text"] != texts[-2])
+
+
+def test_proposals_count_as_examples_only_where_no_certain_case_is(spark):
+    texts = ["+1 (212) 555-0100", "order 212 555 0100", "me@x.org", "4111111111111112"]
+    found = documents(spark, texts).select(F.explode(example_spans(F.col("text"))).alias("s")).select("s.kind", "s.certain").collect()
+    assert sorted(map(tuple, found)) == [("card", False), ("email", True), ("phone", False), ("phone", True)]
+
+
 def test_redaction(spark):
     docs = documents(spark, ["me@example.com", None, "", "ip 10.0.0.1, é +1 (212) 555-0100.", "x"], spans="own", n_chars=1)
     clean = redact_documents(docs, judge=SpanJudge())

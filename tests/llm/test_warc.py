@@ -35,3 +35,9 @@ def test_one_record_is_read_from_its_frame(spark, tmp_path):
 
 def test_empty_table(spark, tmp_path):
     assert read_archives(write_archives(spark.createDataFrame([], SCHEMA), f"file://{tmp_path}")).count() == 0
+
+
+def test_frames_are_dealt_to_all_readers(spark):
+    index = spark.createDataFrame([("b", frame, "r", 0, 1) for frame in range(100)], "bundle string, frame int, record_id string, offset long, length long")
+    plan = read_archives(index)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan and plan.index("REPARTITION_BY_NUM") < plan.index("ObjectHashAggregate")
