@@ -7,7 +7,7 @@ points grows with their great-circle distance. Cubic cells there have no seam at
 
 from __future__ import annotations
 
-from math import pi
+from math import pi, sin
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,3 +74,19 @@ def nearest(places: DataFrame, sources: DataFrame) -> DataFrame:
     order = F.struct(F.col("chord"), F.col("source.site_id"))
     closest = found.withColumn("chord", chord).groupBy("latitude", "longitude").agg(F.min_by(F.struct("source", "chord"), order).alias("b"))
     return closest.select("latitude", "longitude", F.col("b.source").alias("source"), great_circle_km(F.col("b.chord")).alias("distance_km"))
+
+
+def pairs_within(stations: DataFrame, kilometres: float) -> DataFrame:
+    """Ordered pairs of different stations (``site_id``, ``other_id``) at most so far apart, the limit included.
+
+    Cells as wide as the limit are compared with their neighbours only.
+    """
+    chord = 2 * sin(kilometres / EARTH_RADIUS_KM / 2)
+    points = with_point(stations).select("site_id", *AXES, *[F.floor(F.col(axis) / chord).alias(f"c{axis}") for axis in AXES])
+    around = points
+    for axis in AXES:
+        around = around.withColumn(f"c{axis}", F.explode(F.sequence(F.col(f"c{axis}") - 1, F.col(f"c{axis}") + 1)))
+    others = points.select(F.col("site_id").alias("other_id"), *[F.col(a).alias(f"to_{a}") for a in AXES], *[f"c{a}" for a in AXES])
+    squared = _sum(F.pow(F.col(a) - F.col(f"to_{a}"), 2) for a in AXES)
+    return (around.join(others, [f"c{a}" for a in AXES]).where((F.col("site_id") != F.col("other_id")) & (squared <= chord**2 * (1 + 1e-12)))
+            .select("site_id", "other_id"))

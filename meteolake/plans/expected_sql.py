@@ -565,3 +565,36 @@ UNION ALL
 SELECT 'agg_daily', site_id, parameter, day_local::TIMESTAMP - INTERVAL 8 HOUR, avg_value, min_value, max_value, sample_count, NULL, NULL
 FROM days
 """
+
+NEIGHBOUR_CHECK_SQL = """
+WITH near AS (
+  SELECT a.site_id, b.site_id AS other_id FROM dim_station a JOIN dim_station b ON a.site_id <> b.site_id
+  WHERE 2 * 6371 * asin(least(1, sqrt(sin(radians(b.latitude - a.latitude) / 2) ** 2
+        + cos(radians(a.latitude)) * cos(radians(b.latitude)) * sin(radians(b.longitude - a.longitude) / 2) ** 2))) <= 100
+), gaps AS (
+  SELECT f.reading_id, abs(f.value - o.value)::DOUBLE AS gap, f.parameter
+  FROM fact_telemetry f JOIN near n ON n.site_id = f.site_id
+  JOIN fact_telemetry o ON o.site_id = n.other_id AND o.parameter = f.parameter
+   AND o.observed_at BETWEEN f.observed_at - INTERVAL 15 MINUTE AND f.observed_at + INTERVAL 15 MINUTE
+  WHERE f.value IS NOT NULL AND o.value IS NOT NULL
+), found AS (
+  SELECT reading_id, count(*) AS neighbours,
+         median(CASE WHEN parameter = 'wind-direction' THEN least(gap % 360, 360 - gap % 360) ELSE gap END) AS median_gap
+  FROM gaps GROUP BY reading_id
+)
+SELECT f.reading_id, f.site_id, f.observed_at, f.parameter, f.value, coalesce(n.neighbours, 0) AS neighbours, n.median_gap
+FROM fact_telemetry f LEFT JOIN found n ON n.reading_id = f.reading_id WHERE f.value IS NOT NULL
+"""
+
+# Exact counts, which the sketches estimate.
+COVERAGE_SQL = """
+WITH reports AS (
+  SELECT DISTINCT parameter, day_local, site_id FROM agg_daily WHERE sample_count > 0
+), days AS (
+  SELECT parameter, unnest(generate_series(min(day_local), max(day_local), INTERVAL 1 DAY))::DATE AS day_local FROM reports GROUP BY parameter
+)
+SELECT d.parameter, d.day_local, s.span_days, count(DISTINCT r.site_id)::DOUBLE AS stations
+FROM days d CROSS JOIN (VALUES (7), (30), (365)) s(span_days)
+LEFT JOIN reports r ON r.parameter = d.parameter AND r.day_local <= d.day_local AND r.day_local > d.day_local - s.span_days
+GROUP BY ALL
+"""

@@ -721,3 +721,22 @@ def stored_rows(wh) -> DataFrame:
                                            F.col(value).alias("value"), *others))
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
     return rows.select("table_name", "site_id", "parameter", "instant", "value", "min_value", "max_value", "sample_count", "unit", "ingested_at")
+
+
+# -- watching the network ------------------------------------------------------------------
+
+def neighbour_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored reading compared with those of stations within 100 km and 15 minutes."""
+    from meteolake.operators.neighbours import neighbour_gaps
+    _setup(spark)
+    return neighbour_gaps(read_snapshot(spark, data_dir, "fact_telemetry"), read_snapshot(spark, data_dir, "dim_station"))
+
+
+def coverage_sketches_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a summary of the reporting stations per measure and day; estimate weeks, months and years from these alone."""
+    from meteolake.operators.coverage import daily_sketches, stations_over_spans
+    from meteolake.session import new_run_dir
+    _setup(spark)
+    path = new_run_dir(spark, "coverage_sketches") + "/daily"
+    daily_sketches(read_snapshot(spark, data_dir, "agg_daily")).write.parquet(path)
+    return stations_over_spans(spark.read.schema("parameter string, day_local date, sketch binary").parquet(path))

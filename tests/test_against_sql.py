@@ -68,6 +68,7 @@ CASES = [
     (jobs.station_history_job, sql.STATION_HISTORY_SQL),
     (jobs.strict_load_job, sql.STRICT_LOAD_SQL),
     (jobs.first_load_job, sql.FIRST_LOAD_SQL),
+    (jobs.neighbour_check_job, sql.NEIGHBOUR_CHECK_SQL),
 ]
 
 

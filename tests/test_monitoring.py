@@ -92,3 +92,37 @@ def test_files_in_name_order_are_sorted(spark, tmp_path):
     assert len(stored) == 501 and stored == sorted(stored, key=lambda k: (k is not None, k or 0))
     placed = sorted((r.position, r.k) for r in read_positions(spark, folder).collect())
     assert placed == list(enumerate(stored, 1))
+
+
+def test_neighbours_within_both_limits(spark):
+    from meteolake.operators.neighbours import neighbour_gaps
+    # A degree of latitude is 111.19 km; stations 1 and 2 lie on both sides of the 180th meridian, 3 and 4 near the pole.
+    places = stations(spark, [(1, 0.0, 179.6, ""), (2, 0.0, -179.6, ""), (3, 89.9, 0.0, ""), (4, 89.9, 180.0, ""), (5, 0.95, 179.6, "")])
+    table = facts(spark, (1, "wind-direction", 0, 350), (2, "wind-direction", 15, 10), (2, "wind-direction", 15.1, 20), (2, "humidity", 0, 50),
+                  (2, "wind-direction", -15, 730), (3, "pressure", 29, 1000), (4, "pressure", 31, 1004), (4, "pressure", 32, None), (9, "pressure", 30, 7))
+    found = {r.reading_id: (r.neighbours, r.median_gap) for r in neighbour_gaps(table, places).collect()}
+    assert found == {0: (2, 20), 1: (1, 20), 2: (0, None), 3: (0, None), 4: (1, 20), 5: (1, 4), 6: (1, 4), 8: (0, None)}
+
+
+def test_station_estimates_of_every_span_are_close(spark, data_root):
+    from meteolake.plans import expected_sql, jobs
+    from tests.compare import duck
+    for folder in ("sf0.01", "odd"):
+        exact = {r[:3]: r[3] for r in duck(f"{data_root}/{folder}").execute(expected_sql.COVERAGE_SQL).fetchall()}
+        found = {tuple(r)[:3]: r.stations for r in jobs.coverage_sketches_job(spark, f"{data_root}/{folder}").collect()}
+        assert found.keys() == exact.keys()
+        assert all(abs(found[key] - n) <= 0.05 * n for key, n in exact.items())
+
+
+def test_spans_unite_the_days_they_cover(spark):
+    from datetime import date
+
+    from meteolake.operators.coverage import daily_sketches, stations_over_spans
+    rows = [(site, "rainfall", date(2026, 1, 1) + timedelta(days=day), None, None, None, 1) for day in range(0, 40, 3) for site in range(day * 50, day * 50 + 400)]
+    rows += [(1, "rainfall", date(2026, 3, 1), None, None, None, 0), (1, "rainfall", date(2026, 3, 2), None, None, None, 2)]
+    sketches = daily_sketches(spark.createDataFrame(rows, schemas.AGG_DAILY))
+    found = {(r.day_local, r.span_days): r.stations for r in stations_over_spans(sketches, (1, 4, 10)).collect()}
+    assert len(found) == 61 * 3
+    for (day, span), n in found.items():
+        exact = len({r[0] for r in rows if r[6] and day - timedelta(days=span) < r[2] <= day})
+        assert n == 0 if exact == 0 else abs(n - exact) <= 0.05 * exact
