@@ -740,3 +740,17 @@ def coverage_sketches_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_run_dir(spark, "coverage_sketches") + "/daily"
     daily_sketches(read_snapshot(spark, data_dir, "agg_daily")).write.parquet(path)
     return stations_over_spans(spark.read.schema("parameter string, day_local date, sketch binary").parquet(path))
+
+
+def live_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every landed poll at its own landing time, from the response files as a stream; one audit row per poll.
+
+    Loads follow one another, so this takes several seconds for every poll that landed.
+    """
+    from meteolake.session import new_run_dir
+    from meteolake.streaming.common import snapshot_stream
+    from meteolake.streaming.live import run_live_loads
+    _setup(spark)
+    wh = _run_warehouse(spark, data_dir, "live_load", *WAREHOUSE_TABLES)
+    audit = run_live_loads(spark, snapshot_stream(spark, data_dir, "raw_envelope"), wh, new_run_dir(spark, "live_load"))
+    return audit.withColumns({c: F.col(c).cast("bigint") for c in ("rows_extracted", "rows_inserted", "stations_upserted")})

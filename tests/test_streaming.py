@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from meteolake import schemas
@@ -151,3 +153,47 @@ def test_stream_snapshot_ignores_resends_and_late_rows(spark):
                                tempfile.mkdtemp(prefix="stream-"))
     row = spark.read.parquet(path).first()
     assert (row.observed_at, float(row.value)) == (datetime(2026, 8, 10, 10, 0), 26.1)
+
+
+def test_live_loads_follow_the_clock_and_survive_a_stop(spark, monkeypatch):
+    """Three made-up polls two days apart; the second load is stopped after its facts were appended."""
+    import json
+    from datetime import datetime, timedelta, timezone
+
+    from meteolake.plans import maintenance
+    from meteolake.streaming.live import run_live_loads
+    start = datetime(2026, 8, 10, 4, tzinfo=timezone.utc)
+
+    def response(poll, minutes, *values):
+        landed = start + timedelta(days=2 * poll, minutes=minutes)
+        data = [{"site_id": str(i), "site_name": f"s{i}", "lat": "14", "lon": "121", "parameter": "temperature", "readable_unit": "°C", "value": v,
+                 "observed_at": (landed.replace(minute=0) + timedelta(hours=8 - i)).strftime("%Y-%m-%d %H:%M:%S")} for i, v in enumerate(values)]
+        return (10 * poll + minutes, poll, "temperature", landed, json.dumps({"success": True, "data": data}))
+
+    def loads(stopped):
+        landing, root = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-")
+        envelopes = [response(0, 1, "20", "21"), response(0, 3, "20"), response(1, 1, "22", "x1"), response(2, 1, "23"), (99, 3, "temperature", start + timedelta(days=6, hours=1), "")]
+        spark.createDataFrame(envelopes, schemas.RAW_ENVELOPE).coalesce(1).write.parquet(f"{landing}/files")
+        source = lambda: landed_stream(spark, f"{landing}/files", "raw_envelope")
+        wh = Warehouse(spark, f"{root}/warehouse")
+        if stopped:
+            calls = []
+
+            def stop(*args, step=getattr(maintenance, stopped), **kwargs):
+                calls.append(1)
+                done = step(*args, **kwargs)
+                if len(calls) == 2:
+                    raise RuntimeError("stopped")
+                return done
+            with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+                patch.setattr(maintenance, stopped, stop)
+                run_live_loads(spark, source(), wh, f"{root}/stream")
+        found = [sorted(map(tuple, run_live_loads(spark, source(), Warehouse(spark, wh.root), f"{root}/stream").collect())) for _ in range(2)]
+        assert found[0] == found[1]
+        return found[0], sorted((r.site_id, r.observed_at, r.ingested_at) for r in wh.read("fact_telemetry").collect())
+
+    audit, facts = loads(None)
+    assert [(r[0], r[4], r[5], r[6], r[7][:14]) for r in audit] == [
+        (1, 2, 2, 2, "deleted_raw=0 "), (2, 2, 2, 2, "deleted_raw=2 "), (3, 1, 1, 1, "deleted_raw=2 "), (4, 0, 0, 0, "deleted_raw=1 ")]
+    assert facts == []
+    assert loads("append_facts") == loads("expire") == (audit, facts)
