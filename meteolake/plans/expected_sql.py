@@ -598,3 +598,26 @@ FROM days d CROSS JOIN (VALUES (7), (30), (365)) s(span_days)
 LEFT JOIN reports r ON r.parameter = d.parameter AND r.day_local <= d.day_local AND r.day_local > d.day_local - s.span_days
 GROUP BY ALL
 """
+
+READING_FATE_SQL = f"""
+WITH copies AS (
+  SELECT poll_id, requested, seq, count(*) AS copies FROM raw_reading GROUP BY ALL
+), sent AS (
+  SELECT *, row_number() OVER (PARTITION BY poll_id, c_site_id, c_observed_at, measure ORDER BY rank DESC, requested DESC, seq DESC) AS place
+  FROM ({CLEANED_READINGS_SQL}) WHERE reject_reason IS NULL
+), kept AS (
+  SELECT * FROM sent WHERE place = 1 QUALIFY row_number() OVER (PARTITION BY c_site_id, c_observed_at, measure ORDER BY poll_id) = 1
+), stored AS (
+  SELECT * FROM fact_telemetry QUALIFY row_number() OVER (PARTITION BY site_id, observed_at, parameter ORDER BY reading_id) = 1
+), judged AS (
+  SELECT s.poll_id, s.requested, s.seq, s.value_dec AS value, CASE WHEN f.reading_id IS NOT NULL THEN f.value ELSE k.value_dec END AS held_value,
+         CASE WHEN s.place > 1 THEN 'superseded'
+              WHEN f.reading_id IS NULL AND k.poll_id = s.poll_id
+                THEN CASE WHEN s.c_observed_at < {AS_OF} - INTERVAL 48 HOUR THEN 'expired' ELSE 'loaded' END
+              WHEN s.value_dec IS NOT DISTINCT FROM held_value THEN 'repeated' ELSE 'correction' END AS fate
+  FROM sent s JOIN kept k ON k.c_site_id = s.c_site_id AND k.c_observed_at = s.c_observed_at AND k.measure = s.measure
+  LEFT JOIN stored f ON f.site_id = s.c_site_id AND f.observed_at = s.c_observed_at AND f.parameter = s.measure
+)
+SELECT c.poll_id, c.requested, c.seq, c.copies, coalesce(j.fate, 'rejected') AS fate, j.value, j.held_value
+FROM copies c LEFT JOIN judged j ON j.poll_id = c.poll_id AND j.requested = c.requested AND j.seq = c.seq
+"""

@@ -754,3 +754,10 @@ def live_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _run_warehouse(spark, data_dir, "live_load", *WAREHOUSE_TABLES)
     audit = run_live_loads(spark, snapshot_stream(spark, data_dir, "raw_envelope"), wh, new_run_dir(spark, "live_load"))
     return audit.withColumns({c: F.col(c).cast("bigint") for c in ("rows_extracted", "rows_inserted", "stations_upserted")})
+
+
+def reading_fate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every landed reading: loaded, expired, rejected, superseded, repeated or an ignored correction."""
+    from meteolake.operators.fates import reading_fates
+    as_of = _setup(spark)
+    return reading_fates(_cleaned(spark, data_dir), read_snapshot(spark, data_dir, "fact_telemetry"), as_of)

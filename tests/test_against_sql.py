@@ -69,6 +69,7 @@ CASES = [
     (jobs.strict_load_job, sql.STRICT_LOAD_SQL),
     (jobs.first_load_job, sql.FIRST_LOAD_SQL),
     (jobs.neighbour_check_job, sql.NEIGHBOUR_CHECK_SQL),
+    (jobs.reading_fate_job, sql.READING_FATE_SQL),
 ]
 
 
