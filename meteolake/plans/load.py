@@ -43,9 +43,12 @@ def next_run_id(wh: Warehouse) -> int:
 
 
 def load_batch(wh: Warehouse, batch: CleanBatch, as_of: datetime, run_id: int | None = None,
-               strict: bool = False, seal: bool = True, monotonic: bool = False) -> DataFrame:
+               strict: bool = False, seal: bool = True, monotonic: bool = False, new_facts: int | None = None) -> DataFrame:
     """Load a cleaned batch into the warehouse and return its audit row.
 
+    A caller that repeats an interrupted load tells how many ``new_facts`` the batch had
+    when it began; part of them may be stored by now.
+
     A ``strict`` load stops before any write when a requested measure of a poll has no
     valid reading, or when a row was rejected for one of ``ABORTING_REASONS``; it skips
     other rejected rows like any load does.
@@ -73,7 +76,7 @@ def load_batch(wh: Warehouse, batch: CleanBatch, as_of: datetime, run_id: int |
     expired = maintenance.expire(wh, as_of)
     return maintenance.record_run(wh, {
         "run_id": run_id, "started_at": as_of, "finished_at": as_of, "status": "success",
-        "rows_extracted": extracted, "rows_inserted": inserted, "stations_upserted": stations,
+        "rows_extracted": extracted, "rows_inserted": inserted if new_facts is None else new_facts, "stations_upserted": stations,
         "notes": expired.notes,
     })
 

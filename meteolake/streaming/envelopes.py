@@ -109,7 +109,7 @@ class StreamLoader:
         batch.quarantine.write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={batch_id}")
         batch.batch.facts = spark.read.parquet(folder)
         if self.wh.read("etl_run").where(F.col("run_id") == run_id).isEmpty():
-            load_batch(self.wh, batch.batch, as_of, run_id)
+            load_batch(self.wh, batch.batch, as_of, run_id, new_facts=batch.batch.facts.count())
         spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("overwrite").parquet(
             f"{self.root}/_batches/{batch_id}")
 

@@ -197,3 +197,27 @@ def test_live_loads_follow_the_clock_and_survive_a_stop(spark, monkeypatch):
         (1, 2, 2, 2, "deleted_raw=0 "), (2, 2, 2, 2, "deleted_raw=2 "), (3, 1, 1, 1, "deleted_raw=2 "), (4, 0, 0, 0, "deleted_raw=1 ")]
     assert facts == []
     assert loads("append_facts") == loads("expire") == (audit, facts)
+
+
+def test_a_repeated_batch_reports_the_facts_it_first_appended(spark, monkeypatch):
+    """A made-up response file; the load is stopped after its fact was appended."""
+    from datetime import datetime, timezone
+
+    from meteolake.plans import maintenance
+    landing, root = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-")
+    body = ('{"success": true, "data": [{"site_id": "7", "site_name": "Fen", "lat": "14", "lon": "121", "parameter": "temperature", '
+            '"readable_unit": "°C", "value": "20", "observed_at": "2026-08-10 12:00:00"}]}')
+    at = datetime(2026, 8, 10, 5, tzinfo=timezone.utc)
+    spark.createDataFrame([(1, 1, "temperature", at, body)], schemas.RAW_ENVELOPE).write.parquet(f"{landing}/files")
+    wh = Warehouse(spark, f"{root}/warehouse")
+    run = lambda: run_ingest_stream(spark, landed_stream(spark, f"{landing}/files", "raw_envelope"), wh, f"{root}/stream", at)
+
+    def stop(*_, **__):
+        raise RuntimeError("stopped")
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(maintenance, "refresh_snapshot", stop)
+        run()
+    assert wh.read("fact_telemetry").count() == 1 and wh.read("etl_run").count() == 0
+    run()
+    assert [(r.rows_extracted, r.rows_inserted) for r in wh.read("etl_run").collect()] == [(1, 1)]
+    assert wh.read("fact_telemetry").count() == 1
