@@ -621,3 +621,45 @@ WITH copies AS (
 SELECT c.poll_id, c.requested, c.seq, c.copies, coalesce(j.fate, 'rejected') AS fate, j.value, j.held_value
 FROM copies c LEFT JOIN judged j ON j.poll_id = c.poll_id AND j.requested = c.requested AND j.seq = c.seq
 """
+
+# The weight of 12 buckets is that of meteolake/operators/infill.py.
+HOURLY_INFILL_SQL = """
+WITH measured AS (
+  SELECT site_id, parameter, hour_start, avg_value, extract(hour FROM hour_start) AS hour FROM agg_hourly WHERE avg_value IS NOT NULL
+), hours AS (
+  SELECT site_id, parameter, unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start
+  FROM measured GROUP BY site_id, parameter
+), asked AS (
+  SELECT h.*, extract(hour FROM h.hour_start) AS hour, m.avg_value FROM hours h LEFT JOIN measured m USING (site_id, parameter, hour_start)
+), everywhere AS (
+  SELECT parameter, hour, sum(avg_value) AS total, count(*) AS n FROM measured GROUP BY ALL
+), here AS (
+  SELECT site_id, parameter, hour, sum(avg_value) AS total, count(*) AS n FROM measured GROUP BY ALL
+), overall AS (
+  SELECT parameter, sum(avg_value) AS total, count(*) AS n FROM measured GROUP BY ALL
+), others AS (
+  SELECT a.*, a.avg_value IS NOT NULL AS known, coalesce(a.avg_value, 0) AS own, coalesce(s.total, 0) - own AS here_total, coalesce(s.n, 0) - known::INT AS here_n,
+         coalesce((e.total - own)::DOUBLE / nullif(e.n - known::INT, 0), (o.total - own)::DOUBLE / nullif(o.n - known::INT, 0)) AS wider
+  FROM asked a JOIN overall o USING (parameter) LEFT JOIN everywhere e USING (parameter, hour) LEFT JOIN here s USING (site_id, parameter, hour)
+)
+SELECT site_id, parameter, hour_start, avg_value, (here_total::DOUBLE + 12 * wider) / (here_n + 12) AS estimate FROM others
+"""
+
+STORM_EVENTS_SQL = """
+WITH RECURSIVE rain AS (
+  SELECT f.reading_id, f.site_id, f.observed_at, f.value, s.latitude, s.longitude
+  FROM fact_telemetry f JOIN dim_station s ON s.site_id = f.site_id WHERE f.parameter = 'rainfall' AND f.value > 0
+), links AS (
+  SELECT a.reading_id AS a, b.reading_id AS b FROM rain a JOIN rain b
+    ON b.observed_at BETWEEN a.observed_at - INTERVAL 60 MINUTE AND a.observed_at + INTERVAL 60 MINUTE
+   AND 2 * 6371 * asin(least(1, sqrt(sin(radians(b.latitude - a.latitude) / 2) ** 2
+       + cos(radians(a.latitude)) * cos(radians(b.latitude)) * sin(radians(b.longitude - a.longitude) / 2) ** 2))) <= 50
+), reached AS (
+  SELECT a, b FROM links UNION SELECT r.a, l.b FROM reached r JOIN links l ON l.a = r.b
+), members AS (
+  SELECT min(r.b) AS storm_id, r.a AS reading_id FROM reached r GROUP BY r.a
+)
+SELECT storm_id, min(observed_at) AS started_at, max(observed_at) AS ended_at, count(DISTINCT site_id) AS stations, count(*) AS reports,
+       max(value) AS peak_value, first(site_id ORDER BY value DESC, observed_at, site_id) AS peak_site_id
+FROM members JOIN rain USING (reading_id) GROUP BY storm_id
+"""

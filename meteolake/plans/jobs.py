@@ -761,3 +761,17 @@ def reading_fate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from meteolake.operators.fates import reading_fates
     as_of = _setup(spark)
     return reading_fates(_cleaned(spark, data_dir), read_snapshot(spark, data_dir, "fact_telemetry"), as_of)
+
+
+def hourly_infill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station's hourly averages without gaps, each hour with the average to expect there."""
+    from meteolake.operators.infill import infilled_hours
+    _setup(spark)
+    return infilled_hours(read_snapshot(spark, data_dir, "agg_hourly"))
+
+
+def storm_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Storms: rain reports connected over at most 50 km and 60 minutes from one to the next."""
+    from meteolake.operators.storms import storms
+    _setup(spark)
+    return storms(read_snapshot(spark, data_dir, "fact_telemetry"), read_snapshot(spark, data_dir, "dim_station"))

@@ -70,6 +70,8 @@ CASES = [
     (jobs.first_load_job, sql.FIRST_LOAD_SQL),
     (jobs.neighbour_check_job, sql.NEIGHBOUR_CHECK_SQL),
     (jobs.reading_fate_job, sql.READING_FATE_SQL),
+    (jobs.hourly_infill_job, sql.HOURLY_INFILL_SQL),
+    (jobs.storm_events_job, sql.STORM_EVENTS_SQL),
 ]
 
 
