@@ -9,7 +9,7 @@ of a node holds don't add to the query's length there, and common and rare terms
 radii of their own. A search opens the most promising node first and stops when no open
 node can beat the documents found. Bounds are rounded upwards; leaves are scored in integers.
 
-Queries are handled in blocks of bounded vocabulary. One scan of the texts per block keeps
+Queries are handled in blocks of bounded vocabulary and size. One scan of the texts per block keeps
 only the terms that its queries name; the document counts cover all terms.
 
 Defined results: null texts and texts without terms match nothing and do not count as
@@ -37,6 +37,7 @@ from meteolake.llm.shared import written
 
 TOP = 10
 TERMS_AT_ONCE = 50_000     # distinct terms of the queries searched together
+QUERIES_PER_TERM = 40      # how many queries of one block may name a term, on average
 TREE_DOCUMENTS = 2_048     # documents of one ball tree
 LEAF_DOCUMENTS = 32
 BANDS = 16                 # of terms by weight; each has its own radius in a node
@@ -170,13 +171,16 @@ def _blocks(queries: DataFrame, item: str, text: str, terms_at_once: int) -> Ite
     """Queries with their term counts, and the terms of a block numbered; queries stream through the driver."""
     vocabulary: dict[bytes, int] = {}
     block: list[tuple[object, np.ndarray, np.ndarray]] = []
+    entries = 0
     for name, body in queries.select(item, text).toLocalIterator():
         own = Counter(split_words(body))
         if not own:
             continue
-        if block and len(vocabulary) + len(own.keys() - vocabulary.keys()) > terms_at_once:
+        full = len(vocabulary) + len(own.keys() - vocabulary.keys()) > terms_at_once or entries + len(own) > QUERIES_PER_TERM * terms_at_once
+        if block and full:
             yield vocabulary, block
-            vocabulary, block = {}, []
+            vocabulary, block, entries = {}, [], 0
+        entries += len(own)
         pairs = sorted((vocabulary.setdefault(word, len(vocabulary)), n) for word, n in own.items())
         block.append((name, *np.array(pairs, np.int64).T))
     if block:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from meteolake.llm.queries import benchmark_neighbours
-from meteolake.llm.ranked_search import BallTree, Best, best_documents
+from meteolake.llm.ranked_search import BallTree, Best, _blocks, best_documents
 
 from .rows import documents, prose
 
@@ -51,6 +51,12 @@ def test_same_documents_as_scoring_all(spark, terms_at_once):
     assert order(map(tuple, found.collect())) == order(score_all(docs, queries))
 
 
+def test_many_queries_of_few_words_come_in_bounded_blocks(spark):
+    queries = spark.createDataFrame([(i, f"river stone {i % 3}") for i in range(1000)], "item_id long, text string")
+    blocks = [(len(vocabulary), sum(len(terms) for _, terms, _ in block)) for vocabulary, block in _blocks(queries, "item_id", "text", 5)]
+    assert sum(entries for _, entries in blocks) == 3000 and all(terms <= 5 and entries <= 200 for terms, entries in blocks)
+
+
 def test_pruned_leaves_hold_no_better_document():
     pick = np.random.default_rng(5)
     topics = [pick.choice(4000, 60, replace=False) for _ in range(20)]
