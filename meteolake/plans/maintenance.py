@@ -56,17 +56,21 @@ def merge_stations(wh: Warehouse, stations: DataFrame, as_of: datetime) -> int:
     return stations.count()
 
 
+def stored_on_dates_of(wh: Warehouse, facts: DataFrame) -> DataFrame:
+    """The stored readings of the observation dates in a batch, whose distinct dates are a short list."""
+    dates = [r[0].isoformat() for r in facts.select(utc_date(F.col("observed_at"))).distinct().collect()]
+    return wh.read_partitions("fact_telemetry", dates)
+
+
 def append_facts(wh: Warehouse, facts: DataFrame) -> DataFrame:
     """Append the facts whose key is not stored yet, with new surrogate reading ids.
 
     Only the stored partitions of the observation dates in the batch are read for the
-    anti-join; the batch's distinct dates are a short list. Ids continue above the
-    largest stored id and grow with ingestion. Further columns of ``facts`` are returned, but not stored.
+    anti-join. Ids continue above the largest stored id and grow with ingestion. Further
+    columns of ``facts`` are returned, but not stored.
     """
     facts = materialize(facts)
-    dates = [r[0].isoformat() for r in facts.select(utc_date(F.col("observed_at"))).distinct().collect()]
-    stored = wh.read_partitions("fact_telemetry", dates)
-    new = merges.new_facts(stored, facts)
+    new = merges.new_facts(stored_on_dates_of(wh, facts), facts)
     top = wh.read("fact_telemetry").agg(F.max("reading_id")).first()[0] or 0
     new = materialize(new.withColumn("reading_id", F.lit(top + 1) + F.monotonically_increasing_id()))
     wh.append("fact_telemetry", new)

@@ -100,11 +100,11 @@ class StreamLoader:
         batch = EnvelopeBatch(checked.select("envelope_id", "ok", "reason"), batch_from_cleaned(cleaned, as_of))
         folder = f"{self.appended}/batch={batch_id}"
         if not path_exists(spark, f"{folder}/_SUCCESS"):
-            facts = batch.batch.facts
+            facts = maintenance.materialize(batch.batch.facts)
+            stored = maintenance.stored_on_dates_of(self.wh, facts).select("site_id", "observed_at", "parameter")
             seen = self._other_batches(spark, batch_id)
             if seen is not None:
                 facts = facts.join(seen, ["site_id", "observed_at", "parameter"], "left_anti")
-            stored = self.wh.read("fact_telemetry").select("site_id", "observed_at", "parameter")
             facts.join(stored, ["site_id", "observed_at", "parameter"], "left_anti").write.mode("overwrite").parquet(folder)
         batch.quarantine.write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={batch_id}")
         batch.batch.facts = spark.read.parquet(folder)
