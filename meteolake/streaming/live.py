@@ -58,7 +58,7 @@ class PollLoader:
             return
         batch = batch_from_cleaned(cleaned, as_of)
         facts = materialize(batch.facts)
-        new = self._once(f"{folder}/new", lambda: merges.new_facts(wh.read("fact_telemetry"), facts))
+        new = self._once(f"{folder}/new", lambda: merges.new_facts(maintenance.stored_on_dates_of(wh, facts), facts))
         stations = maintenance.merge_stations(wh, batch.stations, as_of)
         maintenance.append_facts(wh, new)
         maintenance.refresh_snapshot(wh, as_of)
