@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meteolake import schemas
 from meteolake.session import path_exists
+from meteolake.sources.tables import table_path
 
 
 def landed_stream(spark: SparkSession, folder: str, table: str, pattern: str | None = None,
@@ -26,8 +27,11 @@ def landed_stream(spark: SparkSession, folder: str, table: str, pattern: str | N
 
 
 def snapshot_stream(spark: SparkSession, data_dir: str, table: str, max_files: int | None = None) -> DataFrame:
-    """One table of a snapshot folder (``<table>.parquet``) read as a stream."""
-    return landed_stream(spark, data_dir, table, pattern=f"{table}.parquet", max_files=max_files)
+    """One table of a snapshot folder (``<table>.parquet``, a file or a folder of part files) read as a stream.
+
+    The braces make the path a pattern of one name: a stream takes a plain path for a folder and can't read a file there.
+    """
+    return landed_stream(spark, table_path(data_dir, f"{{{table}}}"), table, max_files=max_files)
 
 
 def run_to_end(query: StreamingQuery) -> None:

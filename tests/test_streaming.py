@@ -221,3 +221,19 @@ def test_a_repeated_batch_reports_the_facts_it_first_appended(spark, monkeypatch
     run()
     assert [(r.rows_extracted, r.rows_inserted) for r in wh.read("etl_run").collect()] == [(1, 1)]
     assert wh.read("fact_telemetry").count() == 1
+
+
+@pytest.fixture(scope="module")
+def part_files(spark, sf0001):
+    """The snapshot with every table as a folder of part files, as Spark writes it."""
+    folder = tempfile.mkdtemp(prefix="parts-")
+    for name in ("raw_reading", "raw_envelope", *jobs.WAREHOUSE_TABLES):
+        read_snapshot(spark, sf0001, name).repartition(2).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("job", [jobs.stream_daily_job])
+def test_streams_read_tables_of_part_files(spark, sf0001, part_files, job):
+    expected = job(spark, sf0001)
+    got = job(spark, part_files)
+    assert expected.count() > 0 and got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
