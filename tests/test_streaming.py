@@ -233,7 +233,7 @@ def part_files(spark, sf0001):
 
 
 @pytest.mark.parametrize("job", [jobs.stream_daily_job, jobs.stream_dedupe_job, jobs.stream_hourly_job, jobs.stream_ingest_job,
-                                 jobs.stream_latest_job])
+                                 jobs.stream_latest_job, jobs.stream_quarantine_job])
 def test_streams_read_tables_of_part_files(spark, sf0001, part_files, job):
     expected = job(spark, sf0001)
     got = job(spark, part_files)
