@@ -7,6 +7,7 @@ import os
 import random
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
+from statistics import median
 
 from meteolake import schemas
 from meteolake.operators.cleaning import as_facts
@@ -104,6 +105,21 @@ def test_neighbours_within_both_limits(spark):
     assert found == {0: (2, 20), 1: (1, 20), 2: (0, None), 3: (0, None), 4: (1, 20), 5: (1, 4), 6: (1, 4), 8: (0, None)}
 
 
+def test_dense_networks_are_compared_without_shuffling_pairs(spark):
+    from meteolake.operators.neighbours import neighbour_gaps
+    places = stations(spark, [(s, 10 + s / 100, 120 + s % 7 / 5, "") for s in range(80)])
+    rows = [(s, "humidity", minute + s % 5, s * minute % 97) for s in range(80) for minute in range(0, 300, 12)]
+    table = facts(spark, *rows)
+    near = {s: {o for o in range(80) if o != s and ground_km((10 + s / 100, 120 + s % 7 / 5), (10 + o / 100, 120 + o % 7 / 5)) <= 30} for s in range(80)}
+    gaps = neighbour_gaps(table, places, kilometres=30)
+    for r in gaps.collect():
+        site, _, minute, value = rows[r.reading_id]
+        others = [abs(value - v) for o, _, m, v in rows if o in near[site] and abs(m - minute) <= 15]
+        assert (r.neighbours, r.median_gap) == (len(others), median(others) if others else None)
+    plan = gaps._jdf.queryExecution().optimizedPlan().toString()
+    assert all("site_id" in line and "slot" not in line for line in plan.splitlines() if "Join" in line)
+
+
 def test_station_estimates_of_every_span_are_close(spark, data_root):
     from meteolake.plans import expected_sql, jobs
     from tests.compare import duck
