@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
+
+from meteolake import settings
 from meteolake.plans import jobs
+from meteolake.session import SPLIT_CONF
 
 
 def plan_of(df) -> str:
@@ -47,3 +51,17 @@ def test_dry_run_preview_writes_nothing(spark, sf001):
     assert len(rows) == 5
     assert [tuple(r)[:3] for r in rows] == sorted(tuple(r)[:3] for r in rows)
     assert listing() == before
+
+
+@pytest.mark.parametrize("job", [jobs.batch_counts])
+def test_jobs_on_landed_readings_read_small_pieces(spark, sf0001, job):
+    spark.conf.unset(SPLIT_CONF)
+    job(spark, sf0001)
+    assert spark.conf.get(SPLIT_CONF) == settings.SPLIT_BYTES
+
+
+def test_a_size_of_pieces_set_in_the_session_stays(spark, sf0001):
+    spark.conf.set(SPLIT_CONF, "2m")
+    jobs.clean_facts(spark, sf0001)
+    assert spark.conf.get(SPLIT_CONF) == "2m"
+    spark.conf.unset(SPLIT_CONF)
