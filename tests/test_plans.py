@@ -53,7 +53,7 @@ def test_dry_run_preview_writes_nothing(spark, sf001):
     assert listing() == before
 
 
-@pytest.mark.parametrize("job", [jobs.batch_counts])
+@pytest.mark.parametrize("job", [jobs.batch_counts, jobs.preview_facts])
 def test_jobs_on_landed_readings_read_small_pieces(spark, sf0001, job):
     spark.conf.unset(SPLIT_CONF)
     job(spark, sf0001)
