@@ -53,7 +53,7 @@ def test_dry_run_preview_writes_nothing(spark, sf001):
     assert listing() == before
 
 
-@pytest.mark.parametrize("job", [jobs.batch_counts, jobs.preview_facts, jobs.append_facts_job, jobs.facts_per_poll, jobs.load_cycle_job, jobs.sorted_output_job])
+@pytest.mark.parametrize("job", [jobs.batch_counts, jobs.preview_facts, jobs.append_facts_job, jobs.facts_per_poll, jobs.load_cycle_job, jobs.sorted_output_job, jobs.clean_facts])
 def test_jobs_on_landed_readings_read_small_pieces(spark, sf0001, job):
     spark.conf.unset(SPLIT_CONF)
     job(spark, sf0001)
