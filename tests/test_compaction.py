@@ -69,3 +69,12 @@ def test_loads_go_on_after_compaction(spark, wh):
     assert ids(wh) == expected
     assert again.read("fact_telemetry").where(F.col("observed_at") < F.lit(DAY + timedelta(days=1))).count() == 1
     assert compaction.compact(again, "fact_telemetry") and ids(wh) == expected
+
+
+def test_a_date_is_written_without_being_sorted_in_memory(wh, monkeypatch):
+    def sort(*_):
+        raise AssertionError("a whole date would be held in memory")
+    monkeypatch.setattr(type(wh.read("fact_telemetry")), "sortWithinPartitions", sort)
+    before = wh.spark.conf.get(compaction.OPEN_FILES_CONF)
+    assert compact(wh, "fact_telemetry") and ids(wh) == list(range(40))
+    assert wh.spark.conf.get(compaction.OPEN_FILES_CONF) == before
