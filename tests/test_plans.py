@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from meteolake import settings
 from meteolake.plans import jobs
-from meteolake.session import SPLIT_CONF
+from meteolake.session import PIECES_CONF, SPLIT_CONF
 
 
 def plan_of(df) -> str:
@@ -60,6 +61,26 @@ def test_jobs_on_landed_readings_read_small_pieces(spark, sf0001, job):
     assert spark.conf.get(SPLIT_CONF) == settings.SPLIT_BYTES
 
 
+@pytest.fixture
+def few_partitions(spark):
+    conf = {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}
+    before = {key: spark.conf.get(key) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    spark.conf.unset(PIECES_CONF)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.mark.parametrize("job", [jobs.preview_facts])
+def test_shuffled_readings_are_dealt_by_size(spark, sf0001, few_partitions, job):
+    job(spark, sf0001)
+    rows = jobs.last_in_poll(jobs.as_facts(jobs._cleaned(spark, sf0001), "poll_id", "arrival"))
+    assert rows.select(F.spark_partition_id()).distinct().count() > 2
+
+
 def test_a_size_of_pieces_set_in_the_session_stays(spark, sf0001):
     spark.conf.set(SPLIT_CONF, "2m")
     jobs.clean_facts(spark, sf0001)
