@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meteolake import settings
 from meteolake.plans import jobs
 from meteolake.session import PIECES_CONF, SPLIT_CONF
+from meteolake.sources.sorted_files import read_positions, write_sorted
 
 
 def plan_of(df) -> str:
@@ -74,13 +75,23 @@ def few_partitions(spark):
         spark.conf.set(key, value)
 
 
-@pytest.mark.parametrize("job", [jobs.preview_facts, jobs.facts_to_append, jobs.facts_per_poll, jobs.load_cycle_job])
+@pytest.mark.parametrize("job", [jobs.preview_facts, jobs.facts_to_append, jobs.facts_per_poll, jobs.load_cycle_job, jobs.sorted_output_job])
 def test_shuffled_readings_are_dealt_by_size(spark, sf0001, few_partitions, job):
     job(spark, sf0001)
     rows = jobs.last_in_poll(jobs.as_facts(jobs._cleaned(spark, sf0001), "poll_id", "arrival"))
     assert rows.select(F.spark_partition_id()).distinct().count() > 2
 
 
+def test_sorted_files_are_dealt_by_size(spark, sf0001, few_partitions, tmp_path):
+    facts = jobs.clean_facts(spark, sf0001)
+    write_sorted(facts, f"{tmp_path}/facts", *jobs.FACT_KEY)
+    files = sorted(tmp_path.glob("facts/*.parquet"))
+    assert len(files) > 2
+    placed = read_positions(spark, f"{tmp_path}/facts").orderBy("position").select("position", *jobs.FACT_KEY).collect()
+    assert [row.position for row in placed] == list(range(1, facts.count() + 1))
+    assert [row[1:] for row in placed] == sorted(row[1:] for row in placed)
+
+
 def test_a_size_of_pieces_set_in_the_session_stays(spark, sf0001):
     spark.conf.set(SPLIT_CONF, "2m")
     jobs.clean_facts(spark, sf0001)
