@@ -75,7 +75,7 @@ def few_partitions(spark):
         spark.conf.set(key, value)
 
 
-@pytest.mark.parametrize("job", [jobs.preview_facts, jobs.facts_to_append, jobs.facts_per_poll, jobs.load_cycle_job, jobs.sorted_output_job])
+@pytest.mark.parametrize("job", [jobs.preview_facts, jobs.facts_to_append, jobs.facts_per_poll, jobs.load_cycle_job, jobs.sorted_output_job, jobs.clean_facts])
 def test_shuffled_readings_are_dealt_by_size(spark, sf0001, few_partitions, job):
     job(spark, sf0001)
     rows = jobs.last_in_poll(jobs.as_facts(jobs._cleaned(spark, sf0001), "poll_id", "arrival"))
