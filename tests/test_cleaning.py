@@ -5,7 +5,9 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from meteolake.functions.text import WHITESPACE, strip
 from meteolake.operators.selection import parse_measure_list
 from meteolake.plans.transform import clean_raw_readings, transform_readings
 from tests.builders import mixed_readings, raw, reading
@@ -192,3 +194,19 @@ def test_text_around_a_json_document_is_not_json(spark):
     rows = spark.createDataFrame([(i, 1, "rainfall", datetime(2026, 8, 10), body) for i, body in enumerate(bodies)], schemas.RAW_ENVELOPE)
     reasons = [r.reason for r in check_envelopes(rows).orderBy("envelope_id").collect()]
     assert reasons == [None, None] + ["not_json"] * 9
+
+
+def test_every_kind_of_white_space_is_stripped_at_either_end(spark):
+    texts = [end for space in WHITESPACE for end in (f"{space}a b", f"a b{space}", f"{space}é{space}", space)]
+    rows = spark.createDataFrame([(text,) for text in [*texts, "a b", "é", "", None]], "text string")
+    for text, stripped in rows.select("text", strip(F.col("text"))).collect():
+        assert stripped == (text if text is None else text.strip()), repr(text)
+
+
+@pytest.mark.parametrize("text,expected", [
+    ("2026-8-1 7:5:09", datetime(2026, 7, 31, 23, 5, 9)), ("2024-02-29 08:00:00", datetime(2024, 2, 29)),
+    ("2026-02-29 08:00:00", None), ("2026-08-01 24:00:00", None), ("2026-08-01 08:00:60", None),
+    ("2026-08-01 08:00:00\n", None), ("2026-08-01 08:00:00Z", None), ("2026-08-01 08:00", None),
+])
+def test_observation_times(spark, text, expected):
+    assert cleaned(spark, reading(observed_at=text))[0].c_observed_at == expected

@@ -39,6 +39,11 @@ def test_no_python_udfs_in_the_main_jobs(spark, sf001):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, job.__name__
 
 
+def test_landed_times_are_read_without_a_slow_date_pattern(spark, sf0001):
+    plan = plan_of(jobs.observed_instants(spark, sf0001))
+    assert "to_utc_timestamp" in plan and "gettimestamp" not in plan
+
+
 def test_dry_run_preview_writes_nothing(spark, sf001):
     import os
 
